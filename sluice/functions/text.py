@@ -8,6 +8,10 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark import cloudpickle
+
+# Python UDFs of this module are shipped by value, so executors need not import the package.
+cloudpickle.register_pickle_by_value(__import__("sys").modules[__name__])
 
 # Leading or trailing white space of any kind (spaces, tabs, line breaks).
 _OUTER_SPACE = r"^\s+|\s+$"
