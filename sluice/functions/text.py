@@ -14,7 +14,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(__import__("sys").modules[__name__])
 
 # Leading or trailing white space of any kind (spaces, tabs, line breaks).
-_OUTER_SPACE = r"^\s+|\s+$"
+_OUTER_SPACE = r"(?U)^\s+|\s+$"
 
 
 def trim_whitespace(c: Column) -> Column:

@@ -174,6 +174,14 @@ def snapshot_rows(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates().withColumn("snapshot_date", F.to_date("extracted_at"))
 
 
+def snapshot_append_rows(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Rows of a landed batch (with ``snapshot_date``) not already stored exactly; only the
+    stored partitions of the days the batch touches are compared."""
+    from sluice.operators.writes import snapshot_append
+
+    return snapshot_append(stored, batch, "extracted_at", "snapshot_date")
+
+
 def stage_transitions(changes: DataFrame) -> DataFrame:
     """Count stage-to-stage changes per Id in arrival order (stage trimmed and lower-cased)."""
     rows = distinct_landed(changes).select(KEY, *ARRIVAL, F.lower(trim_whitespace(F.col("StageName"))).alias("stage"))
@@ -222,3 +230,20 @@ def endpoint_count_estimate(changes: DataFrame, since: str = "2026-01-01T00:00:0
         F.count(F.lit(1)).cast("double").alias("estimated_rows")
     ).select(F.lit("since").alias("scope"), "estimated_rows")
     return full.unionByName(recent)
+
+
+def filter_counts(changes: DataFrame) -> DataFrame:
+    """Rows kept by the graph filter operation for 'all', 'any' and a not-in list, every
+    landed row counted (replays included), under SQL three-valued logic."""
+    from sluice.operators.graph import Condition, combined
+
+    conds = [Condition("Amount", "gt", 50000), Condition("LeadSource", "ne", "Web"), Condition("Type", "is_not_null")]
+    not_in = combined([Condition("LeadSource", "not_in", ["Web", "Other"])], "all")
+    c = changes.agg(
+        F.count_if(combined(conds, "all")).alias("all"),
+        F.count_if(combined(conds, "any")).alias("any"),
+        F.count_if(not_in).alias("not_in"),
+    )
+    return c.select(F.explode(F.array(*[
+        F.struct(F.lit(n).alias("logic"), F.col(n).cast("long").alias("rows")) for n in ("all", "any", "not_in")
+    ])).alias("r")).select("r.*")

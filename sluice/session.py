@@ -49,10 +49,11 @@ def _configured_dir(spark: SparkSession) -> str | None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (raises when the cluster names none)."""
+    """The shared folder for job state: ``spark.checkpoint.dir`` when the cluster names one,
+    else a folder inside the session's warehouse location (shared storage on a cluster)."""
     root = _configured_dir(spark)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for state")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_sluice_state"
     return root
 
 
@@ -65,6 +66,13 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return root
 
 
+def stage_table(df, folder: str):
+    """Write ``df`` as Parquet into ``folder`` (inside a run folder) and read it back: a written
+    table that cuts the lineage and survives the loss of the executors that computed it."""
+    df.write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/sluice/{job}/{uuid.uuid4().hex}"
