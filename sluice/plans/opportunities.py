@@ -247,3 +247,100 @@ def filter_counts(changes: DataFrame) -> DataFrame:
     return c.select(F.explode(F.array(*[
         F.struct(F.lit(n).alias("logic"), F.col(n).cast("long").alias("rows")) for n in ("all", "any", "not_in")
     ])).alias("r")).select("r.*")
+
+
+# Reference SQL (DuckDB) for the reports above, over the landed table named opportunity_changes.
+_REC = (
+    "Id, AccountId, OwnerId, Name, StageName, Amount, Probability, CloseDate, Type, LeadSource, "
+    "ForecastCategoryName, IsClosed, IsWon, IsDeleted, CreatedDate, LastModifiedDate, SystemModstamp"
+)
+
+LATEST_OPPORTUNITY_ROWS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY Id ORDER BY SystemModstamp DESC NULLS LAST,
+         extracted_at DESC, batch_id DESC, batch_ordinal DESC) AS rn
+  FROM opportunity_changes) WHERE rn = 1
+"""
+
+SCD1_CURRENT_OPPORTUNITIES_SQL = f"""
+SELECT {_REC} FROM (
+  SELECT *, row_number() OVER (PARTITION BY Id ORDER BY extracted_at DESC, batch_id DESC, batch_ordinal DESC) AS rn
+  FROM opportunity_changes WHERE SystemModstamp IS NOT NULL) WHERE rn = 1
+"""
+
+GUARDED_CURRENT_OPPORTUNITIES_SQL = f"""
+SELECT {_REC} FROM (
+  SELECT *, row_number() OVER (PARTITION BY Id ORDER BY SystemModstamp DESC, extracted_at DESC,
+         batch_id DESC, batch_ordinal DESC) AS rn
+  FROM opportunity_changes WHERE SystemModstamp IS NOT NULL) WHERE rn = 1
+"""
+
+REPLACED_OPPORTUNITIES_SQL = f"SELECT {_REC} FROM ({LATEST_OPPORTUNITY_ROWS_SQL})"
+
+OPPORTUNITY_LOOKUP_SQL = f"SELECT {_REC} FROM ({LATEST_OPPORTUNITY_ROWS_SQL}) WHERE Id = '{DEFAULT_LOOKUP_KEY}'"
+
+LATE_OPPORTUNITY_ROWS_SQL = """
+WITH d AS (SELECT DISTINCT ON (batch_id, batch_ordinal) * FROM opportunity_changes),
+b AS (SELECT batch_id, min(extracted_at) AS batch_at, max(SystemModstamp) AS mx FROM opportunity_changes GROUP BY batch_id),
+hw AS (SELECT batch_id, max(mx) OVER (ORDER BY batch_at, batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_water FROM b)
+SELECT d.batch_id, d.batch_ordinal, d.Id, d.SystemModstamp, hw.high_water,
+       (epoch_us(hw.high_water) - epoch_us(d.SystemModstamp)) / 1e6 AS lag_seconds
+FROM d JOIN hw USING (batch_id) WHERE d.SystemModstamp < hw.high_water
+"""
+
+BATCH_OBSERVATION_SQL = """
+WITH d AS (SELECT DISTINCT ON (batch_id, batch_ordinal) * FROM opportunity_changes),
+b AS (SELECT batch_id, min(extracted_at) AS extracted_at, count(*) AS row_count, count(DISTINCT Id) AS distinct_ids,
+             max(SystemModstamp) AS max_cursor, count(*) FILTER (WHERE SystemModstamp IS NULL) AS null_cursors
+      FROM d GROUP BY batch_id),
+f AS (SELECT Id, batch_id FROM (
+        SELECT d.Id, d.batch_id, row_number() OVER (PARTITION BY d.Id ORDER BY b.extracted_at, d.batch_id) AS rn
+        FROM d JOIN b USING (batch_id)) WHERE rn = 1),
+i AS (SELECT batch_id, count(*) AS inserted FROM f GROUP BY batch_id)
+SELECT b.batch_id, b.extracted_at, b.row_count, b.distinct_ids, b.max_cursor, b.null_cursors,
+       coalesce(i.inserted, 0) AS inserted, b.distinct_ids - coalesce(i.inserted, 0) AS updated
+FROM b LEFT JOIN i USING (batch_id)
+"""
+
+_NON_KEY = [c for c in OPPORTUNITY_COLUMNS if c != "Id"]
+
+SCD2_HISTORY_SQL = (
+    "WITH pb AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY Id, batch_id "
+    "ORDER BY batch_ordinal DESC) AS rn FROM opportunity_changes) WHERE rn = 1),\n"
+    "l AS (SELECT *, row_number() OVER w AS pos, "
+    + ", ".join(f"lag({c}) OVER w AS p_{c}" for c in _NON_KEY)
+    + " FROM pb WINDOW w AS (PARTITION BY Id ORDER BY extracted_at, batch_id)),\n"
+    "v AS (SELECT * FROM l WHERE pos = 1 OR "
+    + " OR ".join(f"{c} IS DISTINCT FROM p_{c}" for c in _NON_KEY)
+    + ")\n"
+    f"SELECT {_REC}, batch_id, extracted_at AS valid_from, "
+    "lead(extracted_at) OVER (PARTITION BY Id ORDER BY extracted_at, batch_id) AS valid_to, "
+    "lead(extracted_at) OVER (PARTITION BY Id ORDER BY extracted_at, batch_id) IS NULL AS is_current FROM v"
+)
+
+SNAPSHOT_ROWS_SQL = """
+SELECT DISTINCT *, CAST(extracted_at AT TIME ZONE 'UTC' AS DATE) AS snapshot_date FROM opportunity_changes
+"""
+
+STAGE_TRANSITIONS_SQL = """
+WITH d AS (SELECT DISTINCT ON (batch_id, batch_ordinal) * FROM opportunity_changes),
+s AS (SELECT Id, lower(regexp_replace(StageName, '^\\s+|\\s+$', '', 'g')) AS stage, extracted_at, batch_id, batch_ordinal FROM d),
+l AS (SELECT stage, lag(stage) OVER (PARTITION BY Id ORDER BY extracted_at, batch_id, batch_ordinal) AS prev,
+             row_number() OVER (PARTITION BY Id ORDER BY extracted_at, batch_id, batch_ordinal) AS pos FROM s)
+SELECT prev AS from_stage, stage AS to_stage, count(*) AS transitions FROM l
+WHERE pos > 1 AND stage IS DISTINCT FROM prev GROUP BY prev, stage
+"""
+
+FILTER_COUNTS_SQL = """
+SELECT 'all' AS logic, count(*) FILTER (WHERE Amount > 50000 AND LeadSource <> 'Web' AND Type IS NOT NULL) AS rows FROM opportunity_changes
+UNION ALL
+SELECT 'any', count(*) FILTER (WHERE Amount > 50000 OR LeadSource <> 'Web' OR Type IS NOT NULL) FROM opportunity_changes
+UNION ALL
+SELECT 'not_in', count(*) FILTER (WHERE LeadSource NOT IN ('Web', 'Other')) FROM opportunity_changes
+"""
+
+ENDPOINT_COUNTS_SQL = """
+SELECT 'all' AS scope, CAST(count(*) AS DOUBLE) AS estimated_rows FROM opportunity_changes
+UNION ALL
+SELECT 'since', CAST(count(*) FILTER (WHERE SystemModstamp >= TIMESTAMPTZ '2026-01-01 00:00:00+00') AS DOUBLE) FROM opportunity_changes
+"""
