@@ -163,3 +163,94 @@ def account_graph_target(rows: DataFrame) -> DataFrame:
     src = graph.project_source(rows, GRAPH_SOURCE_FIELDS)
     mapped = graph.map_fields(src, GRAPH_MAPPINGS, GRAPH_TARGET_FIELDS)
     return graph.apply_operations(mapped, GRAPH_OPERATIONS)
+
+
+# Reference SQL (DuckDB) over the landed table account_rows.
+TYPED_ACCOUNT_ROWS_SQL = r"""
+WITH d AS (SELECT DISTINCT ON (page_locator, row_no) * FROM account_rows),
+c AS (SELECT *,
+    nullif(AnnualRevenue, '') AS rev, nullif(NumberOfEmployees, '') AS emp, nullif(IsDeleted, '') AS del,
+    regexp_replace(nullif(CreatedDate, ''), '(\.[0-9]+)\.[0-9]+([Zz+-])', '\1\2') AS cre,
+    regexp_replace(nullif(LastModifiedDate, ''), '(\.[0-9]+)\.[0-9]+([Zz+-])', '\1\2') AS lmd,
+    regexp_replace(nullif(SystemModstamp, ''), '(\.[0-9]+)\.[0-9]+([Zz+-])', '\1\2') AS sms
+  FROM d),
+t AS (SELECT *,
+    CASE WHEN regexp_full_match(rev, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(rev AS DECIMAL(38,9)) END AS rev_v,
+    CASE WHEN regexp_full_match(trim(emp, ' ' || chr(9) || chr(10) || chr(13)), '[+-]?[0-9]+') THEN TRY_CAST(trim(emp, ' ' || chr(9) || chr(10) || chr(13)) AS BIGINT) END AS emp_v,
+    CASE WHEN lower(del) IN ('true', 'false') THEN lower(del) = 'true' END AS del_v,
+    CASE WHEN regexp_full_match(cre, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)') THEN TRY_CAST(cre AS TIMESTAMPTZ) END AS cre_v,
+    CASE WHEN regexp_full_match(lmd, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)') THEN TRY_CAST(lmd AS TIMESTAMPTZ) END AS lmd_v,
+    CASE WHEN regexp_full_match(sms, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)') THEN TRY_CAST(sms AS TIMESTAMPTZ) END AS sms_v
+  FROM c),
+f AS (SELECT *, list_sort(list_filter([
+    CASE WHEN rev IS NOT NULL AND rev_v IS NULL THEN 'AnnualRevenue' END,
+    CASE WHEN emp IS NOT NULL AND emp_v IS NULL THEN 'NumberOfEmployees' END,
+    CASE WHEN del IS NOT NULL AND del_v IS NULL THEN 'IsDeleted' END,
+    CASE WHEN cre IS NOT NULL AND cre_v IS NULL THEN 'CreatedDate' END,
+    CASE WHEN lmd IS NOT NULL AND lmd_v IS NULL THEN 'LastModifiedDate' END,
+    CASE WHEN sms IS NOT NULL AND sms_v IS NULL THEN 'SystemModstamp' END], lambda x: x IS NOT NULL)) AS failed_fields
+  FROM t)
+SELECT page_locator, row_no, failed_fields,
+  nullif(Id, '') AS account_id, nullif(Name, '') AS account_name, nullif(OwnerId, '') AS owner_id,
+  nullif(ParentId, '') AS parent_account_id, nullif(Type, '') AS account_type, nullif(Industry, '') AS industry,
+  rev_v AS annual_revenue, emp_v AS number_of_employees, nullif(Website, '') AS website, nullif(Phone, '') AS phone,
+  nullif(BillingCity, '') AS billing_city, nullif(BillingState, '') AS billing_state,
+  nullif(BillingPostalCode, '') AS billing_postal_code, nullif(BillingCountry, '') AS billing_country,
+  cre_v AS created_at, lmd_v AS last_modified_at, sms_v AS system_modified_at, del_v AS is_deleted
+FROM f
+"""
+
+ACCOUNT_QUARANTINE_SQL = f"""
+SELECT page_locator, row_no, account_id AS Id, failed_fields FROM ({TYPED_ACCOUNT_ROWS_SQL}) WHERE len(failed_fields) > 0
+"""
+
+LANDED_ACCOUNTS_SQL = f"""
+SELECT * EXCLUDE (rn, page_locator, row_no, failed_fields) FROM (
+  SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY system_modified_at DESC, page_locator DESC, row_no DESC) AS rn
+  FROM ({TYPED_ACCOUNT_ROWS_SQL}) WHERE len(failed_fields) = 0 AND system_modified_at IS NOT NULL) WHERE rn = 1
+"""
+
+ACCOUNT_TOMBSTONES_SQL = f"""
+SELECT account_id, system_modified_at AS deleted_at FROM ({LANDED_ACCOUNTS_SQL}) WHERE is_deleted
+"""
+
+ACCOUNT_ROW_SIZES_SQL = """
+WITH d AS (SELECT DISTINCT ON (page_locator, row_no) * FROM account_rows)
+SELECT page_locator, row_no, logical_bytes, logical_bytes > 4194304 AS over_limit FROM (
+  SELECT page_locator, row_no,
+    """ + " + ".join(
+    [f"{len(n)} + coalesce(octet_length(encode({n})), 1)" for n in ACCOUNT_ROWS.fieldNames() if n not in ("page_record_count", "row_no")]
+    + [f"{len(n)} + CASE WHEN {n} IS NULL THEN 1 ELSE 8 END" for n in ("page_record_count", "row_no")]
+) + """ AS logical_bytes
+  FROM d)
+"""
+
+ACCOUNT_GRAPH_TARGET_SQL = r"""
+WITH m AS (SELECT Id AS account_id, 'crm' AS source_system, Name AS account_name,
+    regexp_replace(Phone, '[^0-9+]', '', 'g') AS phone_digits, nullif(Industry, '') AS industry,
+    upper(BillingCountry) AS country_upper, lower(IsDeleted) AS is_deleted_text FROM account_rows),
+o AS (SELECT account_id, source_system,
+    left(regexp_replace(account_name, '^\s+|\s+$', '', 'g'), 24) AS account_name,
+    phone_digits, coalesce(industry, 'Unknown') AS industry, country_upper, is_deleted_text FROM m)
+SELECT * FROM o WHERE is_deleted_text <> 'true' AND country_upper IN ('US', 'CA', 'DE', 'GB')
+"""
+
+ACCOUNT_PAGE_CHAIN_SQL = """
+WITH RECURSIVE d AS (SELECT DISTINCT ON (page_locator, row_no) * FROM account_rows),
+pages AS (SELECT page_locator, min(next_locator) AS next_locator, min(page_record_count) AS declared,
+                 max(page_record_count) AS declared_max, count(*) AS rows_read,
+                 count(DISTINCT (next_locator, page_record_count)) AS headers
+          FROM d GROUP BY page_locator),
+n AS (SELECT count(*) AS n FROM pages),
+walk(start, cur, step) AS (
+  SELECT page_locator, page_locator, 0 FROM pages
+  UNION ALL
+  SELECT w.start, p.next_locator, w.step + 1 FROM walk w JOIN pages p ON p.page_locator = w.cur
+  WHERE w.step <= (SELECT n FROM n) AND p.next_locator IN (SELECT page_locator FROM pages))
+SELECT page_locator, 'inconsistent_header' AS violation FROM pages WHERE headers > 1
+UNION SELECT page_locator, 'count_mismatch' FROM pages WHERE declared <> rows_read OR declared_max <> rows_read
+UNION SELECT page_locator, 'unknown_next' FROM pages WHERE next_locator <> '' AND next_locator NOT IN (SELECT page_locator FROM pages)
+UNION SELECT page_locator, 'repeated_locator' FROM pages p WHERE next_locator <> ''
+      AND (SELECT count(*) FROM pages q WHERE q.next_locator = p.next_locator) > 1
+UNION SELECT start, 'no_terminal' FROM walk GROUP BY start HAVING max(step) > (SELECT n FROM n)
+"""

@@ -9,13 +9,15 @@ adaptive execution, which broadcasts a side only after measuring it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.operators import checks
 from sluice.operators.metrics import Metric, evaluate_metrics
 from sluice.operators.ordered import ordered_scan
+from sluice.plans.accounts import LANDED_ACCOUNTS_SQL
 from sluice.plans.models import Model, ModelRunner
+from sluice.plans.opportunities import SCD1_CURRENT_OPPORTUNITIES_SQL
 
 STG_USERS_SQL = """
 SELECT Id AS user_id, Name AS user_name, Alias AS user_alias, UserType AS user_type, IsActive AS is_active
@@ -132,8 +134,6 @@ def top_open_opportunities(mart: DataFrame, offset: int = 10, limit: int = 100)
     order = [F.col("amount").desc_nulls_last(), F.col("opportunity_id").asc()]
     page = mart.filter(F.col("is_closed") == F.lit(False)).orderBy(*order).offset(offset).limit(limit)
     page = page.select("opportunity_id", "owner_id", "amount")
-    from pyspark.sql import Window
-
     w = Window.orderBy(*order)
     return page.select((F.row_number().over(w) + offset).cast("int").alias("position"), "opportunity_id", "owner_id", "amount")
 
@@ -197,7 +197,9 @@ def join_type_counts(opportunities: DataFrame, accounts: DataFrame) -> DataFrame
         F.struct(F.lit("right").alias("join_type"), (both + ro).alias("rows"), both.alias("matched")),
         F.struct(F.lit("full").alias("join_type"), (both + lo + ro).alias("rows"), both.alias("matched")),
     )
-    return c.select(F.explode(rows).alias("r")).select("r.join_type", F.col("r.rows").cast("long"), F.col("r.matched").cast("long"))
+    return c.select(F.explode(rows).alias("r")).select(
+        "r.join_type", F.col("r.rows").cast("long").alias("rows"), F.col("r.matched").cast("long").alias("matched")
+    )
 
 
 def accounts_without_opportunities(accounts: DataFrame, opportunities: DataFrame) -> DataFrame:
@@ -213,3 +215,123 @@ def users_with_open_opportunities(users: DataFrame, opportunities: DataFrame) ->
     return users.join(open_owned, "Id", "left_semi").select(
         F.col("Id").alias("user_id"), F.col("Name").alias("user_name"), F.col("IsActive").alias("is_active")
     )
+
+
+# Reference SQL (DuckDB) for the mart and its reports, over opportunity_changes, account_rows
+# and crm_users.
+def _mart_sql() -> str:
+    return f"""
+SELECT o.Id AS opportunity_id, o.Name AS opportunity_name, o.AccountId AS account_id,
+  a.account_name, a.account_type, a.industry, o.OwnerId AS owner_id, u.Name AS owner_name,
+  u.Alias AS owner_alias, u.UserType AS owner_type, u.IsActive AS owner_is_active,
+  o.StageName AS stage_name, o.Amount AS amount, o.Probability AS probability, o.CloseDate AS close_date,
+  o.Type AS opportunity_type, o.LeadSource AS lead_source, o.ForecastCategoryName AS forecast_category,
+  o.IsClosed AS is_closed, o.IsWon AS is_won, o.CreatedDate AS created_at,
+  o.LastModifiedDate AS last_modified_at, o.SystemModstamp AS system_modified_at
+FROM ({SCD1_CURRENT_OPPORTUNITIES_SQL}) o
+LEFT JOIN (SELECT * FROM ({LANDED_ACCOUNTS_SQL}) WHERE is_deleted = false) a ON o.AccountId = a.account_id
+LEFT JOIN crm_users u ON o.OwnerId = u.Id
+WHERE o.IsDeleted = false AND (o.AccountId IS NULL OR a.account_id IS NOT NULL)
+"""
+
+
+OPPORTUNITY_MART_SQL = _mart_sql()
+
+MART_TESTS_SQL = f"""
+WITH m AS ({OPPORTUNITY_MART_SQL}),
+a AS (SELECT account_id FROM ({LANDED_ACCOUNTS_SQL}))
+SELECT 'fct_opportunities.opportunity_id.not_null' AS test_name, count(*) FILTER (WHERE opportunity_id IS NULL) AS failures FROM m
+UNION ALL SELECT 'fct_opportunities.opportunity_id.unique', (SELECT count(*) FROM (SELECT opportunity_id FROM m WHERE opportunity_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+UNION ALL SELECT 'fct_opportunities.account_id.relationships', count(*) FILTER (WHERE account_id IS NOT NULL AND account_id NOT IN (SELECT account_id FROM a WHERE account_id IS NOT NULL)) FROM m
+UNION ALL SELECT 'fct_opportunities.owner_id.relationships', count(*) FILTER (WHERE owner_id IS NOT NULL AND owner_id NOT IN (SELECT Id FROM crm_users WHERE Id IS NOT NULL)) FROM m
+UNION ALL SELECT 'fct_opportunities.is_closed.not_null', count(*) FILTER (WHERE is_closed IS NULL) FROM m
+UNION ALL SELECT 'fct_opportunities.is_won.not_null', count(*) FILTER (WHERE is_won IS NULL) FROM m
+UNION ALL SELECT 'fct_opportunities.is_closed.accepted_values', count(*) FILTER (WHERE is_closed IS NOT NULL AND is_closed NOT IN (true, false)) FROM m
+UNION ALL SELECT 'fct_opportunities.is_won.accepted_values', count(*) FILTER (WHERE is_won IS NOT NULL AND is_won NOT IN (true, false)) FROM m
+"""
+MART_TESTS_SQL = f"SELECT test_name, failures, failures = 0 AS passed FROM ({MART_TESTS_SQL})"
+
+GOVERNED_METRICS_SQL = f"""
+SELECT stage_name, count(DISTINCT opportunity_id) AS active_opportunity_count,
+       CAST(sum(amount) AS DECIMAL(38,9)) AS active_opportunity_amount
+FROM ({OPPORTUNITY_MART_SQL}) GROUP BY GROUPING SETS ((stage_name), ())
+"""
+
+OWNER_RANK_SQL = f"""
+WITH o AS (SELECT owner_id, sum(amount) AS open_amount FROM ({OPPORTUNITY_MART_SQL})
+           WHERE is_closed = false AND owner_id IS NOT NULL GROUP BY owner_id HAVING sum(amount) IS NOT NULL)
+SELECT owner_id, CAST(open_amount AS DECIMAL(38,9)) AS open_amount,
+       CAST(rank() OVER (ORDER BY open_amount DESC) AS INTEGER) AS amount_rank,
+       CAST(dense_rank() OVER (ORDER BY open_amount DESC) AS INTEGER) AS amount_dense_rank FROM o
+"""
+
+RUNNING_AMOUNT_SQL = f"""
+SELECT opportunity_id, account_id, close_date, amount,
+  CAST(sum(amount) OVER (PARTITION BY account_id ORDER BY close_date, opportunity_id
+       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,9)) AS running_amount
+FROM ({OPPORTUNITY_MART_SQL}) WHERE account_id IS NOT NULL
+"""
+
+TOP_OPEN_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY amount DESC NULLS LAST, opportunity_id ASC) AS INTEGER) AS position,
+         opportunity_id, owner_id, amount
+  FROM ({OPPORTUNITY_MART_SQL}) WHERE is_closed = false) WHERE position BETWEEN 11 AND 110
+"""
+
+OWNERS_MANY_DEALS_SQL = f"""
+SELECT owner_id, count(*) AS deals, count(*) FILTER (WHERE is_won) AS won_deals,
+       CAST(sum(amount) AS DECIMAL(38,9)) AS total_amount
+FROM ({OPPORTUNITY_MART_SQL}) WHERE owner_id IS NOT NULL GROUP BY owner_id HAVING count(*) >= 10
+"""
+
+STAGE_FORECAST_GRID_SQL = f"""
+WITH m AS ({OPPORTUNITY_MART_SQL}),
+s AS (SELECT DISTINCT stage_name FROM m WHERE stage_name IS NOT NULL),
+c AS (SELECT DISTINCT forecast_category FROM m WHERE forecast_category IS NOT NULL),
+n AS (SELECT stage_name, forecast_category, count(*) AS k FROM m GROUP BY ALL)
+SELECT s.stage_name, c.forecast_category, coalesce(n.k, 0) AS opportunities
+FROM s CROSS JOIN c LEFT JOIN n ON n.stage_name = s.stage_name AND n.forecast_category = c.forecast_category
+"""
+
+ACCOUNT_OWNER_PAIRS_SQL = f"""
+SELECT DISTINCT account_id, owner_id FROM ({OPPORTUNITY_MART_SQL}) WHERE account_id IS NOT NULL AND owner_id IS NOT NULL
+"""
+
+CONDITIONAL_COUNTS_SQL = f"""
+SELECT stage_name, count(*) AS rows, count(*) FILTER (WHERE amount IS NULL) AS missing_amount,
+       count(*) FILTER (WHERE is_won) AS won, count(*) FILTER (WHERE lead_source = 'Web') AS web_leads
+FROM ({OPPORTUNITY_MART_SQL}) GROUP BY stage_name
+"""
+
+
+def _joins_sql() -> str:
+    o = f"(SELECT Id, AccountId FROM ({SCD1_CURRENT_OPPORTUNITIES_SQL}))"
+    a = f"(SELECT account_id, account_name FROM ({LANDED_ACCOUNTS_SQL}))"
+    parts = []
+    for name, how in [("inner", "INNER"), ("left", "LEFT"), ("right", "RIGHT"), ("full", "FULL OUTER")]:
+        parts.append(
+            f"SELECT '{name}' AS join_type, count(*) AS rows, count(*) FILTER (WHERE o.Id IS NOT NULL AND a.account_id IS NOT NULL) AS matched "
+            f"FROM {o} o {how} JOIN {a} a ON o.AccountId = a.account_id"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+JOIN_TYPE_COUNTS_SQL = _joins_sql()
+
+
+def _anti_semi_sql() -> tuple[str, str]:
+    anti = f"""
+SELECT account_id, account_name FROM ({LANDED_ACCOUNTS_SQL}) a
+WHERE is_deleted IS DISTINCT FROM true
+  AND NOT EXISTS (SELECT 1 FROM ({SCD1_CURRENT_OPPORTUNITIES_SQL}) o WHERE o.AccountId = a.account_id)
+"""
+    semi = f"""
+SELECT Id AS user_id, Name AS user_name, IsActive AS is_active FROM crm_users u
+WHERE EXISTS (SELECT 1 FROM ({SCD1_CURRENT_OPPORTUNITIES_SQL}) o
+              WHERE o.OwnerId = u.Id AND o.IsClosed = false AND o.IsDeleted = false)
+"""
+    return anti, semi
+
+
+ACCOUNTS_WITHOUT_OPPORTUNITIES_SQL, USERS_WITH_OPEN_OPPORTUNITIES_SQL = _anti_semi_sql()

@@ -120,3 +120,34 @@ def worker_name_groups(workers: DataFrame) -> DataFrame:
     return named.groupBy(key.alias("name_key")).agg(
         F.count(F.lit(1)).alias("workers"), F.count_distinct("preferred_name").alias("spellings")
     )
+
+
+# Reference SQL (DuckDB) over worker_rows and job_postings.
+_ZONED = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)"
+
+TYPED_WORKERS_SQL = rf"""
+WITH t AS (SELECT *,
+  CASE WHEN lower(active) IN ('true', 'false') THEN lower(active) = 'true' END AS active_v,
+  CASE WHEN regexp_full_match(trim(base_pay), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim(base_pay) AS DECIMAL(38,9)) END AS pay_v,
+  CASE WHEN regexp_full_match(hire_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(hire_date AS DATE) END AS hire_v,
+  CASE WHEN regexp_full_match(updated_at, '{_ZONED}') THEN TRY_CAST(updated_at AS TIMESTAMPTZ) END AS upd_v
+  FROM worker_rows)
+SELECT report_run, row_no, worker_id, employee_number, preferred_name, business_title, organization_id,
+  active_v AS active, pay_v AS base_pay, hire_v AS hire_date, upd_v AS updated_at,
+  list_sort(list_filter([
+    CASE WHEN active IS NOT NULL AND active_v IS NULL THEN 'active' END,
+    CASE WHEN base_pay IS NOT NULL AND pay_v IS NULL THEN 'base_pay' END,
+    CASE WHEN hire_date IS NOT NULL AND hire_v IS NULL THEN 'hire_date' END,
+    CASE WHEN updated_at IS NOT NULL AND upd_v IS NULL THEN 'updated_at' END], lambda x: x IS NOT NULL)) AS failed_fields
+FROM t
+"""
+
+WORKER_QUARANTINE_SQL = f"""
+SELECT report_run, row_no, worker_id, failed_fields FROM ({TYPED_WORKERS_SQL}) WHERE len(failed_fields) > 0
+"""
+
+LANDED_WORKERS_SQL = f"""
+SELECT worker_id, employee_number, preferred_name, business_title, organization_id, active, base_pay, hire_date, updated_at
+FROM (SELECT *, row_number() OVER (PARTITION BY worker_id ORDER BY updated_at DESC, report_run DESC, row_no DESC) AS rn
+      FROM ({TYPED_WORKERS_SQL}) WHERE len(failed_fields) = 0) WHERE rn = 1
+"""

@@ -128,3 +128,93 @@ def stage_steps(events: DataFrame) -> DataFrame:
     scanned = ordered_scan(ev, ["run_id"], ["event_at", "event_id"], lag=["stage", "event_at"])
     secs = (F.unix_micros("event_at") - F.unix_micros("prev_event_at")) / F.lit(1_000_000.0)
     return scanned.select("event_id", "run_id", "stage", "status", F.col("prev_stage"), secs.alias("seconds_since_prev"))
+
+
+# Reference SQL (DuckDB) over run_events.
+LATEST_EVENT_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, coalesce(pipeline_id, source_name) AS pipeline,
+         row_number() OVER (PARTITION BY run_id ORDER BY event_at DESC, event_id DESC) AS rn
+  FROM run_events) WHERE rn = 1
+"""
+
+RUN_STATE_SQL = f"""
+SELECT run_id, pipeline, source_name, status, stage, started_at, finished_at, endpoints, extracted, affected,
+       models, assertions, assets, failure_stage FROM ({LATEST_EVENT_SQL})
+"""
+
+
+def _has_sql(*names: str) -> str:
+    return "len(list_intersect(coalesce(exception_chain, []), [" + ", ".join(f"'{n}'" for n in names) + "])) > 0"
+
+
+FAILURE_CODES_SQL = f"""
+WITH f AS (SELECT *, coalesce(failure_stage, stage) AS st, coalesce(lower(error_text), '') AS txt
+           FROM ({LATEST_EVENT_SQL}) WHERE status = 'failed')
+SELECT run_id, pipeline, CASE
+  WHEN {_has_sql('RuntimeCancelledError')} THEN 'interrupted_run'
+  WHEN http_status = 401 OR {_has_sql('FargateIdentityError', 'NoCredentialsError', 'PartialCredentialsError', 'Unauthenticated', 'Unauthorized')} THEN 'authentication_failed'
+  WHEN http_status = 403 OR {_has_sql('Forbidden', 'PermissionDenied')} THEN 'permission_denied'
+  WHEN http_status = 429 OR {_has_sql('TooManyRequests', 'ResourceExhausted')} THEN 'rate_limited'
+  WHEN {_has_sql('LeaseLostError', 'WatermarkConflictError')} THEN 'lease_failed'
+  WHEN {_has_sql('RawSchemaError', 'CursorValueError', 'WarehouseSchemaSupportError')} THEN 'source_schema_failed'
+  WHEN {_has_sql('BigQueryWriteError', 'DestinationWriteError', 'WarehouseWriteError')} THEN 'destination_write_failed'
+  WHEN {_has_sql('TransformProjectError', 'TransformRunError', 'GraphRuntimeError')} THEN 'transform_failed'
+  WHEN {_has_sql('CatalogPublishError', 'SemanticRegistryError')} THEN 'catalog_failed'
+  WHEN st = 'transform' AND contains(txt, 'data tests failed') THEN 'test_failed'
+  WHEN st = 'transform' THEN 'transform_failed'
+  WHEN st = 'metadata' THEN 'catalog_failed'
+  WHEN {_has_sql('EnterpriseSourceError')} AND contains(txt, 'authentication failed') THEN 'authentication_failed'
+  WHEN {_has_sql('EnterpriseSourceError')} AND contains(txt, 'permission denied') THEN 'permission_denied'
+  WHEN {_has_sql('EnterpriseSourceError')} THEN 'extraction_failed'
+  ELSE 'unexpected_error' END AS failure_code
+FROM f
+"""
+
+RETRYABLE_RUNS_SQL = f"""
+SELECT * FROM ({FAILURE_CODES_SQL}) WHERE failure_code IN ({', '.join(f"'{c}'" for c in RETRYABLE_CODES)})
+"""
+
+INTERRUPTED_RUNS_SQL = f"""
+WITH s AS ({RUN_STATE_SQL}),
+n AS (SELECT pipeline, run_id AS newest FROM (
+  SELECT pipeline, run_id, row_number() OVER (PARTITION BY pipeline ORDER BY started_at DESC NULLS LAST, run_id DESC) AS rn FROM s) WHERE rn = 1)
+SELECT s.run_id, s.pipeline, s.stage, 'failed' AS status, 'interrupted_run' AS failure_code, s.stage AS failure_stage
+FROM s LEFT JOIN n ON s.pipeline IS NOT DISTINCT FROM n.pipeline
+WHERE s.status = 'running' AND s.run_id IS DISTINCT FROM n.newest
+"""
+
+RECENT_RUNS_SQL = f"""
+SELECT pipeline, CAST(position AS INTEGER) AS position, run_id, status, stage, started_at, finished_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY pipeline ORDER BY started_at DESC NULLS LAST, run_id DESC) AS position
+  FROM ({RUN_STATE_SQL})) WHERE position <= 20
+"""
+
+RUN_TOTALS_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (event_id) * FROM run_events),
+r AS (SELECT run_id, sum(retries) AS retries FROM d GROUP BY run_id)
+SELECT l.run_id, l.pipeline, l.extracted, l.affected, l.bytes_written, CAST(r.retries AS BIGINT) AS retries,
+  CASE WHEN l.finished_at IS NOT NULL THEN (epoch_us(l.finished_at) - epoch_us(l.started_at)) / 1e6 END AS duration_seconds
+FROM ({LATEST_EVENT_SQL}) l JOIN r USING (run_id)
+"""
+
+RUN_THROUGHPUT_SQL = f"""
+WITH t AS ({RUN_TOTALS_SQL}), s AS ({RUN_STATE_SQL}),
+ok AS (SELECT t.* FROM t JOIN s USING (run_id) WHERE s.status = 'succeeded' AND t.duration_seconds IS NOT NULL)
+SELECT pipeline, count(*) AS runs, CAST(sum(affected) AS BIGINT) AS rows, sum(duration_seconds) AS seconds,
+  CASE WHEN sum(duration_seconds) <> 0 THEN sum(affected) / sum(duration_seconds) END AS rows_per_second
+FROM ok GROUP BY pipeline
+"""
+
+STAGE_STEPS_SQL = """
+WITH d AS (SELECT DISTINCT ON (event_id) * FROM run_events)
+SELECT event_id, run_id, stage, status,
+  lag(stage) OVER w AS prev_stage,
+  (epoch_us(event_at) - epoch_us(lag(event_at) OVER w)) / 1e6 AS seconds_since_prev
+FROM d WINDOW w AS (PARTITION BY run_id ORDER BY event_at, event_id)
+"""
+
+DAILY_EVENT_COUNTS_SQL = """
+SELECT CAST(event_at AT TIME ZONE 'UTC' AS DATE) AS day, status, count(DISTINCT event_id) AS events
+FROM run_events GROUP BY ALL
+"""
