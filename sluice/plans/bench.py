@@ -116,3 +116,31 @@ def scd1_replay(spark: SparkSession, root: str, facts: DataFrame) -> DataFrame:
     if fp_before != fp_after:
         raise ReplayMismatch("replaying the second wave changed the table")
     return after
+
+
+# Reference SQL (DuckDB) over bench_facts and bench_dimensions.
+RAW_FACTS_SQL = """
+SELECT DISTINCT ON (id) id, dimension_id, amount, updated_at FROM bench_facts ORDER BY id, updated_at DESC
+"""
+
+JOINED_FACTS_SQL = f"""
+SELECT f.id, d.category, f.amount, f.updated_at FROM ({RAW_FACTS_SQL}) f JOIN bench_dimensions d ON f.dimension_id = d.dimension_id
+"""
+
+CATEGORY_TOTALS_SQL = f"""
+SELECT category, CAST(sum(amount) AS DECIMAL(38,9)) AS total_amount, count(*) AS row_count FROM ({JOINED_FACTS_SQL}) GROUP BY category
+"""
+
+SHAPE_CHECK_SQL = f"""
+SELECT count(*) AS row_count, count(DISTINCT id) AS distinct_ids, min(id) AS min_id, max(id) AS max_id,
+       CAST(sum(amount) AS DECIMAL(38,9)) AS amount_sum FROM ({JOINED_FACTS_SQL})
+"""
+
+RAW_FACT_TESTS_SQL = f"""
+WITH r AS ({RAW_FACTS_SQL})
+SELECT 'raw_facts.id.not_null' AS test_name, count(*) FILTER (WHERE id IS NULL) AS failures FROM r
+UNION ALL SELECT 'raw_facts.id.unique', (SELECT count(*) FROM (SELECT id FROM r WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1))
+UNION ALL SELECT 'raw_facts.dimension_id.relationships',
+  count(*) FILTER (WHERE dimension_id IS NOT NULL AND dimension_id NOT IN (SELECT dimension_id FROM bench_dimensions WHERE dimension_id IS NOT NULL)) FROM r
+"""
+RAW_FACT_TESTS_SQL = f"SELECT test_name, failures, failures = 0 AS passed FROM ({RAW_FACT_TESTS_SQL})"
