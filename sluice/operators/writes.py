@@ -129,14 +129,16 @@ def scd2_apply(
     Per key the batch row with the greatest ``seq`` counts. A key whose row differs from its
     current version in any ``compare`` column (null equals null) closes that version at
     ``effective_at`` and opens a new one; a new key opens its first version; an identical row
-    or an absent key changes nothing.
+    or an absent key changes nothing. ``compare`` defaults to every column but the keys and
+    the named sequence columns.
     """
     reserved = [c for c in SCD2_COLUMNS if c in batch.columns]
     if reserved:
         raise WriteModeError(f"batch uses reserved history columns {reserved}")
     _require_keys(batch, keys)
     latest = latest_by(batch, keys, seq, batch.columns)
-    compare = list(compare or [c for c in batch.columns if c not in keys])
+    seq_names = {s for s in seq if isinstance(s, str)}
+    compare = list(compare or [c for c in batch.columns if c not in keys and c not in seq_names])
     opened = (
         latest.withColumn("valid_from", effective_at)
         .withColumn("valid_to", F.lit(None).cast("timestamp"))
