@@ -65,10 +65,13 @@ def opportunity_snapshot_append(spark: SparkSession, base: str) -> DataFrame:
     root = new_run_dir(spark, "opportunity_snapshot")
     table = AppendLog(spark, f"{root}/snapshots", opp.snapshot_rows(changes.limit(0)).schema)
     batch = changes.withColumn("snapshot_date", F.to_date("extracted_at"))
-    for _ in range(2):  # the second pass is a rerun of the same input and appends nothing
-        stored = table.read()
-        fresh = opp.snapshot_append_rows(stored, batch)
-        fresh.write.mode("append").partitionBy("snapshot_date").parquet(table.root)
+    fresh = opp.snapshot_append_rows(table.read(), batch)
+    # Range-partition on (day, batch, ordinal): each task writes a run of days, so files stay
+    # near one per day, and a day holding many rows is still split across tasks.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fresh.repartitionByRange(n, "snapshot_date", "batch_id", "batch_ordinal").write.mode("append").partitionBy(
+        "snapshot_date"
+    ).parquet(table.root)
     return table.read()
 
 

@@ -113,7 +113,13 @@ def snapshot_append(
         touched = fresh.select(partition_col).distinct()
         stored = target.join(touched, on=partition_col, how="left_semi")
     cols = fresh.columns
-    return fresh.alias("b").join(stored.alias("t"), on=null_safe_equal("b", "t", cols), how="left_anti")
+    # Join on a hash of the whole row, then confirm column by column (null-safe), so the
+    # shuffle is keyed by one long instead of every column.
+    h = F.xxhash64(*[F.col(c) for c in cols])
+    b = fresh.withColumn("_h", h).alias("b")
+    t = stored.select(*cols).withColumn("_h", h).alias("t")
+    on = (F.col("b._h") == F.col("t._h")) & null_safe_equal("b", "t", cols)
+    return b.join(t, on=on, how="left_anti").drop("_h")
 
 
 def scd2_apply(

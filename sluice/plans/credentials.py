@@ -47,11 +47,28 @@ def _rule(tok: Column, prev: Column) -> Column:
     )
 
 
+def _candidate(tok: Column, prev: Column) -> Column:
+    """Cheap test that keeps every token a rule could flag (the rest are never exploded)."""
+    prefixed = F.lit(False)
+    for p in KNOWN_PREFIXES:
+        prefixed = prefixed | tok.startswith(p)
+    return (
+        (F.length(tok) >= 24)
+        | prefixed
+        | tok.contains("-----BEGIN")
+        | F.coalesce(F.lower(prev).isin(*AUTH_SCHEMES), F.lit(False))
+    )
+
+
 def credential_scan(documents: DataFrame) -> DataFrame:
     docs = documents.filter(F.col("text").isNotNull()).select("doc_id", F.regexp_extract_all("text", F.lit(TOKEN), 0).alias("toks"))
-    indexed = docs.select(
-        "doc_id",
-        F.posexplode(F.transform("toks", lambda t, i: F.struct(t.alias("tok"), F.when(i > 0, F.element_at("toks", i)).alias("prev")))).alias("token_index", "t"),
+    indexed = F.transform(
+        "toks",
+        lambda t, i: F.struct(i.alias("i"), t.alias("tok"), F.when(i > 0, F.element_at("toks", i)).alias("prev")),
+    )
+    candidates = F.filter(indexed, lambda s: _candidate(s["tok"], s["prev"]))
+    exploded = docs.select("doc_id", F.explode(candidates).alias("t"))
+    flagged = exploded.select(
+        "doc_id", F.col("t.i").cast("int").alias("token_index"), _rule(F.col("t.tok"), F.col("t.prev")).alias("rule")
     )
-    flagged = indexed.select("doc_id", F.col("token_index").cast("int"), _rule(F.col("t.tok"), F.col("t.prev")).alias("rule"))
     return flagged.filter(F.col("rule").isNotNull())

@@ -27,15 +27,16 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["event_id"])
 
 
-def latest_events(events: DataFrame) -> DataFrame:
-    """The latest event of each run, with ``pipeline`` = pipeline_id or else source_name."""
+def latest_events(events: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The latest event of each run, with ``pipeline`` = pipeline_id or else source_name.
+    Only ``columns`` are carried through the aggregation, so the scan reads only those."""
     ev = events.withColumn("pipeline", F.coalesce("pipeline_id", "source_name"))
-    cols = [c for c in ev.columns if c != "run_id"]
+    cols = columns or [c for c in ev.columns if c != "run_id"]
     return latest_by(ev, ["run_id"], ["event_at", "event_id"], cols)
 
 
 def current_state(events: DataFrame) -> DataFrame:
-    return latest_events(events).select("run_id", *STATE_COLUMNS)
+    return latest_events(events, STATE_COLUMNS).select("run_id", *STATE_COLUMNS)
 
 
 def _has(names: Column, *values: str) -> Column:
@@ -66,7 +67,9 @@ def failure_code(names: Column, status: Column, stage: Column, text: Column) ->
 
 
 def classify_failures(events: DataFrame) -> DataFrame:
-    failed = latest_events(events).filter(F.col("status") == "failed")
+    failed = latest_events(
+        events, ["pipeline", "status", "exception_chain", "http_status", "failure_stage", "stage", "error_text"]
+    ).filter(F.col("status") == "failed")
     code = failure_code(
         F.col("exception_chain"), F.col("http_status"), F.coalesce("failure_stage", "stage"), F.lower("error_text")
     )
@@ -103,7 +106,8 @@ def recent_runs(events: DataFrame, n: int = 20) -> DataFrame:
 
 def run_totals(events: DataFrame) -> DataFrame:
     ev = distinct_events(events)
-    latest = latest_events(ev).select("run_id", "pipeline", "extracted", "affected", "bytes_written", "started_at", "finished_at")
+    cols = ["pipeline", "extracted", "affected", "bytes_written", "started_at", "finished_at"]
+    latest = latest_events(ev, cols).select("run_id", *cols)
     retries = ev.groupBy("run_id").agg(F.sum("retries").alias("retries"))
     dur = (F.unix_micros("finished_at") - F.unix_micros("started_at")) / F.lit(1_000_000.0)
     return latest.join(retries, "run_id").select(

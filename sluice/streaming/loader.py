@@ -105,6 +105,7 @@ class StreamingLoad:
                 F.count(F.lit(1)).alias("rows_in"),
                 F.count_if(F.col(spec.cursor).isNull()).alias("null_cursors"),
                 F.max(spec.cursor).alias("max_cursor"),
+                F.count_distinct(F.when(F.col(spec.cursor).isNotNull(), F.col(spec.key))).alias("affected"),
             ).collect()[0]
             bad = batch.filter(F.col(spec.cursor).isNull())
             if stats["null_cursors"]:
@@ -115,7 +116,7 @@ class StreamingLoad:
                     F.array(F.lit(spec.cursor)).alias("failed_fields"),
                 ))
             valid = batch.filter(F.col(spec.cursor).isNotNull()).select(*self._stored_columns())
-            affected = valid.select(spec.key).distinct().count()
+            affected = stats["affected"]
             stored = self.target.read()
             merged_input = valid if stored is None else stored.select(*self._stored_columns()).unionByName(valid)
             merged = latest_by(merged_input, [spec.key], self._order(), self._stored_columns())
