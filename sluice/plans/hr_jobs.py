@@ -21,14 +21,13 @@ JOB_COLUMNS = [
 
 def conform_postings(postings: DataFrame) -> DataFrame:
     """Distinct postings with canonical metadata and the field paths that break the schema."""
-    distinct = postings.dropDuplicates()
-    canon = canonical_json(F.col("metadata"))
+    distinct = postings.dropDuplicates().withColumn("_canon", canonical_json(F.col("metadata")))
     null_item = F.coalesce(F.exists("data_compliance", lambda x: x.isNull()), F.lit(False))
-    bad_json = F.col("metadata").isNotNull() & canon.isNull()
+    bad_json = F.col("metadata").isNotNull() & F.col("_canon").isNull()
     failed = F.array_compact(F.array(
         F.when(null_item, F.lit("data_compliance[]")), F.when(bad_json, F.lit("metadata")),
     ))
-    return distinct.withColumn("metadata", canon).withColumn("failed_fields", failed)
+    return distinct.withColumn("failed_fields", failed).withColumn("metadata", F.col("_canon")).drop("_canon")
 
 
 def land_postings(postings: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -20,7 +20,7 @@ def duckdb_frame(sql: str, base: str) -> pd.DataFrame:
     for path in glob.glob(os.path.join(base, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW \"{name}\" AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).to_arrow_table().to_pandas(date_as_object=True)
+    return con.sql(sql).to_arrow_table().to_pandas(date_as_object=True)
 
 
 def norm(v):
