@@ -179,6 +179,10 @@ def test_digests_fingerprints_and_compare(spark):
     a, b = opp.incremental_current(changes), opp.model_perkey(changes)
     cmp = jobs.table_compare_report(spark, base).collect()[0]
     assert (cmp.rows_a, cmp.rows_b) == (a.count(), b.count())
-    assert (cmp.only_in_a, cmp.only_in_b) == (a.exceptAll(b).count(), b.exceptAll(a).count())
+    from collections import Counter
+
+    ca = Counter(norm(tuple(r)) for r in a.collect())
+    cb = Counter(norm(tuple(r)) for r in b.collect())
+    assert (cmp.only_in_a, cmp.only_in_b) == (sum((ca - cb).values()), sum((cb - ca).values()))
     same = compare_tables(a, a).collect()[0]
     assert same.equal and same.only_in_a == 0 and same.only_in_b == 0
