@@ -135,6 +135,17 @@ def account_tombstones(spark: SparkSession, base: str) -> DataFrame:
     return acc.tombstones(acc.land_accounts(_read(spark, base, "account_rows")))
 
 
+def account_hierarchy_depth(spark: SparkSession, base: str) -> DataFrame:
+    """Depth of each landed account in its ParentId hierarchy."""
+    return acc.hierarchy_depth(acc.land_accounts(_read(spark, base, "account_rows")))
+
+
+def accounts_after_tombstones(spark: SparkSession, base: str) -> DataFrame:
+    """Current accounts with the deleted-key feed applied (tombstoned keys removed)."""
+    landed = acc.land_accounts(_read(spark, base, "account_rows"))
+    return acc.apply_deletes(landed, acc.tombstones(landed))
+
+
 def account_logical_row_size(spark: SparkSession, base: str) -> DataFrame:
     return acc.row_sizes(_read(spark, base, "account_rows"))
 

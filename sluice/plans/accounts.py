@@ -15,7 +15,7 @@ from sluice.functions import casts
 from sluice.functions.size import logical_row_size
 from sluice.functions.text import empty_to_null
 from sluice.operators import graph
-from sluice.operators.chains import chain_terminates, resolve_edges
+from sluice.operators.chains import chain_depth, chain_terminates, resolve_edges
 from sluice.operators.latest import latest_by
 from sluice.sources.tables import ACCOUNT_ROWS
 
@@ -91,6 +91,14 @@ def apply_deletes(current: DataFrame, deleted: DataFrame, key: str = "account_id
     return current.join(deleted.select(key), on=key, how="left_anti")
 
 
+def hierarchy_depth(accounts: DataFrame) -> DataFrame:
+    """Depth of each current account under its ParentId links: 0 for a top-level account
+    (no parent, or a parent that is not a current account), null inside a parent cycle."""
+    edges = resolve_edges(accounts.select("account_id", "parent_account_id"), [], "account_id", "parent_account_id")
+    depth = chain_depth(edges, [])
+    return depth.select(F.col("node").alias("account_id"), F.col("depth").cast("int").alias("depth"))
+
+
 def row_sizes(rows: DataFrame) -> DataFrame:
     """Deterministic logical byte size of each landed row and whether it passes 4 MB."""
     distinct = distinct_rows(rows)
@@ -254,3 +262,7 @@ UNION SELECT page_locator, 'repeated_locator' FROM pages p WHERE next_locator <>
       AND (SELECT count(*) FROM pages q WHERE q.next_locator = p.next_locator) > 1
 UNION SELECT start, 'no_terminal' FROM walk GROUP BY start HAVING max(step) > (SELECT n FROM n)
 """
+
+ACCOUNTS_AFTER_TOMBSTONES_SQL = f"""
+SELECT * FROM ({LANDED_ACCOUNTS_SQL}) WHERE is_deleted IS DISTINCT FROM true
+"""
