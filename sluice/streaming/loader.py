@@ -10,8 +10,10 @@ available input in micro-batches and stops (``trigger(availableNow=True)``). Eac
    wins; incremental: greatest cursor, then last arrival). The stored table keeps the arrival
    tuple, so a merge is idempotent and independent of how landed batches were grouped into
    micro-batches;
-4. publishes the new version atomically, then appends the ledger row, commits the cursor
-   watermark (never moving it back) and appends a run-log row.
+4. publishes the new version atomically, then appends one commit record that is at once the
+   replay-ledger entry, the cursor watermark commit (compare-and-set against the previous
+   record, never moving back) and the run-log row with the batch's counters. One record per
+   micro-batch keeps the three consistent: either all of them exist or none does.
 
 Progress lives in the streaming checkpoint under the state folder, so a stopped job started
 again with the same folder resumes where it left off.
@@ -29,25 +31,18 @@ from pyspark.sql import types as T
 from sluice.operators.latest import latest_by
 from sluice.sinks.versioned import AppendLog, VersionedTable
 
-LEDGER_SCHEMA = T.StructType([
+COMMIT_SCHEMA = T.StructType([
     T.StructField("micro_batch", T.LongType()), T.StructField("version", T.LongType()),
-    T.StructField("rows_in", T.LongType()), T.StructField("rows_valid", T.LongType()),
-    T.StructField("published_at", T.TimestampType()),
+    T.StructField("source_name", T.StringType()), T.StructField("entity", T.StringType()),
+    T.StructField("rows_in", T.LongType()), T.StructField("quarantined", T.LongType()),
+    T.StructField("affected", T.LongType()), T.StructField("max_cursor", T.TimestampType()),
+    T.StructField("expected_cursor", T.TimestampType()), T.StructField("cursor", T.TimestampType()),
+    T.StructField("committed_at", T.TimestampType()),
 ])
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("micro_batch", T.LongType()), T.StructField("locator", T.StringType()),
     T.StructField("key", T.StringType()), T.StructField("failed_fields", T.ArrayType(T.StringType())),
 ])
-WATERMARK_SCHEMA = T.StructType([
-    T.StructField("source_name", T.StringType()), T.StructField("entity", T.StringType()),
-    T.StructField("expected_cursor", T.TimestampType()), T.StructField("cursor", T.TimestampType()),
-    T.StructField("micro_batch", T.LongType()), T.StructField("committed_at", T.TimestampType()),
-])
-RUN_LOG_SCHEMA = T.StructType([
-    T.StructField("micro_batch", T.LongType()), T.StructField("entity", T.StringType()),
-    T.StructField("extracted", T.LongType()), T.StructField("quarantined", T.LongType()),
-    T.StructField("affected", T.LongType()), T.StructField("max_cursor", T.TimestampType()),
-])
 
 
 class StopRequested(RuntimeError):
@@ -75,11 +70,11 @@ class StreamingLoad:
         self.spec = spec
         self.state_dir = state_dir.rstrip("/")
         self.target = VersionedTable(spark, f"{self.state_dir}/target")
-        self.ledger = AppendLog(spark, f"{self.state_dir}/ledger", LEDGER_SCHEMA)
+        self.commits = AppendLog(spark, f"{self.state_dir}/commits", COMMIT_SCHEMA)
         self.quarantine = AppendLog(spark, f"{self.state_dir}/quarantine", QUARANTINE_SCHEMA)
-        self.watermarks = AppendLog(spark, f"{self.state_dir}/watermarks", WATERMARK_SCHEMA)
-        self.run_log = AppendLog(spark, f"{self.state_dir}/run_log", RUN_LOG_SCHEMA)
         self.batch_hook: Callable[[int], None] | None = None
+        self._published: set[int] | None = None
+        self._watermark = None
 
     # ---------------------------------------------------------------------------------------
     def _stored_columns(self) -> list[str]:
@@ -90,14 +85,18 @@ class StreamingLoad:
             return [self.spec.cursor, *self.spec.arrival]
         return list(self.spec.arrival)
 
-    def stored_watermark(self):
-        wm = self.watermarks.read().agg(F.max("cursor").alias("c")).collect()[0]["c"]
-        return wm
+    def _load_commits(self) -> None:
+        """Published micro-batches and the committed watermark, read once per run."""
+        rows = self.commits.read().select("micro_batch", "cursor", "committed_at").collect()
+        self._published = {r["micro_batch"] for r in rows}
+        cursors = [r["cursor"] for r in rows if r["cursor"] is not None]
+        self._watermark = max(cursors) if cursors else None
 
     def apply_batch(self, batch: DataFrame, micro_batch: int) -> None:
         spec = self.spec
-        done = self.ledger.read().filter(F.col("micro_batch") == micro_batch).limit(1).count()
-        if done:
+        if self._published is None:
+            self._load_commits()
+        if micro_batch in self._published:
             return
         batch = batch.dropDuplicates(list(spec.dedupe_columns)).persist()
         try:
@@ -107,8 +106,8 @@ class StreamingLoad:
                 F.max(spec.cursor).alias("max_cursor"),
                 F.count_distinct(F.when(F.col(spec.cursor).isNotNull(), F.col(spec.key))).alias("affected"),
             ).collect()[0]
-            bad = batch.filter(F.col(spec.cursor).isNull())
             if stats["null_cursors"]:
+                bad = batch.filter(F.col(spec.cursor).isNull())
                 self.quarantine.append(bad.select(
                     F.lit(micro_batch).cast("long").alias("micro_batch"),
                     F.concat_ws("/", *[F.col(c).cast("string") for c in spec.dedupe_columns]).alias("locator"),
@@ -116,29 +115,23 @@ class StreamingLoad:
                     F.array(F.lit(spec.cursor)).alias("failed_fields"),
                 ))
             valid = batch.filter(F.col(spec.cursor).isNotNull()).select(*self._stored_columns())
-            affected = stats["affected"]
             stored = self.target.read()
             merged_input = valid if stored is None else stored.select(*self._stored_columns()).unionByName(valid)
             merged = latest_by(merged_input, [spec.key], self._order(), self._stored_columns())
             version = self.target.publish(merged.select(*self._stored_columns()))
             if self.batch_hook is not None:
                 self.batch_hook(micro_batch)
-            now = F.current_timestamp()
-            self.ledger.append(self.spark.createDataFrame(
-                [(micro_batch, version, stats["rows_in"], stats["rows_in"] - stats["null_cursors"])],
-                "micro_batch long, version long, rows_in long, rows_valid long",
-            ).withColumn("published_at", now))
-            previous = self.stored_watermark()
+            previous = self._watermark
             seen = stats["max_cursor"]
             new = max([c for c in (previous, seen) if c is not None], default=None)
-            self.watermarks.append(self.spark.createDataFrame(
-                [(spec.source_name, spec.entity, previous, new, micro_batch)],
-                "source_name string, entity string, expected_cursor timestamp, cursor timestamp, micro_batch long",
-            ).withColumn("committed_at", now))
-            self.run_log.append(self.spark.createDataFrame(
-                [(micro_batch, spec.entity, stats["rows_in"], stats["null_cursors"], affected, seen)],
-                RUN_LOG_SCHEMA,
-            ))
+            self.commits.append(self.spark.createDataFrame(
+                [(micro_batch, version, spec.source_name, spec.entity, stats["rows_in"], stats["null_cursors"],
+                  stats["affected"], seen, previous, new)],
+                "micro_batch long, version long, source_name string, entity string, rows_in long, quarantined long, "
+                "affected long, max_cursor timestamp, expected_cursor timestamp, cursor timestamp",
+            ).withColumn("committed_at", F.current_timestamp()))
+            self._published.add(micro_batch)
+            self._watermark = new
         finally:
             batch.unpersist()
 
