@@ -266,3 +266,15 @@ UNION SELECT start, 'no_terminal' FROM walk GROUP BY start HAVING max(step) > (S
 ACCOUNTS_AFTER_TOMBSTONES_SQL = f"""
 SELECT * FROM ({LANDED_ACCOUNTS_SQL}) WHERE is_deleted IS DISTINCT FROM true
 """
+
+ACCOUNT_HIERARCHY_DEPTH_SQL = f"""
+WITH RECURSIVE a AS (SELECT account_id, parent_account_id FROM ({LANDED_ACCOUNTS_SQL})),
+n AS (SELECT count(*) AS n FROM a),
+walk(account_id, cur, steps) AS (
+  SELECT account_id, account_id, 0 FROM a
+  UNION ALL
+  SELECT w.account_id, p.parent_account_id, w.steps + 1 FROM walk w JOIN a p ON p.account_id = w.cur
+  WHERE p.parent_account_id IN (SELECT account_id FROM a) AND w.steps <= (SELECT n FROM n))
+SELECT account_id, CAST(CASE WHEN max(steps) > (SELECT n FROM n) THEN NULL ELSE max(steps) END AS INTEGER) AS depth
+FROM walk GROUP BY account_id
+"""

@@ -335,3 +335,18 @@ WHERE EXISTS (SELECT 1 FROM ({SCD1_CURRENT_OPPORTUNITIES_SQL}) o
 
 
 ACCOUNTS_WITHOUT_OPPORTUNITIES_SQL, USERS_WITH_OPEN_OPPORTUNITIES_SQL = _anti_semi_sql()
+
+
+def _readback_sql() -> str:
+    from sluice.plans.itsm import STG_INCIDENTS_SQL, STG_PARTNERS_SQL
+
+    return f"""
+SELECT entity, deleted, count(*) AS rows FROM (
+  SELECT 'opportunity' AS entity, IsDeleted AS deleted FROM ({SCD1_CURRENT_OPPORTUNITIES_SQL})
+  UNION ALL SELECT 'account', is_deleted FROM ({LANDED_ACCOUNTS_SQL})
+  UNION ALL SELECT 'incident', is_active = false FROM ({STG_INCIDENTS_SQL})
+  UNION ALL SELECT 'partner', is_active = false FROM ({STG_PARTNERS_SQL})) GROUP BY entity, deleted
+"""
+
+
+READBACK_COUNTS_SQL = _readback_sql()

@@ -150,3 +150,44 @@ SELECT worker_id, employee_number, preferred_name, business_title, organization_
 FROM (SELECT *, row_number() OVER (PARTITION BY worker_id ORDER BY updated_at DESC, report_run DESC, row_no DESC) AS rn
       FROM ({TYPED_WORKERS_SQL}) WHERE len(failed_fields) = 0) WHERE rn = 1
 """
+
+_VALID_POSTINGS = """
+WITH d AS (SELECT DISTINCT * FROM job_postings),
+v AS (SELECT * FROM d
+      WHERE NOT coalesce(list_contains(list_transform(data_compliance, lambda x: x IS NULL), true), false)
+        AND (metadata IS NULL OR (coalesce(json_valid(metadata), false)
+             AND NOT regexp_matches(metadata, '[:\\[,]\\s*-?(NaN|Infinity)\\s*[,\\]}]'))))
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, updated_at DESC) AS rn FROM v) WHERE rn = 1
+"""
+
+STG_JOBS_SQL = f"""
+SELECT CAST(id AS VARCHAR) AS job_id, CAST(internal_job_id AS VARCHAR) AS internal_job_id, title, company_name,
+  location.name AS location_name, absolute_url, language, first_published, updated_at
+FROM ({_VALID_POSTINGS})
+"""
+
+JOB_BOARD_METRICS_SQL = f"""
+SELECT company_name, count(DISTINCT job_id) AS published_job_count, count(location_name) AS with_location,
+  max(updated_at) AS latest_update
+FROM ({STG_JOBS_SQL}) GROUP BY GROUPING SETS ((company_name), ())
+"""
+
+JOB_GRAPH_TARGET_SQL = f"SELECT id, title, company_name, updated_at FROM ({_VALID_POSTINGS})"
+
+COMPLIANCE_FLAT_SQL = f"""
+WITH p AS (SELECT id, coalesce(data_compliance, []) AS dc FROM ({_VALID_POSTINGS})),
+x AS (SELECT id, dc, unnest(range(CAST(len(dc) AS BIGINT))) AS i FROM p)
+SELECT id, CAST(i AS INTEGER) AS position, dc[i + 1].type AS type, dc[i + 1].requires_consent AS requires_consent,
+  dc[i + 1].requires_processing_consent AS requires_processing_consent,
+  dc[i + 1].requires_retention_consent AS requires_retention_consent,
+  dc[i + 1].retention_period AS retention_period,
+  dc[i + 1].demographic_data_consent_applies AS demographic_data_consent_applies
+FROM x
+"""
+
+WORKER_NAME_GROUPS_SQL = f"""
+SELECT regexp_replace(nfc_normalize(preferred_name), '^\\s+|\\s+$', '', 'g') AS name_key, count(*) AS workers,
+  count(DISTINCT preferred_name) AS spellings
+FROM ({LANDED_WORKERS_SQL}) WHERE preferred_name IS NOT NULL GROUP BY 1
+"""
