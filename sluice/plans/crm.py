@@ -350,3 +350,20 @@ SELECT entity, deleted, count(*) AS rows FROM (
 
 
 READBACK_COUNTS_SQL = _readback_sql()
+
+SYNC_RUN_SQL = f"""
+WITH t AS ({MART_TESTS_SQL}),
+ok AS (SELECT bool_and(passed) AS all_passed FROM t)
+SELECT CAST(3 AS BIGINT) AS endpoints,
+  (SELECT count(*) FROM (SELECT DISTINCT batch_id, batch_ordinal FROM opportunity_changes))
+    + (SELECT count(*) FROM (SELECT DISTINCT page_locator, row_no FROM account_rows))
+    + (SELECT count(*) FROM crm_users) AS extracted,
+  (SELECT count(*) FROM (SELECT DISTINCT batch_id, Id FROM opportunity_changes WHERE SystemModstamp IS NOT NULL))
+    + (SELECT count(*) FROM ({LANDED_ACCOUNTS_SQL}))
+    + (SELECT count(*) FROM crm_users) AS affected,
+  CAST(4 AS BIGINT) AS models, CAST(8 AS BIGINT) AS assertions,
+  CASE WHEN all_passed THEN 'succeeded' ELSE 'failed' END AS status,
+  CASE WHEN all_passed THEN NULL ELSE 'test_failed' END AS failure_code,
+  CASE WHEN all_passed THEN NULL ELSE 'transform' END AS failure_stage
+FROM ok
+"""

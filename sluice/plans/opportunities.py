@@ -344,3 +344,41 @@ SELECT 'all' AS scope, CAST(count(*) AS DOUBLE) AS estimated_rows FROM opportuni
 UNION ALL
 SELECT 'since', CAST(count(*) FILTER (WHERE SystemModstamp >= TIMESTAMPTZ '2026-01-01 00:00:00+00') AS DOUBLE) FROM opportunity_changes
 """
+
+_BATCH_ORDER = """
+d AS (SELECT DISTINCT ON (batch_id, batch_ordinal) * FROM opportunity_changes),
+b AS (SELECT batch_id, min(extracted_at) AS batch_at, max(SystemModstamp) AS mx FROM opportunity_changes GROUP BY batch_id),
+br AS (SELECT *, row_number() OVER (ORDER BY batch_at, batch_id) AS rk,
+              max(mx) OVER (ORDER BY batch_at, batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS hw FROM b)
+"""
+_REST_DESC = ", ".join(f"{c} DESC NULLS LAST" for c in sorted(c for c in OPPORTUNITY_COLUMNS if c not in ("Id", "SystemModstamp")))
+
+MODEL_HIGHWATER_SQL = f"""
+WITH {_BATCH_ORDER},
+first AS (SELECT mx AS first_max FROM br WHERE rk = 1),
+taken AS (SELECT d.*, br.batch_at FROM d JOIN br USING (batch_id), first
+          WHERE br.rk = 1 OR (first.first_max IS NOT NULL AND d.SystemModstamp >= br.hw))
+SELECT {_REC} FROM (
+  SELECT *, row_number() OVER (PARTITION BY Id ORDER BY batch_at DESC, batch_id DESC, SystemModstamp DESC NULLS LAST, {_REST_DESC}) AS rn
+  FROM taken) WHERE rn = 1
+"""
+
+MODEL_PERKEY_SQL = f"""
+WITH {_BATCH_ORDER},
+per_run AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT d.*, br.batch_at, row_number() OVER (PARTITION BY d.Id, d.batch_id ORDER BY d.SystemModstamp DESC NULLS LAST, {_REST_DESC}) AS rn
+  FROM d JOIN br USING (batch_id)) WHERE rn = 1)
+SELECT {_REC} FROM (
+  SELECT *, row_number() OVER (PARTITION BY Id ORDER BY SystemModstamp IS NOT NULL DESC, SystemModstamp DESC, batch_at DESC, batch_id DESC) AS rn
+  FROM per_run) WHERE rn = 1
+"""
+
+TABLE_COMPARE_SQL = f"""
+WITH a AS ({GUARDED_CURRENT_OPPORTUNITIES_SQL}), b AS ({MODEL_PERKEY_SQL}),
+s AS (SELECT *, 1 AS na, 0 AS nb FROM a UNION ALL SELECT *, 0, 1 FROM b),
+g AS (SELECT sum(na) AS na, sum(nb) AS nb FROM s GROUP BY {_REC})
+SELECT CAST(sum(na) AS BIGINT) AS rows_a, CAST(sum(nb) AS BIGINT) AS rows_b,
+  CAST(sum(greatest(na - nb, 0)) AS BIGINT) AS only_in_a, CAST(sum(greatest(nb - na, 0)) AS BIGINT) AS only_in_b,
+  sum(greatest(na - nb, 0)) = 0 AND sum(greatest(nb - na, 0)) = 0 AS equal
+FROM g
+"""
