@@ -98,42 +98,42 @@ class StreamingLoad:
             self._load_commits()
         if micro_batch in self._published:
             return
-        batch = batch.dropDuplicates(list(spec.dedupe_columns)).persist()
-        try:
-            stats = batch.agg(
-                F.count(F.lit(1)).alias("rows_in"),
-                F.count_if(F.col(spec.cursor).isNull()).alias("null_cursors"),
-                F.max(spec.cursor).alias("max_cursor"),
-                F.count_distinct(F.when(F.col(spec.cursor).isNotNull(), F.col(spec.key))).alias("affected"),
-            ).collect()[0]
-            if stats["null_cursors"]:
-                bad = batch.filter(F.col(spec.cursor).isNull())
-                self.quarantine.append(bad.select(
-                    F.lit(micro_batch).cast("long").alias("micro_batch"),
-                    F.concat_ws("/", *[F.col(c).cast("string") for c in spec.dedupe_columns]).alias("locator"),
-                    F.col(spec.key).cast("string").alias("key"),
-                    F.array(F.lit(spec.cursor)).alias("failed_fields"),
-                ))
-            valid = batch.filter(F.col(spec.cursor).isNotNull()).select(*self._stored_columns())
-            stored = self.target.read()
-            merged_input = valid if stored is None else stored.select(*self._stored_columns()).unionByName(valid)
-            merged = latest_by(merged_input, [spec.key], self._order(), self._stored_columns())
-            version = self.target.publish(merged.select(*self._stored_columns()))
-            if self.batch_hook is not None:
-                self.batch_hook(micro_batch)
-            previous = self._watermark
-            seen = stats["max_cursor"]
-            new = max([c for c in (previous, seen) if c is not None], default=None)
-            self.commits.append(self.spark.createDataFrame(
-                [(micro_batch, version, spec.source_name, spec.entity, stats["rows_in"], stats["null_cursors"],
-                  stats["affected"], seen, previous, new)],
-                "micro_batch long, version long, source_name string, entity string, rows_in long, quarantined long, "
-                "affected long, max_cursor timestamp, expected_cursor timestamp, cursor timestamp",
-            ).withColumn("committed_at", F.current_timestamp()))
-            self._published.add(micro_batch)
-            self._watermark = new
-        finally:
-            batch.unpersist()
+        # Replays of a record are identical rows, so the merge needs no dedupe; the counts
+        # below count each record once.
+        record = F.struct(*[F.col(c) for c in spec.dedupe_columns])
+        valid_cursor = F.col(spec.cursor).isNotNull()
+        stats = batch.agg(
+            F.count_distinct(record).alias("rows_in"),
+            F.count_distinct(F.when(~valid_cursor, record)).alias("null_cursors"),
+            F.max(spec.cursor).alias("max_cursor"),
+            F.count_distinct(F.when(valid_cursor, F.col(spec.key))).alias("affected"),
+        ).collect()[0]
+        if stats["null_cursors"]:
+            bad = batch.filter(~valid_cursor).dropDuplicates(list(spec.dedupe_columns))
+            self.quarantine.append(bad.select(
+                F.lit(micro_batch).cast("long").alias("micro_batch"),
+                F.concat_ws("/", *[F.col(c).cast("string") for c in spec.dedupe_columns]).alias("locator"),
+                F.col(spec.key).cast("string").alias("key"),
+                F.array(F.lit(spec.cursor)).alias("failed_fields"),
+            ))
+        valid = batch.filter(valid_cursor).select(*self._stored_columns())
+        stored = self.target.read()
+        merged_input = valid if stored is None else stored.select(*self._stored_columns()).unionByName(valid)
+        merged = latest_by(merged_input, [spec.key], self._order(), self._stored_columns())
+        version = self.target.publish(merged.select(*self._stored_columns()))
+        if self.batch_hook is not None:
+            self.batch_hook(micro_batch)
+        previous = self._watermark
+        seen = stats["max_cursor"]
+        new = max([c for c in (previous, seen) if c is not None], default=None)
+        self.commits.append(self.spark.createDataFrame(
+            [(micro_batch, version, spec.source_name, spec.entity, stats["rows_in"], stats["null_cursors"],
+              stats["affected"], seen, previous, new)],
+            "micro_batch long, version long, source_name string, entity string, rows_in long, quarantined long, "
+            "affected long, max_cursor timestamp, expected_cursor timestamp, cursor timestamp",
+        ).withColumn("committed_at", F.current_timestamp()))
+        self._published.add(micro_batch)
+        self._watermark = new
 
     def run(self, max_files_per_trigger: int | None = None) -> DataFrame:
         """Process all available landed input, then return the published table."""
