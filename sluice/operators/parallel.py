@@ -1,0 +1,21 @@
+"""Spread CPU-heavy row work over the cluster when the input arrives in few splits.
+
+A landed file with a single Parquet row group is read by one task; tokenizing or parsing its
+rows would then run on one core. When the input has fewer partitions than the cluster's
+default parallelism, the rows are spread round-robin first. Large inputs already arrive in
+many splits and pass through unchanged, so this adds no shuffle where data is big.
+
+Apply it to a scan (before any shuffle): asking a plan with exchanges for its partition count
+would run those exchanges early.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluice.operators.parallel import spread_for_cpu
+
 # Token pattern: runs of characters other than white space and the quote marks " ' `.
 TOKEN = r"""(?U)[^\s"'`]+"""
 # Reference shapes that are exempt (secret, env and field references, templated fields,
@@ -61,7 +63,7 @@ def _candidate(tok: Column, prev: Column) -> Column:
 
 
 def credential_scan(documents: DataFrame) -> DataFrame:
-    docs = documents.filter(F.col("text").isNotNull()).select("doc_id", F.regexp_extract_all("text", F.lit(TOKEN), 0).alias("toks"))
+    docs = spread_for_cpu(documents.filter(F.col("text").isNotNull())).select("doc_id", F.regexp_extract_all("text", F.lit(TOKEN), 0).alias("toks"))
     indexed = F.transform(
         "toks",
         lambda t, i: F.struct(i.alias("i"), t.alias("tok"), F.when(i > 0, F.element_at("toks", i)).alias("prev")),
