@@ -77,8 +77,22 @@ class VersionedTable:
         return reader.parquet(self.version_path(v))
 
     # writes ----------------------------------------------------------------------------------
-    def publish(self, df: DataFrame, partition_by: list[str] | None = None, max_records_per_file: int | None = None) -> int:
-        """Write ``df`` completely as the next version, then switch the pointer to it."""
+    def publish(
+        self,
+        df: DataFrame,
+        partition_by: list[str] | None = None,
+        max_records_per_file: int | None = None,
+        cluster_by: list[str] | None = None,
+    ) -> int:
+        """Write ``df`` completely as the next version, then switch the pointer to it.
+
+        ``partition_by`` lays the version out in folders (e.g. a day column); ``cluster_by``
+        (at most four columns) sorts rows within each file so Parquet statistics prune well.
+        """
+        if cluster_by:
+            if len(cluster_by) > 4 or len(set(cluster_by)) != len(cluster_by):
+                raise ValueError("cluster by at most four distinct columns")
+            df = df.sortWithinPartitions(*cluster_by)
         current = self.current_version()
         version = (current or 0) + 1
         staging = f"{self.root}/_staging/{uuid.uuid4().hex}"

@@ -69,3 +69,18 @@ def test_hierarchy_depth_matches_walk(spark):
             want[a] = d
         got = {r.account_id: r.depth for r in jobs.account_hierarchy_depth(spark, base).collect()}
         assert got == want, name
+
+
+def test_incremental_reads_by_cursor_kind(spark):
+    from sluice.sources.incremental import CursorKindError, next_watermark, read_since
+
+    df = spark.createDataFrame([(1, "a"), (5, "b"), (9, "c")], "seq long, tok string")
+    got = read_since(df, "seq", "sequence", since=5)
+    assert sorted(r.seq for r in got.collect()) == [5, 9]
+    assert got.select(next_watermark(got, "seq", "sequence", since=5).alias("w")).first().w == 9
+    assert read_since(df, "tok", "opaque", since="b").count() == 3
+    assert next_watermark(df, "tok", "opaque") is None
+    empty = read_since(df, "seq", "sequence", since=50)
+    assert df.select(next_watermark(empty, "seq", "sequence", since=50).alias("w")).first().w == 50
+    with pytest.raises(CursorKindError):
+        read_since(df, "seq", "clock", since=1)
