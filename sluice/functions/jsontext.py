@@ -9,6 +9,8 @@ everything around it (selection, validity flags, joins) stays in Spark.
 
 from __future__ import annotations
 
+import sys
+
 import json
 import math
 
@@ -18,7 +20,7 @@ from pyspark.sql import types as T
 from pyspark import cloudpickle
 
 # Python UDFs of this module are shipped by value, so executors need not import the package.
-cloudpickle.register_pickle_by_value(__import__("sys").modules[__name__])
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _reject_constant(name: str):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+
 import unicodedata
 
 import pandas as pd
@@ -11,7 +13,7 @@ from pyspark.sql import types as T
 from pyspark import cloudpickle
 
 # Python UDFs of this module are shipped by value, so executors need not import the package.
-cloudpickle.register_pickle_by_value(__import__("sys").modules[__name__])
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Leading or trailing white space of any kind (spaces, tabs, line breaks).
 _OUTER_SPACE = r"(?U)^\s+|\s+$"

@@ -76,7 +76,11 @@ def opportunity_snapshot_append(spark: SparkSession, base: str) -> DataFrame:
 
 
 def replace_opportunity_target(spark: SparkSession, base: str) -> DataFrame:
-    return _publish(spark, "opportunity_replace", opp.replace_current(_read(spark, base, "opportunity_changes")))
+    """Rebuild the current state from all landed rows and swap it in as one new version,
+    clustered by Id so point lookups skip most row groups."""
+    table = VersionedTable(spark, f"{new_run_dir(spark, 'opportunity_replace')}/target")
+    table.publish(opp.replace_current(_read(spark, base, "opportunity_changes")), cluster_by=["Id"])
+    return table.read()
 
 
 def opportunity_late_rows(spark: SparkSession, base: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ def one(spark, text, fn):
 
 
 def test_text_casts(spark):
-    assert one(spark, "1.025E+07", casts.decimal_text)[0] == __import__("decimal").Decimal("10250000.000000000")
+    assert one(spark, "1.025E+07", casts.decimal_text)[0] == Decimal("10250000.000000000")
     assert one(spark, "n/a", casts.decimal_text) == (None, True)
     assert one(spark, None, casts.decimal_text) == (None, False)
     assert one(spark, " 10553", casts.integer_text) == (10553, False)
