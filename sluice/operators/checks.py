@@ -87,12 +87,15 @@ def _unique(df: DataFrame, c: Check) -> DataFrame:
 
 
 def _relationships(df: DataFrame, c: Check) -> DataFrame:
+    """Child rows whose value has no parent. Child values are counted per value first, so a
+    value shared by many rows joins as one row."""
     parent = c.parent.select(F.col(c.parent_column).alias("_p")).filter(F.col("_p").isNotNull()).distinct()
     orphans = (
         df.select(F.col(c.column).alias("_c"))
         .filter(F.col("_c").isNotNull())
+        .groupBy("_c").agg(F.count(F.lit(1)).alias("_n"))
         .join(parent, F.col("_c") == F.col("_p"), "left_anti")
-        .agg(F.count(F.lit(1)).alias("failures"))
+        .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("failures"))
     )
     return orphans.select(F.lit(c.name).alias("test_name"), F.col("failures").cast("bigint"))
 

@@ -181,14 +181,20 @@ def conditional_counts(mart: DataFrame) -> DataFrame:
 
 def join_type_counts(opportunities: DataFrame, accounts: DataFrame) -> DataFrame:
     """Row and matched counts of the inner, left, right and full joins of opportunities to
-    accounts on AccountId = account_id, from a single full outer join."""
-    left = opportunities.select("Id", "AccountId").withColumn("_l", F.lit(True))
-    right = accounts.select("account_id", "account_name").withColumn("_r", F.lit(True))
-    full = left.join(right, F.col("AccountId") == F.col("account_id"), "full_outer")
+    accounts on AccountId = account_id (null keys never match).
+
+    Both sides are first counted per key (map-side combined, so a key holding many rows
+    arrives as one row); one full outer join of the per-key counts then gives every join
+    type: a key present on both sides yields left_count * right_count joined rows.
+    """
+    lk = opportunities.groupBy(F.col("AccountId").alias("k")).agg(F.count(F.lit(1)).alias("lc"))
+    rk = accounts.groupBy(F.col("account_id").alias("k2")).agg(F.count(F.lit(1)).alias("rc"))
+    full = lk.join(rk, F.col("k") == F.col("k2"), "full_outer")
+    matched = F.col("lc").isNotNull() & F.col("rc").isNotNull()
     c = full.agg(
-        F.count_if(F.col("_l").isNotNull() & F.col("_r").isNotNull()).alias("both"),
-        F.count_if(F.col("_r").isNull()).alias("left_only"),
-        F.count_if(F.col("_l").isNull()).alias("right_only"),
+        F.coalesce(F.sum(F.when(matched, F.col("lc") * F.col("rc"))), F.lit(0)).alias("both"),
+        F.coalesce(F.sum(F.when(~matched & F.col("lc").isNotNull(), F.col("lc"))), F.lit(0)).alias("left_only"),
+        F.coalesce(F.sum(F.when(~matched & F.col("rc").isNotNull(), F.col("rc"))), F.lit(0)).alias("right_only"),
     )
     both, lo, ro = F.col("both"), F.col("left_only"), F.col("right_only")
     rows = F.array(
@@ -204,14 +210,14 @@ def join_type_counts(opportunities: DataFrame, accounts: DataFrame) -> DataFrame
 
 def accounts_without_opportunities(accounts: DataFrame, opportunities: DataFrame) -> DataFrame:
     live = accounts.filter(~F.coalesce(F.col("is_deleted"), F.lit(False)))
-    refs = opportunities.select(F.col("AccountId").alias("account_id")).filter(F.col("account_id").isNotNull())
+    refs = opportunities.select(F.col("AccountId").alias("account_id")).filter(F.col("account_id").isNotNull()).distinct()
     return live.join(refs, "account_id", "left_anti").select("account_id", "account_name")
 
 
 def users_with_open_opportunities(users: DataFrame, opportunities: DataFrame) -> DataFrame:
     open_owned = opportunities.filter(
         (F.col("IsClosed") == F.lit(False)) & (F.col("IsDeleted") == F.lit(False)) & F.col("OwnerId").isNotNull()
-    ).select(F.col("OwnerId").alias("Id"))
+    ).select(F.col("OwnerId").alias("Id")).distinct()
     return users.join(open_owned, "Id", "left_semi").select(
         F.col("Id").alias("user_id"), F.col("Name").alias("user_name"), F.col("IsActive").alias("is_active")
     )
