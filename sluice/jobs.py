@@ -211,6 +211,11 @@ def stage_forecast_grid(spark: SparkSession, base: str) -> DataFrame:
     return crm.stage_forecast_grid(_mart(spark, base))
 
 
+def owner_month_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly opportunities, open and won amounts per owner, with owner subtotals."""
+    return crm.owner_month_rollup(_mart(spark, base))
+
+
 def account_owner_pairs(spark: SparkSession, base: str) -> DataFrame:
     return crm.account_owner_pairs(_mart(spark, base))
 

@@ -59,7 +59,7 @@ def typed_accounts(rows: DataFrame) -> DataFrame:
         typed[name] = value
         failed[name] = bad
     return rows.select(
-        "page_locator", "row_no",
+        "page_locator", "row_no", F.col("Id").alias("raw_id"),
         *[typed[src].alias(dst) for src, dst in ACCOUNT_RENAMES],
         casts.sorted_failures(failed).alias("failed_fields"),
     )
@@ -69,7 +69,7 @@ def cast_quarantine(rows: DataFrame) -> DataFrame:
     """Landed rows with at least one failing cell: locator, row, Id and failing field names."""
     typed = typed_accounts(distinct_rows(rows))
     return typed.filter(F.size("failed_fields") > 0).select(
-        "page_locator", "row_no", F.col("account_id").alias("Id"), "failed_fields"
+        "page_locator", "row_no", F.col("raw_id").alias("Id"), "failed_fields"
     )
 
 
@@ -198,7 +198,7 @@ f AS (SELECT *, list_sort(list_filter([
     CASE WHEN lmd IS NOT NULL AND lmd_v IS NULL THEN 'LastModifiedDate' END,
     CASE WHEN sms IS NOT NULL AND sms_v IS NULL THEN 'SystemModstamp' END], lambda x: x IS NOT NULL)) AS failed_fields
   FROM t)
-SELECT page_locator, row_no, failed_fields,
+SELECT page_locator, row_no, failed_fields, Id AS raw_id,
   nullif(Id, '') AS account_id, nullif(Name, '') AS account_name, nullif(OwnerId, '') AS owner_id,
   nullif(ParentId, '') AS parent_account_id, nullif(Type, '') AS account_type, nullif(Industry, '') AS industry,
   rev_v AS annual_revenue, emp_v AS number_of_employees, nullif(Website, '') AS website, nullif(Phone, '') AS phone,
@@ -209,11 +209,11 @@ FROM f
 """
 
 ACCOUNT_QUARANTINE_SQL = f"""
-SELECT page_locator, row_no, account_id AS Id, failed_fields FROM ({TYPED_ACCOUNT_ROWS_SQL}) WHERE len(failed_fields) > 0
+SELECT page_locator, row_no, raw_id AS Id, failed_fields FROM ({TYPED_ACCOUNT_ROWS_SQL}) WHERE len(failed_fields) > 0
 """
 
 LANDED_ACCOUNTS_SQL = f"""
-SELECT * EXCLUDE (rn, page_locator, row_no, failed_fields) FROM (
+SELECT * EXCLUDE (rn, page_locator, row_no, failed_fields, raw_id) FROM (
   SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY system_modified_at DESC, page_locator DESC, row_no DESC) AS rn
   FROM ({TYPED_ACCOUNT_ROWS_SQL}) WHERE len(failed_fields) = 0 AND system_modified_at IS NOT NULL) WHERE rn = 1
 """

@@ -166,6 +166,19 @@ def stage_forecast_grid(mart: DataFrame) -> DataFrame:
     return long.select("stage_name", "forecast_category", F.coalesce("opportunities", F.lit(0)).cast("long").alias("opportunities"))
 
 
+def owner_month_rollup(mart: DataFrame) -> DataFrame:
+    """Per owner and close month: opportunities, open amount (not closed) and won amount,
+    with a subtotal per owner over all months (month null)."""
+    rows = mart.filter(F.col("owner_id").isNotNull()).withColumn("close_month", F.trunc("close_date", "month"))
+    out = rows.rollup("owner_id", "close_month").agg(
+        F.count(F.lit(1)).alias("opportunities"),
+        F.sum(F.when(F.col("is_closed") == F.lit(False), F.col("amount"))).cast("decimal(38,9)").alias("open_amount"),
+        F.sum(F.when(F.col("is_won") == F.lit(True), F.col("amount"))).cast("decimal(38,9)").alias("won_amount"),
+        F.grouping_id().alias("_g"),
+    )
+    return out.filter(F.col("_g") < 3).drop("_g")
+
+
 def account_owner_pairs(mart: DataFrame) -> DataFrame:
     return mart.filter(F.col("account_id").isNotNull() & F.col("owner_id").isNotNull()).select("account_id", "owner_id").distinct()
 
@@ -373,3 +386,11 @@ SELECT CAST(3 AS BIGINT) AS endpoints,
   CASE WHEN all_passed THEN NULL ELSE 'transform' END AS failure_stage
 FROM ok
 """
+
+OWNER_MONTH_ROLLUP_SQL = f"""
+SELECT owner_id, date_trunc('month', close_date)::DATE AS close_month, count(*) AS opportunities,
+  CAST(sum(amount) FILTER (WHERE is_closed = false) AS DECIMAL(38,9)) AS open_amount,
+  CAST(sum(amount) FILTER (WHERE is_won) AS DECIMAL(38,9)) AS won_amount
+FROM ({OPPORTUNITY_MART_SQL}) WHERE owner_id IS NOT NULL
+GROUP BY GROUPING SETS ((owner_id, date_trunc('month', close_date)::DATE), (owner_id))
+"""
