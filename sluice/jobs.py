@@ -14,6 +14,7 @@ from sluice.plans import bench
 from sluice.plans import credentials
 from sluice.plans import crm
 from sluice.plans import cursors
+from sluice.plans.cursors import Watermarks
 from sluice.plans import hr_jobs
 from sluice.plans import itsm
 from sluice.plans import opportunities as opp
@@ -31,6 +32,16 @@ def _read(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_landed(spark, base, name)
 
 
+def _commit_cursor(spark: SparkSession, root: str, source: str, entity: str, table: DataFrame, cursor: str) -> None:
+    """After a write: commit the table's greatest cursor as the entity's new watermark
+    (compare-and-set against the stored one; it never moves back)."""
+    store = Watermarks(spark, f"{root}/watermarks")
+    seen = table.agg(F.max(cursor).cast("string").alias("m")).first()["m"]
+    stored = store.get(source, entity)
+    if seen is not None and (stored is None or seen > stored):
+        store.commit(source, entity, stored, seen)
+
+
 def _publish(spark: SparkSession, job: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
     table = VersionedTable(spark, f"{new_run_dir(spark, job)}/target")
     table.publish(df, partition_by=partition_by)
@@ -124,6 +135,7 @@ def land_accounts_csv(spark: SparkSession, base: str) -> DataFrame:
     VersionedTable(spark, f"{root}/quarantine").publish(acc.cast_quarantine(rows))
     target = VersionedTable(spark, f"{root}/accounts")
     target.publish(acc.land_accounts(rows))
+    _commit_cursor(spark, root, "crm_csv", "accounts", target.read(), "system_modified_at")
     return target.read()
 
 
@@ -318,6 +330,7 @@ def land_job_postings(spark: SparkSession, base: str) -> DataFrame:
     VersionedTable(spark, f"{root}/quarantine").publish(bad)
     target = VersionedTable(spark, f"{root}/jobs")
     target.publish(good)
+    _commit_cursor(spark, root, "job_board", "jobs", target.read(), "updated_at")
     return target.read()
 
 
@@ -347,6 +360,7 @@ def land_workers(spark: SparkSession, base: str) -> DataFrame:
     VersionedTable(spark, f"{root}/quarantine").publish(hr_jobs.worker_quarantine(rows))
     target = VersionedTable(spark, f"{root}/workers")
     target.publish(hr_jobs.land_workers(rows))
+    _commit_cursor(spark, root, "hr_report", "workers", target.read(), "updated_at")
     return target.read()
 
 
@@ -366,6 +380,7 @@ def land_company_pages(spark: SparkSession, base: str) -> DataFrame:
     VersionedTable(spark, f"{root}/quarantine").publish(bad)
     target = VersionedTable(spark, f"{root}/companies")
     target.publish(good)
+    _commit_cursor(spark, root, "crm_api", "companies", target.read(), "updated_at")
     return target.read()
 
 
