@@ -23,7 +23,7 @@ from sluice.plans import runs
 from sluice.plans import staging
 from sluice.plans.loads import load_opportunities
 from sluice.session import new_run_dir
-from sluice.sinks.versioned import AppendLog, VersionedTable
+from sluice.sinks.versioned import AppendLog, PublicationLedger, VersionedTable, publish_once
 from sluice.sources.tables import DECLARED, read_landed
 from sluice.streaming.daily_counts import run_daily_event_counts
 
@@ -483,14 +483,20 @@ def table_compare_report(spark: SparkSession, base: str) -> DataFrame:
     return compare_tables(opp.incremental_current(changes), opp.model_perkey(changes))
 
 
-def staging_manifest(spark: SparkSession, base: str) -> DataFrame:
-    """Stage all landed opportunity rows as bounded parts, load them into the target, and
-    remove this run's parts; the manifest stays as a published table of the run."""
+def staging_manifest(spark: SparkSession, base: str, target_root: str | None = None) -> DataFrame:
+    """Stage all landed opportunity rows as bounded parts, load them into the target unless
+    the ledger shows the same content already published there, and remove this run's parts;
+    the manifest stays as a published table of the run."""
     run_dir = new_run_dir(spark, "staging")
+    root = target_root or f"{run_dir}/published"
+    changes = _read(spark, base, "opportunity_changes")
     try:
-        manifest = staging.stage_parts(spark, _read(spark, base, "opportunity_changes"), run_dir)
-        loaded = spark.read.parquet(f"{run_dir}/parts")
-        VersionedTable(spark, f"{run_dir}/target").publish(loaded)
+        manifest = staging.stage_parts(spark, changes, run_dir)
+        loaded = spark.read.schema(changes.schema).parquet(f"{run_dir}/parts")
+        publish_once(
+            VersionedTable(spark, f"{root}/target"), PublicationLedger(spark, f"{root}/ledger"), loaded,
+            staging.schema_fingerprint(changes.schema), staging.manifest_digest(manifest),
+        )
     finally:
         staging.remove_parts(spark, run_dir)
     return manifest

@@ -47,6 +47,13 @@ def stage_parts(spark: SparkSession, df: DataFrame, run_dir: str, max_rows: int
     return table.read().select("part_path", "rows", "logical_bytes", "compressed_bytes", "sha256")
 
 
+def manifest_digest(manifest: DataFrame) -> str:
+    """SHA-256 over the parts' row counts, logical bytes and checksums, independent of file
+    names and listing order (one small row per part)."""
+    rows = sorted((r["rows"], r["logical_bytes"], r["sha256"]) for r in manifest.select("rows", "logical_bytes", "sha256").collect())
+    return hashlib.sha256(json.dumps(rows).encode("utf-8")).hexdigest()
+
+
 def remove_parts(spark: SparkSession, run_dir: str) -> None:
     """Remove this run's parts folder (only the folder this run created)."""
     jvm = spark.sparkContext._jvm

@@ -145,3 +145,43 @@ class AppendLog:
         if not fs.exists(path):
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.root)
+
+
+LEDGER_SCHEMA = T.StructType([
+    T.StructField("target", T.StringType()), T.StructField("schema_fingerprint", T.StringType()),
+    T.StructField("content_digest", T.StringType()), T.StructField("version", T.LongType()),
+])
+
+
+class PublicationLedger:
+    """Remembers (target, schema fingerprint, content digest) of every publication, so the
+    same staged content is never published twice to the same target."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.log = AppendLog(spark, root, LEDGER_SCHEMA)
+
+    def published_version(self, target: str, schema_fingerprint: str, content_digest: str) -> int | None:
+        from pyspark.sql import functions as F
+
+        hit = (
+            self.log.read()
+            .filter((F.col("target") == target) & (F.col("schema_fingerprint") == schema_fingerprint)
+                    & (F.col("content_digest") == content_digest))
+            .select("version").limit(1).collect()
+        )
+        return hit[0]["version"] if hit else None
+
+    def record(self, target: str, schema_fingerprint: str, content_digest: str, version: int) -> None:
+        self.log.append(self.spark.createDataFrame([(target, schema_fingerprint, content_digest, version)], LEDGER_SCHEMA))
+
+
+def publish_once(table: VersionedTable, ledger: PublicationLedger, df: DataFrame, schema_fingerprint: str, content_digest: str) -> int:
+    """Publish ``df`` unless this content was already published to ``table``; returns the
+    version that holds it."""
+    done = ledger.published_version(table.root, schema_fingerprint, content_digest)
+    if done is not None:
+        return done
+    version = table.publish(df)
+    ledger.record(table.root, schema_fingerprint, content_digest, version)
+    return version

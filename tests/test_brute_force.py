@@ -186,3 +186,15 @@ def test_digests_fingerprints_and_compare(spark):
     assert (cmp.only_in_a, cmp.only_in_b) == (sum((ca - cb).values()), sum((cb - ca).values()))
     same = compare_tables(a, a).collect()[0]
     assert same.equal and same.only_in_a == 0 and same.only_in_b == 0
+
+
+def test_staged_content_is_published_once(spark):
+    from sluice.session import new_run_dir
+    from sluice.sinks.versioned import VersionedTable
+
+    target_root = new_run_dir(spark, "staging_ledger_test")
+    jobs.staging_manifest(spark, data_dir("odd"), target_root)
+    jobs.staging_manifest(spark, data_dir("odd"), target_root)
+    table = VersionedTable(spark, f"{target_root}/target")
+    assert table.current_version() == 1
+    assert table.read().count() == spark.read.parquet(f"{data_dir('odd')}/opportunity_changes.parquet").count()
