@@ -9,8 +9,9 @@ available input in micro-batches and stops (``trigger(availableNow=True)``). Eac
 3. merges the valid rows into the stored table with the chosen write mode (SCD1: last arrival
    wins; incremental: greatest cursor, then last arrival). The stored table keeps the arrival
    tuple, so a merge is idempotent and independent of how landed batches were grouped into
-   micro-batches;
-4. publishes the new version atomically, then appends one commit record that is at once the
+   micro-batches. The table is split into hash buckets of the key and only the buckets the
+   micro-batch touches are read and rewritten;
+4. publishes the new version atomically (a manifest switch), then appends one commit record that is at once the
    replay-ledger entry, the cursor watermark commit (compare-and-set against the previous
    record, never moving back) and the run-log row with the batch's counters. One record per
    micro-batch keeps the three consistent: either all of them exist or none does.
@@ -29,7 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.operators.latest import latest_by
-from sluice.sinks.versioned import AppendLog, VersionedTable
+from sluice.sinks.bucketed import BucketedTable
+from sluice.sinks.versioned import AppendLog
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("micro_batch", T.LongType()), T.StructField("version", T.LongType()),
@@ -62,6 +64,7 @@ class LoadSpec:
     source_name: str
     entity: str
     mode: str = "scd1"  # scd1 | incremental
+    buckets: int | None = None  # hash buckets of the target's key; default: shuffle partitions
 
 
 class StreamingLoad:
@@ -69,7 +72,8 @@ class StreamingLoad:
         self.spark = spark
         self.spec = spec
         self.state_dir = state_dir.rstrip("/")
-        self.target = VersionedTable(spark, f"{self.state_dir}/target")
+        stored_schema = T.StructType([spec.schema[c] for c in self._stored_columns_of(spec)])
+        self.target = BucketedTable(spark, f"{self.state_dir}/target", spec.key, stored_schema, spec.buckets)
         self.commits = AppendLog(spark, f"{self.state_dir}/commits", COMMIT_SCHEMA)
         self.quarantine = AppendLog(spark, f"{self.state_dir}/quarantine", QUARANTINE_SCHEMA)
         self.batch_hook: Callable[[int], None] | None = None
@@ -77,8 +81,12 @@ class StreamingLoad:
         self._watermark = None
 
     # ---------------------------------------------------------------------------------------
+    @staticmethod
+    def _stored_columns_of(spec: LoadSpec) -> list[str]:
+        return [*spec.record_columns, *[a for a in spec.arrival if a not in spec.record_columns]]
+
     def _stored_columns(self) -> list[str]:
-        return [*self.spec.record_columns, *[a for a in self.spec.arrival if a not in self.spec.record_columns]]
+        return self._stored_columns_of(self.spec)
 
     def _order(self) -> list[str]:
         if self.spec.mode == "incremental":
@@ -117,10 +125,13 @@ class StreamingLoad:
                 F.array(F.lit(spec.cursor)).alias("failed_fields"),
             ))
         valid = batch.filter(valid_cursor).select(*self._stored_columns())
-        stored = self.target.read()
-        merged_input = valid if stored is None else stored.select(*self._stored_columns()).unionByName(valid)
-        merged = latest_by(merged_input, [spec.key], self._order(), self._stored_columns())
-        version = self.target.publish(merged.select(*self._stored_columns()))
+        cols = self._stored_columns()
+
+        def merge(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
+            rows = incoming if stored is None else stored.select(*cols).unionByName(incoming)
+            return latest_by(rows, [spec.key], self._order(), cols).select(*cols)
+
+        version = self.target.upsert(valid, merge)
         if self.batch_hook is not None:
             self.batch_hook(micro_batch)
         previous = self._watermark

@@ -72,3 +72,30 @@ def test_replace_keeps_previous_version_when_the_write_fails(spark):
     empty = spark.createDataFrame([], "id string, n int")
     table.publish(empty)
     assert table.read().count() == 0 and table.read().schema.simpleString() == "struct<id:string,n:int>"
+
+
+def test_bucketed_upsert_rewrites_only_touched_buckets(spark):
+    from pyspark.sql import types as T
+
+    from sluice.operators.latest import latest_by
+    from sluice.sinks.bucketed import BucketedTable
+
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("v", T.LongType())])
+    table = BucketedTable(spark, f"{new_run_dir(spark, 'bucket_test')}/t", "id", schema, buckets=8)
+
+    def merge(stored, incoming):
+        rows = incoming if stored is None else stored.unionByName(incoming)
+        return latest_by(rows, ["id"], ["v"], ["v"]).select("id", "v")
+
+    first = spark.createDataFrame([(f"k{i}", 1) for i in range(40)], schema)
+    table.upsert(first, merge)
+    before = table.manifest()["buckets"]
+    update = spark.createDataFrame([("k3", 5), ("new", 7)], schema)
+    table.upsert(update, merge)
+    after = table.manifest()
+    touched = {r[0] for r in update.select(table.bucket()).collect()}
+    assert after["version"] == 2
+    assert {b for b, f in after["buckets"].items() if f.startswith("v2/")} == {str(b) for b in touched}
+    assert all(after["buckets"][b] == f for b, f in before.items() if int(b) not in touched)
+    got = dict((r.id, r.v) for r in table.read().collect())
+    assert len(got) == 41 and got["k3"] == 5 and got["new"] == 7 and got["k4"] == 1
