@@ -7,6 +7,7 @@ publish tables, keep ledgers or cut lineage write under the folder the cluster n
 
 from __future__ import annotations
 
+import atexit
 import uuid
 
 from pyspark.sql import SparkSession
@@ -76,3 +77,38 @@ def stage_table(df, folder: str):
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/sluice/{job}/{uuid.uuid4().hex}"
+
+
+class RunFolder:
+    """The intermediate tables of one run, in a folder of their own under the shared checkpoint folder.
+
+    ``keep`` writes a DataFrame once and reads it back, which cuts its lineage and survives lost
+    executors. ``drop`` removes a table that nothing reads any more; what is left when the program
+    ends is removed then, since results returned to the caller may still read it.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.path = new_run_dir(spark, job)
+        self._made: list[str] = []
+        atexit.register(self.close)
+
+    def keep(self, df):
+        folder = f"{self.path}/{len(self._made)}"
+        self._made.append(folder)
+        return stage_table(df, folder)
+
+    def drop(self, *tables) -> None:
+        for table in tables:
+            for folder in {f.rsplit("/", 1)[0] for f in table.inputFiles()}:
+                if any(folder.endswith(made) or made.endswith(folder.split(":", 1)[-1]) for made in self._made):
+                    self._remove(folder)
+
+    def close(self) -> None:
+        if self._made and self.spark.sparkContext._jsc is not None:
+            self._remove(self.path)
+
+    def _remove(self, folder: str) -> None:
+        sc = self.spark.sparkContext
+        path = sc._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
