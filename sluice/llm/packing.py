@@ -8,7 +8,6 @@ sequence opens only when none has room.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,11 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluice.llm.byte_pairs import shared_codec
 from sluice.llm.words import bound_batches
 from sluice.session import RunFolder
 
 GROUP = 20_000  # pieces packed together by one task
-PIECE = "piece int, start long, length long, ids binary"
 
 
 @dataclass(frozen=True)
@@ -49,33 +48,18 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, *, text_col: str = "text"
     """
     spark = docs.sparkSession
     bound_batches(spark)
-    with open(tokenizer_file, encoding="utf-8") as f:
-        shared = spark.sparkContext.broadcast(f.read())
-    loaded = []
+    codec = shared_codec(spark, tokenizer_file)
 
-    def tokenizer():
-        if not loaded:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            from tokenizers import Tokenizer
-
-            made = Tokenizer.from_str(shared.value)
-            made.encode_special_tokens = True
-            loaded.append(made)
-        return loaded[0]
-
-    @F.arrow_udf(f"array<struct<{PIECE.replace(' ', ':').replace(',:', ',')}>>")
+    @F.arrow_udf("array<struct<piece:int,start:long,length:long,ids:binary>>")
     def cut(texts: pa.Array) -> pa.Array:
-        rows, ids, starts = [0], [], []
-        place = []
-        for text in texts:
-            encoded = tokenizer().encode(text.as_py() or "", add_special_tokens=False).ids
-            every = np.array([*encoded, end_id], dtype="<u4")
-            head = len(every) % most or most
-            cuts = [0, *range(head, len(every), most)]
-            for k, at in enumerate(cuts):
-                ids.append(every[at: cuts[k + 1] if k + 1 < len(cuts) else None].tobytes())
-                starts.append(at)
+        rows, place, starts, ids = [0], [], [], []
+        for encoded in codec().encode_all(texts):
+            every = np.append(encoded, np.uint32(end_id)).astype("<u4")
+            edges = [0, *range(len(every) % most or most, len(every) + 1, most)]
+            for k in range(len(edges) - 1):
                 place.append(k)
+                starts.append(edges[k])
+                ids.append(every[edges[k]: edges[k + 1]].tobytes())
             rows.append(len(ids))
         pieces = pa.StructArray.from_arrays(
             [pa.array(place, pa.int32()), pa.array(starts, pa.int64()), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary())],

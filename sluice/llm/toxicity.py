@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.llm.language import follow_the_leader
-from sluice.llm.words import NOT_ALNUM, bound_batches, span_hashes, text_bytes, text_offsets, word_spans
+from sluice.llm.words import NOT_ALNUM, bound_batches, distinct, span_hashes, text_bytes, text_offsets, word_spans
 
 SAMPLE_PER_CLASS = 3000  # texts with and without the last category that the chain is fitted on, about
 BEGINNINGS = (4, 5, 6)
@@ -94,7 +94,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], *, id_c
             for i in range(0, batch.num_rows, 200):
                 part = batch.slice(i, 200)
                 rows, hashes = text_features(part.column("text"))
-                sets = [np.unique(hashes[rows == k]).tobytes() for k in range(part.num_rows)]
+                sets = [distinct(hashes[rows == k]).tobytes() for k in range(part.num_rows)]
                 yield pa.RecordBatch.from_arrays([*part.select(categories).columns, pa.array(sets, pa.binary())], [*categories, "features"])
 
     # The sample's size is bounded by per_class, so its ids can be sent to every executor.

@@ -40,6 +40,18 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; sorting 64-bit numbers is faster than numpy's hashing ``unique``."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
+def gather(begins: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Positions of the runs ``begins[i] .. begins[i] + counts[i]``, one after the other."""
+    ends = np.cumsum(counts)
+    return np.repeat(begins - (ends - counts), counts) + np.arange(ends[-1] if len(ends) else 0)
+
+
 def _powers() -> tuple[np.ndarray, np.ndarray]:
     if not _POWERS:
         for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 1 << 64))):
@@ -49,8 +61,8 @@ def _powers() -> tuple[np.ndarray, np.ndarray]:
     return _POWERS["up"], _POWERS["down"]
 
 
-def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-cased (A-Z only) UTF-8 bytes of a string column and its row offsets; null is empty."""
+def text_bytes(column: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """UTF-8 bytes of a string column, A-Z lower-cased if asked, and its row offsets; null is empty."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     if column.null_count:
@@ -60,7 +72,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     offsets = np.frombuffer(offsets, dtype=np.int64 if wide else np.int32)[column.offset: column.offset + len(column) + 1]
     offsets = offsets.astype(np.int64)
     raw = np.frombuffer(data, dtype=np.uint8)[offsets[0]: offsets[-1]] if data is not None else np.zeros(0, np.uint8)
-    return LOWER[raw], offsets - offsets[0]
+    return LOWER[raw] if lower else raw, offsets - offsets[0]
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = WHITE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -125,4 +137,4 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     runs = np.zeros(len(words) - size + 1, dtype=np.uint64)
     for k in range(size):
         runs = (runs + words[k: k + len(runs)]) * np.uint64(_BASE)
-    return np.unique(mix(runs + np.uint64(size)))
+    return distinct(mix(runs + np.uint64(size)))
