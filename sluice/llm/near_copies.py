@@ -260,3 +260,16 @@ def _prefix_pairs(rest: DataFrame, percent: int) -> DataFrame:
     )
     return left.join(right, wanted).select(
         F.struct("l.set_a", "l.set_b").alias("x"), F.struct("r.set_a", "r.set_b").alias("y")).distinct()
+
+
+def without_near_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80, run: RunFolder | None = None) -> DataFrame:
+    """One document of each group of near copies, and all that have none, with all their columns.
+
+    Of several rows with the same id one stays. Rows with a null id stay.
+    """
+    run = run or RunFolder(docs.sparkSession, "near_copies")
+    found = run.keep(near_copies(docs, id_col=id_col, text_col=text_col, shingle_words=shingle_words, percent=percent, run=run))
+    copies = found.filter(~F.col("kept")).select(id_col).distinct()
+    repeated = found.filter(F.col("kept") & F.col(id_col).isNotNull()).groupBy(id_col).count().filter("count > 1").select(id_col)
+    single = docs.join(copies.unionByName(repeated), id_col, "left_anti").select(docs.columns)
+    return single.unionByName(docs.join(repeated, id_col, "left_semi").dropDuplicates([id_col]).select(docs.columns))
