@@ -30,7 +30,7 @@ SEAM = regex.compile(r"(?<=\p{L})(?=\P{L})|(?<=\p{N})(?=\P{N})|(?<=[^\s\p{L}\p{N
 LEAF = 4096  # characters encoded at once
 WINDOW = 32
 SLICE = 8 << 20
-_LOADED: dict[int, Codec] = {}  # per worker process
+_LOADED: dict[str, Codec] = {}  # by rank file, in each worker process
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -166,9 +166,9 @@ def shared_codec(spark: SparkSession, path: str) -> Callable[[], Codec]:
     ranks = spark.sparkContext.broadcast(read_ranks(path))
 
     def codec() -> Codec:
-        if ranks.id not in _LOADED:
-            _LOADED[ranks.id] = Codec(ranks.value)
-        return _LOADED[ranks.id]
+        if path not in _LOADED:
+            _LOADED[path] = Codec(ranks.value)
+        return _LOADED[path]
 
     return codec
 
