@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from sluice.llm.vectors import dense_rows, matrix
 from sluice.session import RunFolder
 
-DEGREE = 24
+DEGREE = 40
 ROUNDS = 4
 STARTS = 2  # sets of random cells
 CELL = 1000
-BEAM = 48
-SEARCH_ROUNDS = 2
+BEAM = 200
+SEARCH_ROUNDS = 3
 NEAR = "array<struct<score:double,other:long>>"
 
 
