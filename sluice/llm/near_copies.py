@@ -32,7 +32,7 @@ from sluice.session import RunFolder
 BUCKETS = 128
 BAND = 4
 MANTISSA_BITS = 10
-RANK_SLOTS = 1 << 21  # counters that order shingles by rarity; the table has this fixed size
+RANK_SLOTS = 1 << 18  # counters that order shingles by rarity; the table has this fixed size
 _draw = np.random.default_rng(20240229)
 _XOR = _draw.integers(0, 1 << 63, BUCKETS, dtype=np.uint64)[:, None]
 _ODD = (_draw.integers(0, 1 << 63, BUCKETS, dtype=np.uint64) * np.uint64(2) + np.uint64(1))[:, None]
@@ -232,7 +232,7 @@ def _prefix_pairs(rest: DataFrame, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(n)], ["slot", "n"])
 
     counted = rest.select("shingles").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    rank = np.zeros(RANK_SLOTS, np.int64)
+    rank = np.zeros(RANK_SLOTS, np.int32)
     rank[counted["slot"].to_numpy()] = counted["n"].to_numpy()
     shared = rest.sparkSession.sparkContext.broadcast(rank)
 
