@@ -10,9 +10,8 @@ function's values, so that no bucket of a short text is empty.
    smallest member of its group: sketches first, after taking off the bucket matches expected by
    chance, then the full sets.
 3. A group that still holds several components may hide links between members other than its
-   smallest. Its members go through an exact prefix join: two sets of the wanted similarity share
-   at least one of their rarest shingles, so only those shingles are joined, and again the full
-   sets decide.
+   smallest. Its members are dealt into blocks of bounded size, and each pair of blocks is compared
+   in one task, which returns only what the full sets then confirm.
 4. Links give connected components.
 
 No group is gathered in one task and no step lists all pairs of a group.
@@ -32,7 +31,7 @@ from sluice.session import RunFolder
 BUCKETS = 128
 BAND = 4
 MANTISSA_BITS = 10
-RANK_SLOTS = 1 << 18  # counters that order shingles by rarity; the table has this fixed size
+BLOCK = 1024  # members of a group compared in one task are at most twice as many, about
 _draw = np.random.default_rng(20240229)
 _XOR = _draw.integers(0, 1 << 63, BUCKETS, dtype=np.uint64)[:, None]
 _ODD = (_draw.integers(0, 1 << 63, BUCKETS, dtype=np.uint64) * np.uint64(2) + np.uint64(1))[:, None]
@@ -75,11 +74,7 @@ def near_copies(
     links = run.keep(_confirmed(_likely(pairs, distinct, percent), sets, percent))
     first = connected_components(_as_ids(links, distinct), run)
 
-    open_sets = run.keep(_undecided(members, first))
-    if not open_sets.isEmpty():
-        rest = open_sets.join(sets, ["set_a", "set_b"])
-        more = _confirmed(_likely(_prefix_pairs(rest, percent), distinct, percent), sets, percent)
-        links = links.unionByName(more)
+    links = links.unionByName(_confirmed(_hidden_pairs(_undecided(members, first), distinct, sets, percent), sets, percent))
     found = connected_components(_as_ids(links, distinct), run)
 
     groups = heads.join(found.withColumnRenamed("node", "id"), "id", "left").select(
@@ -150,7 +145,7 @@ def _shared_bands(distinct: DataFrame) -> DataFrame:
     """Members of every band group of two or more sets, each with the group's smallest member."""
     width = 2 * BAND
     bands = F.array(*[F.xxhash64(F.lit(b), F.substring("sketch", 1 + b * width, width)) for b in range(BUCKETS // BAND)])
-    rows = distinct.select("id", "set_a", "set_b", F.explode(bands).alias("band"))
+    rows = distinct.select("id", "set_a", "set_b", F.posexplode(bands).alias("place", "band"))
     hubs = rows.groupBy("band").agg(F.min(F.struct("id", "set_a", "set_b")).alias("hub"), F.count("*").alias("size"))
     return rows.join(hubs.filter("size > 1").select("band", "hub"), "band")
 
@@ -192,12 +187,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def run(batches):
         for batch in batches:
             xs, ys = batch.column("x_set"), batch.column("y_set")
-            keep = []
-            for x, y in zip(xs, ys):
-                a, b = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                at = np.searchsorted(a, b)
-                both = int((a[np.minimum(at, len(a) - 1)] == b).sum())
-                keep.append(100 * both >= percent * (len(a) + len(b) - both))
+            keep = [_overlap(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), percent) for x, y in zip(xs, ys)]
             yield batch.select(["x", "y"]).filter(pa.array(keep, pa.bool_()))
 
     schema = "x struct<set_a:long,set_b:long>, y struct<set_a:long,set_b:long>"
@@ -210,56 +200,70 @@ def _as_ids(links: DataFrame, distinct: DataFrame) -> DataFrame:
 
 
 def _undecided(members: DataFrame, found: DataFrame) -> DataFrame:
-    """Sets in band groups that still hold more than one component, with their component."""
+    """Members of the band groups that still hold more than one component, dealt into pairs of blocks."""
     placed = members.join(found.withColumnRenamed("node", "id"), "id", "left").select(
-        "band", "id", "set_a", "set_b", F.coalesce("component", "id").alias("component"))
-    mixed = placed.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo <> hi")
-    return placed.join(mixed.select("band"), "band", "left_semi").select("set_a", "set_b", "component").distinct()
+        "place", "band", "set_a", "set_b", F.coalesce("component", "id").alias("component"))
+    mixed = placed.groupBy("band").agg(
+        F.min("component").alias("lo"), F.max("component").alias("hi"), F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).filter("lo <> hi")
+    own = F.pmod(F.xxhash64("set_a", "set_b"), F.col("blocks")).cast("int")
+    dealt = placed.join(mixed.select("band", "blocks"), "band").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return dealt.select("place", "band", "set_a", "set_b", "component", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
 
 
-def _prefix_pairs(rest: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets from different components that share one of their rarest shingles.
+def _hidden_pairs(rows: DataFrame, distinct: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs from different components of a band group that are similar enough by half of each hash.
 
-    Sets of n and m shingles with the wanted similarity s have an overlap of at least s * n, so
-    under any common order of shingles they share one of their first n - ceil(s * n) + 1. The order
-    is by a hashed count, rarest first: collisions in the counters cost speed, never a pair.
+    Halved hashes can only add to an intersection, so no link is lost. A pair that shares several bands
+    is compared in the first of them.
     """
-    def count(batches):
-        for batch in batches:
-            for part in [batch.slice(i, 500) for i in range(0, batch.num_rows, 500)]:
-                every = np.frombuffer(b"".join(part.column("shingles").to_pylist()), np.uint64)
-                slots, n = np.unique(every % np.uint64(RANK_SLOTS), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(n)], ["slot", "n"])
-
-    counted = rest.select("shingles").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    rank = np.zeros(RANK_SLOTS, np.int32)
-    rank[counted["slot"].to_numpy()] = counted["n"].to_numpy()
-    shared = rest.sparkSession.sparkContext.broadcast(rank)
+    least = percent / 100
+    least -= 6 * (least * (1 - least) / BUCKETS) ** 0.5
 
-    def rarest(batches):
+    def halve(batches):
         for batch in batches:
-            picks = []
-            for value in batch.column("shingles"):
-                every = np.frombuffer(value.as_buffer(), np.uint64)
-                n = len(every) - -(-percent * len(every) // 100) + 1
-                order = np.lexsort((every, shared.value[every % np.uint64(RANK_SLOTS)]))[:n]
-                picks.append(every[order].astype(np.int64))
-            rows = np.repeat(np.arange(batch.num_rows), [len(p) for p in picks])
-            sizes = np.diff(np.concatenate([[0], np.cumsum([len(v.as_buffer()) // 8 for v in batch.column("shingles")])]))
-            out = batch.select(["set_a", "set_b", "component"]).take(pa.array(rows))
-            yield pa.RecordBatch.from_arrays(
-                [*out.columns, pa.array(sizes[rows].astype(np.int64)), pa.array(np.concatenate(picks) if picks else [], pa.int64())],
-                ["set_a", "set_b", "component", "n", "shingle"])
-
-    rows = rest.select("set_a", "set_b", "component", "shingles").mapInArrow(
-        rarest, "set_a long, set_b long, component long, n long, shingle long")
-    left, right = rows.alias("l"), rows.alias("r")
-    wanted = (
-        (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.component") < F.col("r.component"))
-        & (100 * F.least("l.n", "r.n") >= percent * F.greatest("l.n", "r.n"))
-    )
-    return left.join(right, wanted).select(
-        F.struct("l.set_a", "l.set_b").alias("x"), F.struct("r.set_a", "r.set_b").alias("y")).distinct()
+            halves = [np.sort(np.frombuffer(v.as_buffer(), np.uint64).astype(np.uint32)).tobytes() for v in batch.column("shingles")]
+            yield pa.RecordBatch.from_arrays([batch.column("set_a"), batch.column("set_b"), pa.array(halves, pa.binary())], ["set_a", "set_b", "halves"])
+
+    def compare(table: pa.Table) -> pa.Table:
+        keys = ["band", "i", "j"]
+        table = table.sort_by([(k, "ascending") for k in keys]).combine_chunks()
+        group = np.column_stack([table.column(k).to_numpy() for k in keys])
+        edges = np.concatenate([[0], np.flatnonzero((group[1:] != group[:-1]).any(axis=1)) + 1, [len(group)]])
+        sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint16).reshape(-1, BUCKETS)
+        place, own, component = (table.column(c).to_numpy().copy() for c in ("place", "own", "component"))
+        halves = [np.frombuffer(v.as_buffer(), np.uint32) for v in table.column("halves")]
+        sizes = np.array([len(h) for h in halves])
+        one, two = [], []
+        for begin, end in zip(edges[:-1], edges[1:]):
+            same_block = group[begin, 1] == group[begin, 2]
+            for x in range(begin, end):
+                ys = np.arange(x + 1, end)
+                ys = ys[(component[ys] != component[x]) & (same_block | (own[ys] != own[x]))]
+                ys = ys[100 * np.minimum(sizes[ys], sizes[x]) >= percent * np.maximum(sizes[ys], sizes[x])]
+                if not len(ys):
+                    continue
+                equal = sketches[ys] == sketches[x]
+                first = equal.reshape(len(ys), -1, BAND).all(axis=2).argmax(axis=1) == place[x]
+                for y in ys[first & (equal.mean(axis=1) >= least)]:
+                    if component[x] != component[y] and _overlap(halves[x], halves[y], percent):
+                        one.append(x)
+                        two.append(y)
+                        members = slice(begin, end)
+                        component[members][component[members] == component[y]] = component[x]
+        side = lambda at: pa.StructArray.from_arrays([table.column(c).combine_chunks().take(pa.array(at, pa.int64())) for c in ("set_a", "set_b")], ["set_a", "set_b"])
+        return pa.table([side(one), side(two)], ["x", "y"])
+
+    short = sets.mapInArrow(halve, "set_a long, set_b long, halves binary").join(distinct.select("set_a", "set_b", "sketch"), ["set_a", "set_b"])
+    # Small groups share a task; the number of tasks follows the number of sets.
+    slots = F.pmod(F.xxhash64("band", "i", "j"), F.lit(max(16, sets.count() // 512)))
+    return rows.join(short, ["set_a", "set_b"]).withColumn("slot", slots).groupBy("slot").applyInArrow(
+        compare, "x struct<set_a:long,set_b:long>, y struct<set_a:long,set_b:long>").distinct()
+
+
+def _overlap(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    at = np.searchsorted(a, b)
+    both = int((a[np.minimum(at, len(a) - 1)] == b).sum())
+    return 100 * both >= percent * (len(a) + len(b) - both)
 
 
 def without_near_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80, run: RunFolder | None = None) -> DataFrame:
