@@ -5,6 +5,9 @@ neighbours within random cells. In each round every vector introduces its neighb
 backward, to each other, and all keep the nearest they have met: neighbours of neighbours are
 likely neighbours. A query starts at its own place in the graph, looks at the neighbours of the best
 vectors found so far, and repeats this with what it found.
+
+Both work on vectors of half precision, scaled into its range, which are a quarter as large. The best
+of each query are then compared again in double precision.
 """
 
 from __future__ import annotations
@@ -14,14 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.llm.vectors import dense_rows, matrix
+from sluice.llm.vectors import dense_rows, half_matrix, halved, matrix
 from sluice.session import RunFolder
 
 DEGREE = 40
-ROUNDS = 4
-STARTS = 2  # sets of random cells
-CELL = 1000
-BEAM = 200
+ROUNDS = 3
+STARTS = 3  # sets of random cells
+CELL = 4000
+BEAM = 120
 SEARCH_ROUNDS = 3
 NEAR = "array<struct<score:double,other:long>>"
 
@@ -46,11 +49,12 @@ def nearest_vectors(vectors: DataFrame, *, query_every: int = 20, k: int = 20, i
 
     found = None
     for size in [r["size"] for r in nodes.select("size").distinct().collect()]:
-        part = nodes.filter(F.col("size") == size).drop("size")
+        full = nodes.filter(F.col("size") == size).drop("size")
+        part = run.keep(halved(full, size))
         graph = neighbour_graph(part, size, run)
         asked = parsed.filter((F.col("size") == size) & (F.col("id") % query_every == 0)).select("id", "a", "b").distinct()
         queries = run.keep(asked.join(named.filter(F.col("size") == size).select("a", "b", "node").distinct(), ["a", "b"]).select(F.col("id").alias("query"), "node"))
-        best = search(queries.select("node").distinct(), part, graph, size, k, run)
+        best = _exact(search(queries.select("node").distinct(), part, graph, size, k, run), full, size)
         best = queries.join(best, "node").select("query", "other", "score")
         found = best if found is None else found.unionByName(best)
     if found is None:
@@ -86,15 +90,15 @@ def neighbour_graph(nodes: DataFrame, size: int, run: RunFolder, *, degree: int
 def _random_cells(nodes: DataFrame, size: int, start: int) -> DataFrame:
     """Each node in the cell of the pivot with the largest inner product; crowded cells have parts."""
     total = nodes.count()
-    pivots = matrix(nodes.orderBy(F.xxhash64("id", F.lit(start)), "id").limit(int(np.clip(total // CELL, 1, 1024))).select("vector").toArrow().column("vector"), size)
+    pivots = half_matrix(nodes.orderBy(F.xxhash64("id", F.lit(start)), "id").limit(int(np.clip(total // CELL, 1, 1024))).select("vector").toArrow().column("vector"), size)
 
     def assign(batches):
         for batch in batches:
-            cell = (matrix(batch.column("vector"), size) @ pivots.T).argmax(axis=1)
+            cell = (half_matrix(batch.column("vector"), size) @ pivots.T).argmax(axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(cell), *batch.columns], ["cell", *batch.schema.names])
 
     dealt = nodes.select("id", "vector").mapInArrow(assign, "cell long, id long, vector binary")
-    parts = dealt.groupBy("cell").agg(F.ceil(F.count("*") / (4 * CELL)).alias("parts"))
+    parts = dealt.groupBy("cell").agg(F.ceil(F.count("*") / (2 * CELL)).alias("parts"))
     return dealt.join(F.broadcast(parts), "cell").withColumn("part", F.pmod(F.xxhash64("id", F.lit(start)), "parts"))
 
 
@@ -106,7 +110,7 @@ def _near_lists(ids: np.ndarray, scores: np.ndarray, others: np.ndarray, counts:
 
 def _all_near(size: int, degree: int):
     def run(table: pa.Table) -> pa.Table:
-        ids, vectors = table.column("id").to_numpy(), matrix(table.column("vector"), size)
+        ids, vectors = table.column("id").to_numpy(), half_matrix(table.column("vector"), size)
         k = min(degree, len(ids) - 1)
         best, scores = np.empty((len(ids), k), np.int64), np.empty((len(ids), k))
         for at in range(0, len(ids) if k else 0, 1024):
@@ -138,7 +142,7 @@ def _introductions(nodes: DataFrame, graph: DataFrame, size: int, degree: int) -
     def meet(table: pa.Table) -> pa.Table:
         order = np.argsort(table.column("host").to_numpy(), kind="stable")
         host, ids, worst = (table.column(c).to_numpy()[order] for c in ("host", "id", "worst"))
-        vectors = matrix(table.column("vector"), size)[order]
+        vectors = half_matrix(table.column("vector"), size)[order]
         edges = np.concatenate([[0], np.flatnonzero(np.diff(host)) + 1, [len(host)]])
         found = []
         for a, b in zip(edges[:-1], edges[1:]):
@@ -166,14 +170,10 @@ def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, size: int, k:
     vectors = nodes.select(F.col("id").alias("other"), F.col("vector").alias("theirs"))
     own = queries.join(nodes.withColumnRenamed("id", "node"), "node").withColumnRenamed("vector", "ours")
 
-    def score(batches):
-        for batch in batches:
-            ours, theirs = matrix(batch.column("ours"), size), matrix(batch.column("theirs"), size)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("node"), batch.column("other"), pa.array(np.einsum("ij,ij->i", ours, theirs))], ["node", "other", "score"])
-
     def scored(pairs):
-        return pairs.join(vectors, "other").join(own, "node").select("node", "other", "ours", "theirs").mapInArrow(score, "node long, other long, score double")
+        # Joined in this order, only one of the two vectors travels with each pair.
+        found = pairs.join(vectors, "other").join(own, "node").select("node", "other", "ours", "theirs")
+        return found.mapInArrow(_products(size, half_matrix), "node long, other long, score double")
 
     best = Window.partitionBy("node").orderBy(F.desc("score"), "other")
     found = scored(queries.select("node", F.col("node").alias("other"))).withColumn("looked", F.lit(False))
@@ -183,4 +183,22 @@ def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, size: int, k:
         fresh = scored(places.join(found.select("node", "other"), ["node", "other"], "left_anti")).withColumn("looked", F.lit(False))
         every = found.withColumn("looked", F.lit(True)).unionByName(fresh)
         found = every.withColumn("n", F.row_number().over(best)).filter(F.col("n") <= max(beam, k + 1)).drop("n")
-    return found.select("node", "other", "score")
+    # Twice as many as asked for, so that rounding cannot push a true neighbour out.
+    return found.withColumn("n", F.row_number().over(best)).filter(F.col("n") <= 2 * k + 1).select("node", "other", "score")
+
+
+def _exact(found: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    """The same pairs with their scores in double precision."""
+    theirs = nodes.select(F.col("id").alias("other"), F.col("vector").alias("theirs"))
+    ours = nodes.select(F.col("id").alias("node"), F.col("vector").alias("ours"))
+    pairs = found.select("node", "other").join(theirs, "other").join(ours, "node").select("node", "other", "ours", "theirs")
+    return pairs.mapInArrow(_products(size, matrix), "node long, other long, score double")
+
+
+def _products(size: int, read):
+    def run(batches):
+        for batch in batches:
+            ours, theirs = read(batch.column("ours"), size), read(batch.column("theirs"), size)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("node"), batch.column("other"), pa.array(np.einsum("ij,ij->i", ours, theirs).astype(np.float64))], ["node", "other", "score"])
+    return run

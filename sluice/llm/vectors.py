@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def dense_rows(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -25,3 +27,25 @@ def matrix(column: pa.Array | pa.ChunkedArray, size: int) -> np.ndarray:
     chunks = column.chunks if isinstance(column, pa.ChunkedArray) else [column]
     data = b"".join(b"".join(c.to_pylist()) for c in chunks)
     return np.frombuffer(data, np.float64).reshape(-1, size)
+
+
+def halved(rows: DataFrame, size: int) -> DataFrame:
+    """``(id, vector)`` in half precision, all divided by the largest component of any row."""
+
+    def largest(batches):
+        yield pa.RecordBatch.from_arrays([pa.array([max((np.abs(matrix(b.column("vector"), size)).max() for b in batches if b.num_rows), default=0.0)])], ["top"])
+
+    top = rows.select("vector").mapInArrow(largest, "top double").agg(F.max("top")).first()[0] or 1.0
+
+    def shorten(batches):
+        for batch in batches:
+            short = (matrix(batch.column("vector"), size) / top).astype(np.float16)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([row.tobytes() for row in short], pa.binary())], ["id", "vector"])
+
+    return rows.select("id", "vector").mapInArrow(shorten, "id long, vector binary")
+
+
+def half_matrix(column: pa.Array | pa.ChunkedArray, size: int) -> np.ndarray:
+    """Rows of single precision from a binary column of half precision."""
+    chunks = column.chunks if isinstance(column, pa.ChunkedArray) else [column]
+    return np.frombuffer(b"".join(b"".join(c.to_pylist()) for c in chunks), np.float16).reshape(-1, size).astype(np.float32)
