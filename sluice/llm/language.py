@@ -194,7 +194,7 @@ def identify_languages(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
     return found.select(id_col, "held_out", "found.lang_pred", "found.score")
 
 
-def with_known_language(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", least: float = 0.5) -> DataFrame:
+def with_known_language(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", least: float = 0.3) -> DataFrame:
     """The rows of ``docs`` whose text is in one of its languages with a score of ``least`` or more.
 
     Texts without letters go. When no row has a language to learn from, nothing can be told and

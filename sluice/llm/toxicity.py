@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sluice.llm.language import follow_the_leader
 from sluice.llm.words import NOT_ALNUM, bound_batches, distinct, span_hashes, text_bytes, text_offsets, word_spans
 
-SAMPLE_PER_CLASS = 3000  # texts with and without the last category that the chain is fitted on, about
+SAMPLE_PER_CLASS = 2000  # texts with and without the last category that the chain is fitted on, about
 BEGINNINGS = (4, 5, 6)
 FOLDS = 5
 SLICE_BYTES = 4 << 20
