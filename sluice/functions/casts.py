@@ -12,20 +12,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Decimal text: optional sign, digits with an optional fraction, optional exponent.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Integer text: optional sign and digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # Calendar date in ISO form.
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # ISO 8601 date-time that carries a zone: 'Z' or a numeric offset with or without colon.
 ISO_ZONED = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?"
-    r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+    r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
 )
 # Zone-free 'YYYY-MM-DD HH:MM:SS' text, fractional seconds allowed.
-PLAIN_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+PLAIN_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 # Zone-free 'YYYY-MM-DDTHH:MM:SS' text, fractional seconds allowed.
-PLAIN_ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+PLAIN_ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
 def _present(c: Column) -> Column:
@@ -47,7 +47,7 @@ def boolean_text(c: Column) -> tuple[Column, Column]:
 
 def decimal_text(c: Column, precision: int = 38, scale: int = 9, strip: bool = False) -> tuple[Column, Column]:
     """Plain or exponent decimal text within ``decimal(precision, scale)``."""
-    t = F.trim(c) if strip else c
+    t = F.regexp_replace(c, r"^\s+|\s+$", "") if strip else c
     ok = t.rlike(DECIMAL_TEXT)
     return _pair(c, ok, t.try_cast(f"decimal({precision},{scale})"))
 
@@ -69,6 +69,8 @@ def zoned_timestamp_text(c: Column) -> tuple[Column, Column]:
     """ISO 8601 text that names its zone, converted to a UTC instant."""
     ok = c.rlike(ISO_ZONED)
     norm = F.regexp_replace(F.regexp_replace(c, "[zZ]$", "+00:00"), " ", "T")
+    # The cast wants seconds even where the text leaves them out.
+    norm = F.regexp_replace(norm, r"(T[0-9]{2}:[0-9]{2})([+-])", "$1:00$2")
     return _pair(c, ok, norm.try_cast("timestamp"))
 
 

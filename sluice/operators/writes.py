@@ -43,6 +43,12 @@ def null_key_rows(batch: DataFrame, keys: Sequence[str]) -> Column:
     return reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
 
 
+def _with_keys(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The batch itself; running it fails when a row has no key."""
+    refused = F.raise_error(F.lit(f"null in a key column: {', '.join(keys)}")).cast("boolean")
+    return batch.filter(F.when(null_key_rows(batch, keys), refused).otherwise(F.lit(True)))
+
+
 def null_safe_equal(left: str, right: str, columns: Sequence[str]) -> Column:
     """All ``columns`` equal between two aliased sides, null equal to null."""
     terms = [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in columns]
@@ -56,7 +62,7 @@ def scd1_upsert(target: DataFrame | None, batch: DataFrame, keys: Sequence[str],
     gives the same table.
     """
     _require_keys(batch, keys)
-    latest = latest_by(batch, keys, seq, batch.columns)
+    latest = latest_by(_with_keys(batch, keys), keys, seq, batch.columns)
     if target is None:
         return latest
     kept = target.join(latest.select(*keys), on=list(keys), how="left_anti")
@@ -77,7 +83,7 @@ def guarded_upsert(
     unmatched keys are inserted. The caller quarantines null-cursor rows before calling.
     """
     _require_keys(batch, keys)
-    latest = latest_by(batch, keys, [cursor, *seq], batch.columns)
+    latest = latest_by(_with_keys(batch, keys), keys, [cursor, *seq], batch.columns)
     if target is None:
         return latest
     cols = target.columns
@@ -86,8 +92,7 @@ def guarded_upsert(
     joined = t.join(b, on=reduce(lambda x, y: x & y, cond), how="full_outer")
     take_batch = (
         F.col(f"t.{keys[0]}").isNull()
-        | F.col(f"t.{cursor}").isNull()
-        | (F.col(f"b.{keys[0]}").isNotNull() & (F.col(f"b.{cursor}") >= F.col(f"t.{cursor}")))
+        | (F.col(f"b.{keys[0]}").isNotNull() & (F.col(f"t.{cursor}").isNull() | (F.col(f"b.{cursor}") >= F.col(f"t.{cursor}"))))
     )
     return joined.select(*[F.when(take_batch, F.col(f"b.{c}")).otherwise(F.col(f"t.{c}")).alias(c) for c in cols])
 
@@ -142,7 +147,7 @@ def scd2_apply(
     if reserved:
         raise WriteModeError(f"batch uses reserved history columns {reserved}")
     _require_keys(batch, keys)
-    latest = latest_by(batch, keys, seq, batch.columns)
+    latest = latest_by(_with_keys(batch, keys), keys, seq, batch.columns)
     seq_names = {s for s in seq if isinstance(s, str)}
     compare = list(compare or [c for c in batch.columns if c not in keys and c not in seq_names])
     opened = (

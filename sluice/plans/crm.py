@@ -152,18 +152,12 @@ def owners_with_many_deals(mart: DataFrame, min_deals: int = 10) -> DataFrame:
 
 
 def stage_forecast_grid(mart: DataFrame) -> DataFrame:
-    """Every (stage, forecast category) pair with its opportunity count, zeros included.
-
-    Built as a pivot (stages as rows, categories as columns) unpivoted back to pairs; the
-    pivot's value list is the distinct category set, bounded by ``spark.sql.pivotMaxValues``.
-    """
-    rows = mart.filter(F.col("stage_name").isNotNull())
-    wide = rows.groupBy("stage_name").pivot("forecast_category").agg(F.count(F.lit(1)))
-    categories = [c for c in wide.columns if c not in ("stage_name", "null")]
-    if not categories:
-        return mart.sparkSession.createDataFrame([], "stage_name string, forecast_category string, opportunities bigint")
-    long = wide.unpivot(["stage_name"], categories, "forecast_category", "opportunities")
-    return long.select("stage_name", "forecast_category", F.coalesce("opportunities", F.lit(0)).cast("long").alias("opportunities"))
+    """Every pair of a stage and a forecast category that occur, with its opportunity count, zeros included."""
+    stages = mart.select("stage_name").dropna().distinct()
+    categories = mart.select("forecast_category").dropna().distinct()
+    counts = mart.groupBy("stage_name", "forecast_category").agg(F.count(F.lit(1)).alias("n"))
+    grid = stages.crossJoin(categories).join(counts, ["stage_name", "forecast_category"], "left")
+    return grid.select("stage_name", "forecast_category", F.coalesce("n", F.lit(0)).cast("long").alias("opportunities"))
 
 
 def owner_month_rollup(mart: DataFrame) -> DataFrame:

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sluice.session import new_run_dir
-from sluice.sources.tables import OPPORTUNITY_CHANGES, OPPORTUNITY_COLUMNS
+from sluice.sources.tables import OPPORTUNITY_CHANGES, OPPORTUNITY_COLUMNS, table_path
 from sluice.streaming.loader import LoadSpec, StreamingLoad
 
 
-def opportunity_load_spec(source_dir: str, file_glob: str = "opportunity_changes.parquet", mode: str = "scd1") -> LoadSpec:
+def opportunity_load_spec(source: str, mode: str = "scd1") -> LoadSpec:
     return LoadSpec(
-        source_dir=source_dir,
-        file_glob=file_glob,
+        source=source,
         schema=OPPORTUNITY_CHANGES,
         key="Id",
         cursor="SystemModstamp",
@@ -28,4 +27,4 @@ def opportunity_load_spec(source_dir: str, file_glob: str = "opportunity_changes
 def load_opportunities(spark: SparkSession, source_dir: str, mode: str = "scd1", state_dir: str | None = None) -> DataFrame:
     """Run the opportunity landing stream to completion; returns the published current state."""
     state = state_dir or new_run_dir(spark, f"opportunities_{mode}")
-    return StreamingLoad(spark, opportunity_load_spec(source_dir, mode=mode), state).run()
+    return StreamingLoad(spark, opportunity_load_spec(table_path(source_dir, "opportunity_changes"), mode), state).run()

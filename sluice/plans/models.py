@@ -117,7 +117,8 @@ class ModelRunner:
             new = latest_by(query, [m.unique_key], order, cols).select(*cols)
         else:
             mark = stored.agg(F.max(m.cursor).alias("m")).select("m").scalar()
-            taken = query.filter(F.col(m.cursor) >= mark)
+            # An empty target has no mark yet: every row is new.
+            taken = query.filter(mark.isNull() | (F.col(m.cursor) >= mark))
             batch = latest_by(taken, [m.unique_key], order, cols).select(*cols)
             new = scd1_upsert(stored.select(*cols), batch, [m.unique_key], [F.lit(0)])
         t.publish(new)

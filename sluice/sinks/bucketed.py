@@ -3,8 +3,8 @@ buckets its batch touches.
 
 Each bucket lives in its own folder; a version is a small manifest naming the folder that
 currently holds each bucket. An upsert reads only the touched buckets, merges the batch into
-them, writes the merged buckets as new folders of the next version and switches the manifest
-atomically. Untouched buckets keep their folders, so an incremental batch costs its touched
+them, writes the merged buckets into a data folder of its own and publishes a new manifest in one
+atomic step; what a stopped upsert leaves behind is never read. Untouched buckets keep their folders, so an incremental batch costs its touched
 share of the table instead of the whole table, and readers see the old or the new manifest,
 never a mix.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MANIFEST = "_MANIFEST"
+from sluice.sinks.versioned import VersionMarkers
 
 
 class BucketedTable:
@@ -28,9 +28,8 @@ class BucketedTable:
         self.root = root.rstrip("/")
         self.key = key
         self.schema = schema
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._markers = VersionMarkers(spark, self.root)
+        self._Path, self._fs = self._markers._Path, self._markers._fs
         # The bucket count is fixed when the table is first written (kept in the manifest);
         # by default it follows the session's shuffle partitions, which a cluster sizes to
         # its data, so one writer task per bucket writes a shuffle-partition-sized bucket.
@@ -42,30 +41,10 @@ class BucketedTable:
 
     # manifest ---------------------------------------------------------------------------------
     def manifest(self) -> dict:
-        p = self._Path(f"{self.root}/{MANIFEST}")
-        if not self._fs.exists(p):
+        version = self._markers.latest()
+        if version is None:
             return {"version": 0, "buckets": {}, "bucket_count": None}
-        stream = self._fs.open(p)
-        try:
-            jio = self.spark.sparkContext._jvm.java.io
-            reader = jio.BufferedReader(jio.InputStreamReader(stream, "UTF-8"))
-            text = reader.readLine()
-        finally:
-            stream.close()
-        return json.loads(text)
-
-    def _write_manifest(self, manifest: dict) -> None:
-        tmp = self._Path(f"{self.root}/.{MANIFEST}.{uuid.uuid4().hex}")
-        out = self._fs.create(tmp, True)
-        try:
-            out.write(bytearray(json.dumps(manifest, sort_keys=True).encode("utf-8")))
-        finally:
-            out.close()
-        final = self._Path(f"{self.root}/{MANIFEST}")
-        if self._fs.exists(final):
-            self._fs.delete(final, False)
-        if not self._fs.rename(tmp, final):
-            raise RuntimeError(f"could not switch manifest of {self.root}")
+        return json.loads(self._markers.content(version))
 
     # reads -------------------------------------------------------------------------------------
     def _read_paths(self, folders: list[str]) -> DataFrame | None:
@@ -91,28 +70,19 @@ class BucketedTable:
             stored = None
         merged = merge(stored, batch).select(*[f.name for f in self.schema.fields])
         version = current["version"] + 1
-        staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        staging_path = self._Path(staging)
-        try:
-            merged.withColumn("_bucket", self.bucket()).repartition(self.buckets, "_bucket").write.partitionBy("_bucket").mode(
-                "errorifexists"
-            ).parquet(staging)
-            final = self._Path(f"{self.root}/v{version}")
-            if not self._fs.rename(staging_path, final):
-                raise RuntimeError(f"could not move staged buckets into {final}")
-            written = {
-                st.getPath().getName().split("=", 1)[1]
-                for st in self._fs.listStatus(final)
-                if st.isDirectory() and st.getPath().getName().startswith("_bucket=")
-            }
-            buckets = dict(current["buckets"])
-            for b in (touched if touched is not None else sorted(int(w) for w in written)):
-                if str(b) in written:
-                    buckets[str(b)] = f"v{version}/_bucket={b}"
-                else:
-                    buckets.pop(str(b), None)
-            self._write_manifest({"version": version, "buckets": buckets, "bucket_count": self.buckets})
-        finally:
-            if self._fs.exists(staging_path):
-                self._fs.delete(staging_path, True)
+        folder = f"data-{uuid.uuid4().hex}"
+        merged.withColumn("_bucket", self.bucket()).repartition(self.buckets, "_bucket").write.partitionBy("_bucket").mode(
+            "errorifexists").parquet(f"{self.root}/{folder}")
+        written = {
+            st.getPath().getName().split("=", 1)[1]
+            for st in self._fs.listStatus(self._Path(f"{self.root}/{folder}"))
+            if st.isDirectory() and st.getPath().getName().startswith("_bucket=")
+        }
+        buckets = dict(current["buckets"])
+        for b in (touched if touched is not None else sorted(int(w) for w in written)):
+            if str(b) in written:
+                buckets[str(b)] = f"{folder}/_bucket={b}"
+            else:
+                buckets.pop(str(b), None)
+        self._markers.create(version, json.dumps({"version": version, "buckets": buckets, "bucket_count": self.buckets}, sort_keys=True))
         return version

@@ -1,12 +1,11 @@
-"""Versioned Parquet tables with an atomically switched current pointer.
-
-Plain Parquet has no MERGE and no atomic overwrite, so a table is a folder of immutable
-versions plus a small pointer file naming the current one. Publishing writes the complete new
-version into a staging folder of this run, renames it into place, then replaces the pointer;
-readers that resolve the pointer see either the whole old version or the whole new one. If a
-write fails midway the pointer still names the previous version and only this run's staging
-folder is removed. All file operations go through the Hadoop FileSystem of the table path, so
-the same code works on HDFS, object stores and local disks.
+"""Versioned Parquet tables published by one atomic step.
+
+Plain Parquet has no MERGE and no atomic overwrite, so a table is a folder of immutable data
+folders plus one small marker file per version. Every attempt to publish writes a data folder of its
+own and then creates the next version's marker, which names that folder. Nothing is deleted or replaced:
+readers take the highest marker, so they see either the whole old version or the whole new one, and
+what a stopped attempt leaves behind is never read. All file operations go through the Hadoop
+FileSystem of the table path, so the same code works on HDFS, object stores and local disks.
 """
 
 from __future__ import annotations
@@ -16,56 +15,63 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-POINTER = "_CURRENT"
+VERSIONS = "_versions"
 
 
-class VersionedTable:
-    """A table folder ``root`` holding ``v<N>`` versions and a ``_CURRENT`` pointer."""
+class VersionMarkers:
+    """The markers of a table: files named by version number, each created once and never changed."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._fs = self._Path(self.root).getFileSystem(conf)
+        self.folder = f"{root}/{VERSIONS}"
+        self._Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._Path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    # pointer ---------------------------------------------------------------------------------
-    def current_version(self) -> int | None:
-        p = self._Path(f"{self.root}/{POINTER}")
-        if not self._fs.exists(p):
+    def latest(self) -> int | None:
+        folder = self._Path(self.folder)
+        if not self._fs.exists(folder):
             return None
-        stream = self._fs.open(p)
+        names = [st.getPath().getName() for st in self._fs.listStatus(folder)]
+        return max((int(n) for n in names if n.isdigit()), default=None)
+
+    def content(self, version: int) -> str:
+        stream = self._fs.open(self._Path(f"{self.folder}/{version}"))
         try:
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream)
-            )
-            text = reader.readLine()
+            jio = self.spark.sparkContext._jvm.java.io
+            return jio.BufferedReader(jio.InputStreamReader(stream, "UTF-8")).readLine()
         finally:
             stream.close()
-        return int(text.strip()) if text else None
 
-    def _write_pointer(self, version: int) -> None:
-        tmp = self._Path(f"{self.root}/.{POINTER}.{uuid.uuid4().hex}")
-        out = self._fs.create(tmp, True)
+    def create(self, version: int, content: str) -> None:
+        """Publish a version. Fails, and changes nothing, when another writer was first."""
+        draft, final = self._Path(f"{self.folder}/.{uuid.uuid4().hex}"), self._Path(f"{self.folder}/{version}")
+        out = self._fs.create(draft, False)
         try:
-            out.write(bytearray(str(version).encode("ascii")))
+            out.write(bytearray(content.encode("utf-8")))
         finally:
             out.close()
-        final = self._Path(f"{self.root}/{POINTER}")
-        # rename onto an existing file is not atomic on every store; delete-then-rename keeps
-        # a reader from seeing a partial pointer, and the version folders stay immutable.
-        if self._fs.exists(final):
-            self._fs.delete(final, False)
-        if not self._fs.rename(tmp, final):
-            raise RuntimeError(f"could not switch pointer of {self.root}")
+        if self._fs.exists(final) or not self._fs.rename(draft, final):
+            self._fs.delete(draft, False)
+            raise RuntimeError(f"version {version} in {self.folder} was published by another writer")
+
+
+class VersionedTable:
+    """A table folder ``root`` holding data folders and the markers of its versions."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._markers = VersionMarkers(spark, self.root)
+
+    def current_version(self) -> int | None:
+        return self._markers.latest()
 
     # reads -----------------------------------------------------------------------------------
     def exists(self) -> bool:
         return self.current_version() is not None
 
     def version_path(self, version: int) -> str:
-        return f"{self.root}/v{version}"
+        return f"{self.root}/{self._markers.content(version)}"
 
     def read(self, schema: T.StructType | None = None) -> DataFrame | None:
         v = self.current_version()
@@ -84,7 +90,7 @@ class VersionedTable:
         max_records_per_file: int | None = None,
         cluster_by: list[str] | None = None,
     ) -> int:
-        """Write ``df`` completely as the next version, then switch the pointer to it.
+        """Write ``df`` completely as the next version, then create its marker.
 
         ``partition_by`` lays the version out in folders (e.g. a day column); ``cluster_by``
         (at most four columns) sorts rows within each file so Parquet statistics prune well.
@@ -93,27 +99,15 @@ class VersionedTable:
             if len(cluster_by) > 4 or len(set(cluster_by)) != len(cluster_by):
                 raise ValueError("cluster by at most four distinct columns")
             df = df.sortWithinPartitions(*cluster_by)
-        current = self.current_version()
-        version = (current or 0) + 1
-        staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        staging_path = self._Path(staging)
-        try:
-            writer = df.write.mode("errorifexists")
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            if max_records_per_file:
-                writer = writer.option("maxRecordsPerFile", max_records_per_file)
-            writer.parquet(staging)
-            final = self._Path(self.version_path(version))
-            if self._fs.exists(final):
-                raise RuntimeError(f"version {version} of {self.root} already exists")
-            self._fs.mkdirs(self._Path(self.root))
-            if not self._fs.rename(staging_path, final):
-                raise RuntimeError(f"could not move staged version into {final}")
-            self._write_pointer(version)
-        finally:
-            if self._fs.exists(staging_path):
-                self._fs.delete(staging_path, True)
+        version = (self.current_version() or 0) + 1
+        folder = f"data-{uuid.uuid4().hex}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        if max_records_per_file:
+            writer = writer.option("maxRecordsPerFile", max_records_per_file)
+        writer.parquet(f"{self.root}/{folder}")
+        self._markers.create(version, folder)
         return version
 
     def append(self, df: DataFrame, partition_by: list[str] | None = None) -> int:

@@ -121,6 +121,16 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(path: str) -> str:
+    """A path that streams read alike for one file and for a folder of files.
+
+    A stream takes a plain path for a folder only. A pattern that matches nothing but the path
+    itself is read either way.
+    """
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def check_declared(found: T.StructType, declared: T.StructType, table: str) -> None:
     """Fail on undeclared or missing fields and on type differences; names fields only."""
     have = {f.name: f.dataType for f in found.fields}

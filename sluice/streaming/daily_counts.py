@@ -14,15 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.sinks.versioned import VersionedTable
-from sluice.sources.tables import RUN_EVENTS
+from sluice.sources.tables import RUN_EVENTS, stream_path, table_path
+from sluice.streaming.loader import FILES_PER_TRIGGER
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def run_daily_event_counts(spark: SparkSession, source_dir: str, state_dir: str, file_glob: str = "run_events.parquet") -> DataFrame:
+def run_daily_event_counts(spark: SparkSession, source_dir: str, state_dir: str) -> DataFrame:
     if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", "").endswith("RocksDBStateStoreProvider"):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    events = spark.readStream.schema(RUN_EVENTS).option("pathGlobFilter", file_glob).parquet(source_dir)
+    events = spark.readStream.schema(RUN_EVENTS).option("maxFilesPerTrigger", FILES_PER_TRIGGER).parquet(
+        stream_path(table_path(source_dir, "run_events")))
     counts = (
         events.select("event_id", "event_at", "status")
         .dropDuplicates(["event_id"])

@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 from sluice.operators.latest import latest_by
 from sluice.sinks.bucketed import BucketedTable
 from sluice.sinks.versioned import AppendLog
+from sluice.sources.tables import stream_path
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("micro_batch", T.LongType()), T.StructField("version", T.LongType()),
@@ -47,14 +48,16 @@ QUARANTINE_SCHEMA = T.StructType([
 ])
 
 
+FILES_PER_TRIGGER = 1000  # bounds a micro-batch, so a backlog is loaded in steps
+
+
 class StopRequested(RuntimeError):
     """Raised by a batch hook to stop the job between publication and commit."""
 
 
 @dataclass
 class LoadSpec:
-    source_dir: str
-    file_glob: str
+    source: str  # a Parquet file or a folder of them
     schema: T.StructType
     key: str
     cursor: str
@@ -146,13 +149,10 @@ class StreamingLoad:
         self._published.add(micro_batch)
         self._watermark = new
 
-    def run(self, max_files_per_trigger: int | None = None) -> DataFrame:
+    def run(self, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
         """Process all available landed input, then return the published table."""
         spec = self.spec
-        reader = self.spark.readStream.schema(spec.schema).option("pathGlobFilter", spec.file_glob)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        stream = reader.parquet(spec.source_dir)
+        stream = self.spark.readStream.schema(spec.schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(stream_path(spec.source))
         query = (
             stream.writeStream.foreachBatch(lambda df, bid: self.apply_batch(df, bid))
             .option("checkpointLocation", f"{self.state_dir}/checkpoint")

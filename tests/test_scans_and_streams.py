@@ -32,7 +32,7 @@ def test_stream_restart_equals_one_run(spark):
     piece = F.pmod(F.xxhash64("batch_id"), F.lit(3))
     for i in range(3):
         changes.filter(piece == i).coalesce(1).write.mode("append").parquet(f"{run}/landing")
-    spec = opportunity_load_spec(f"{run}/landing", file_glob="*.parquet")
+    spec = opportunity_load_spec(f"{run}/landing")
     first = StreamingLoad(spark, spec, f"{run}/state")
 
     def stop(_batch):
@@ -48,3 +48,31 @@ def test_stream_restart_equals_one_run(spark):
     assert resumed.exceptAll(want).count() == 0 and want.exceptAll(resumed).count() == 0
     again = StreamingLoad(spark, spec, f"{run}/state").run(max_files_per_trigger=1)
     assert again.exceptAll(want).count() == 0
+
+
+def test_streams_read_a_table_stored_as_a_folder(spark, tmp_path):
+    from sluice import jobs
+
+    base = data_dir("sf0.001")
+    for name in ("opportunity_changes", "run_events"):
+        spark.read.parquet(f"{base}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (jobs.load_opportunities_scd1, jobs.load_opportunities_incremental, jobs.run_events_daily_stream):
+        one, several = job(spark, base), job(spark, str(tmp_path))
+        assert one.count() > 0
+        assert one.exceptAll(several).isEmpty() and several.exceptAll(one).isEmpty()
+
+
+def test_a_stopped_publication_leaves_the_old_version_and_the_next_succeeds(spark, tmp_path, monkeypatch):
+    from sluice.sinks.versioned import VersionedTable, VersionMarkers
+
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    table.publish(spark.range(3))
+    with monkeypatch.context() as patched:
+        patched.setattr(VersionMarkers, "create", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped")))
+        try:
+            table.publish(spark.range(5))
+        except RuntimeError:
+            pass
+    assert table.read().count() == 3
+    table.publish(spark.range(7))
+    assert table.read().count() == 7

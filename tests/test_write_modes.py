@@ -95,7 +95,7 @@ def test_bucketed_upsert_rewrites_only_touched_buckets(spark):
     after = table.manifest()
     touched = {r[0] for r in update.select(table.bucket()).collect()}
     assert after["version"] == 2
-    assert {b for b, f in after["buckets"].items() if f.startswith("v2/")} == {str(b) for b in touched}
+    assert {b for b, f in after["buckets"].items() if f != before.get(b)} == {str(b) for b in touched}
     assert all(after["buckets"][b] == f for b, f in before.items() if int(b) not in touched)
     got = dict((r.id, r.v) for r in table.read().collect())
     assert len(got) == 41 and got["k3"] == 5 and got["new"] == 7 and got["k4"] == 1
