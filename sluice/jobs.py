@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.operators.checks import raise_on_failures
 from sluice.operators.fingerprint import compare_tables, table_fingerprint
 from sluice.plans import accounts as acc
 from sluice.plans import bench
@@ -15,14 +16,17 @@ from sluice.plans import credentials
 from sluice.plans import crm
 from sluice.plans import cursors
 from sluice.plans.cursors import Watermarks
+from sluice.plans import forecasts
 from sluice.plans import hr_jobs
 from sluice.plans import itsm
 from sluice.plans import opportunities as opp
+from sluice.plans import owner_match
 from sluice.plans import pages
 from sluice.plans import runs
 from sluice.plans import staging
+from sluice.plans.directory import company_directory as directory_of
 from sluice.plans.loads import load_opportunities
-from sluice.session import new_run_dir
+from sluice.session import RunFolder, new_run_dir
 from sluice.sinks.versioned import AppendLog, PublicationLedger, VersionedTable, publish_once
 from sluice.sources.tables import DECLARED, read_landed
 from sluice.streaming.daily_counts import run_daily_event_counts
@@ -170,6 +174,12 @@ def graph_account_target(spark: SparkSession, base: str) -> DataFrame:
     return _publish(spark, "graph_accounts", acc.account_graph_target(_read(spark, base, "account_rows")))
 
 
+def account_revenue_by_industry_history(spark: SparkSession, base: str) -> DataFrame:
+    """Write all account versions with their validity, then report revenue per industry and month end."""
+    versions = _publish(spark, "account_versions", acc.account_versions(_read(spark, base, "account_rows")))
+    return acc.revenue_by_industry(versions)
+
+
 # CRM models and mart reports --------------------------------------------------------------------
 
 def _crm_inputs(spark: SparkSession, base: str):
@@ -265,6 +275,46 @@ def crm_readback_counts(spark: SparkSession, base: str) -> DataFrame:
     return stacked.groupBy("entity", "deleted").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def weighted_sales_forecast(spark: SparkSession, base: str) -> DataFrame:
+    return forecasts.weighted_sales_forecast(_mart(spark, base))
+
+
+def won_deal_forecast_error(spark: SparkSession, base: str) -> DataFrame:
+    return forecasts.won_deal_forecast_error(_read(spark, base, "opportunity_changes"))
+
+
+def _owner_match(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    folder = RunFolder(spark, "owner_match_inputs")
+    opportunities, accounts, _ = _crm_inputs(spark, base)
+    deals, accounts = folder.keep(opportunities), folder.keep(accounts)
+    return deals, accounts, _publish(spark, "owner_match", owner_match.deal_owner_match(deals, accounts))
+
+
+def graph_deal_owner_match(spark: SparkSession, base: str) -> DataFrame:
+    """Replace the target that pairs deals with accounts of the same owner and keeps the rest of both."""
+    return _owner_match(spark, base)[2]
+
+
+def graph_field_tests(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:
+    """Run all data tests declared on the owner match's fields. ``strict`` then raises one error that
+    names the failed tests, instead of returning the report."""
+    results = owner_match.field_tests(spark, *_owner_match(spark, base))
+    if strict:
+        raise_on_failures(results)
+    return results
+
+
+def company_directory(spark: SparkSession, base: str) -> DataFrame:
+    """Which of the four systems know each company name, and with how many records."""
+    envelopes = _read(spark, base, "page_envelopes")
+    return directory_of({
+        "accounts": acc.land_accounts(_read(spark, base, "account_rows")).select("account_name"),
+        "companies": pages.land_companies(envelopes)[0].select("company_name"),
+        "customers": pages.land_customers(envelopes)[0].select("company_name"),
+        "partners": stg_partners(spark, base).filter("is_company").select("partner_name"),
+    })
+
+
 def crm_sync_run(spark: SparkSession, base: str) -> DataFrame:
     """One full sync run: land the three CRM endpoints, build the models, run the tests and
     record the run with its counters (or a classified failure)."""
@@ -399,6 +449,10 @@ def offset_page_integrity(spark: SparkSession, base: str) -> DataFrame:
     return pages.offset_page_violations(_read(spark, base, "page_envelopes"))
 
 
+def extraction_completeness(spark: SparkSession, base: str) -> DataFrame:
+    return pages.extraction_completeness(_read(spark, base, "page_envelopes"))
+
+
 def cursor_chain_integrity(spark: SparkSession, base: str) -> DataFrame:
     return pages.cursor_chain_violations(_read(spark, base, "page_envelopes"))
 
@@ -445,6 +499,14 @@ def run_throughput(spark: SparkSession, base: str) -> DataFrame:
     return runs.run_throughput(_read(spark, base, "run_events"))
 
 
+def run_volume_watch(spark: SparkSession, base: str) -> DataFrame:
+    return runs.volume_watch(_read(spark, base, "run_events"))
+
+
+def run_success_objective(spark: SparkSession, base: str) -> DataFrame:
+    return runs.success_objective(_read(spark, base, "run_events"))
+
+
 def run_stage_steps(spark: SparkSession, base: str) -> DataFrame:
     return runs.stage_steps(_read(spark, base, "run_events"))
 

@@ -202,10 +202,20 @@ def apply_operations(df: DataFrame, ops: Sequence[Operation]) -> DataFrame:
 
 
 def join_inputs(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, str]], how: str) -> DataFrame:
-    """Two-input equality join on declared key pairs; null keys never match."""
+    """Two-input equality join on declared key pairs; null keys never match.
+
+    A full join is a left join plus the right rows without a match: Spark can split a key that holds many
+    rows in either of them, but not in a full outer join.
+    """
     if how not in ("inner", "left", "right", "full"):
         raise GraphWiringError(f"unknown join type {how!r}")
     if not keys:
         raise GraphWiringError("a join needs at least one key pair")
     cond = reduce(lambda a, b: a & b, [left[lk] == right[rk] for lk, rk in keys])
-    return left.join(right, on=cond, how=how)
+    if how != "full":
+        return left.join(right, on=cond, how=how)
+    found = left.select(*[F.col(lk).alias(f"_key{i}") for i, (lk, _) in enumerate(keys)]).distinct()
+    same = reduce(lambda a, b: a & b, [right[rk] == found[f"_key{i}"] for i, (_, rk) in enumerate(keys)])
+    alone = right.join(found, on=same, how="left_anti")
+    absent = [F.lit(None).cast(f.dataType).alias(f.name) for f in left.schema.fields]
+    return left.join(right, on=cond, how="left").union(alone.select(*absent, *[F.col(c) for c in right.columns]))

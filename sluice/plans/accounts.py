@@ -8,7 +8,7 @@ fields, never the values) and keeps the newest valid version per account.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions import casts
@@ -17,6 +17,7 @@ from sluice.functions.text import empty_to_null
 from sluice.operators import graph
 from sluice.operators.chains import chain_depth, chain_terminates, resolve_edges
 from sluice.operators.latest import latest_by
+from sluice.operators.ordered import ordered_scan
 from sluice.sources.tables import ACCOUNT_ROWS
 
 # Output names of the landed account columns, in output order.
@@ -174,6 +175,48 @@ def account_graph_target(rows: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB) over the landed table account_rows.
+def account_versions(rows: DataFrame) -> DataFrame:
+    """Every valid version of every account with the time until which it held (null: it still does).
+    Of versions with one system time, that of the last page and row counts."""
+    typed = typed_accounts(distinct_rows(rows))
+    valid = typed.filter((F.size("failed_fields") == 0) & F.col("system_modified_at").isNotNull())
+    cols = [dst for _, dst in ACCOUNT_RENAMES]
+    versions = latest_by(valid, ["account_id", "system_modified_at"], ["page_locator", "row_no"], cols)
+    newest_first = ordered_scan(versions, ["account_id"], [F.col("system_modified_at").desc()], lag=["system_modified_at"])
+    return newest_first.select(*cols, F.col("prev_system_modified_at").alias("valid_to"))
+
+
+def revenue_by_industry(versions: DataFrame) -> DataFrame:
+    """Accounts and their revenue per industry at the end of each month.
+
+    Each version adds to the month it begins in and takes away in the month it ends in. Summed per industry
+    and month, these steps are few; running totals over them give every month without repeating accounts.
+    """
+    last = versions.agg(F.trunc(F.max("system_modified_at"), "month").alias("m")).first()["m"]
+    begins = F.trunc("system_modified_at", "month")
+    ends = F.coalesce(F.trunc("valid_to", "month"), F.add_months(F.lit(last).cast("date"), 1))
+    held = versions.filter(~F.coalesce("is_deleted", F.lit(False)) & (begins < ends))
+    steps = held.select(
+        "industry", "annual_revenue",
+        F.explode(F.array(F.struct(begins.alias("month"), F.lit(1).alias("step")), F.struct(ends.alias("month"), F.lit(-1).alias("step")))).alias("s"),
+    ).select("industry", "annual_revenue", "s.*")
+    signed = F.when(F.col("step") > 0, F.col("annual_revenue")).otherwise(-F.col("annual_revenue"))
+    monthly = steps.groupBy("industry", "month").agg(
+        F.sum("step").alias("accounts"), F.sum(signed).alias("revenue"),
+        F.sum(F.when(F.col("annual_revenue").isNotNull(), F.col("step"))).alias("known"),
+    )
+    months = Window.partitionBy("industry").orderBy("month")
+    totals = monthly.select(
+        "industry", "month", F.lead("month").over(months).alias("until"),
+        *[F.sum(c).over(months).alias(c) for c in ["accounts", "revenue", "known"]],
+    ).filter(F.col("accounts") > 0)
+    each = F.explode(F.sequence("month", F.add_months("until", -1), F.expr("INTERVAL 1 MONTH")))
+    return totals.select(
+        each.alias("month"), "industry", "accounts",
+        F.when(F.col("known") > 0, F.col("revenue")).cast("decimal(38,9)").alias("annual_revenue"),
+    )
+
+
 TYPED_ACCOUNT_ROWS_SQL = r"""
 WITH d AS (SELECT DISTINCT ON (page_locator, row_no) * FROM account_rows),
 c AS (SELECT *,
@@ -278,3 +321,15 @@ walk(account_id, cur, steps) AS (
 SELECT account_id, CAST(CASE WHEN max(steps) > (SELECT n FROM n) THEN NULL ELSE max(steps) END AS INTEGER) AS depth
 FROM walk GROUP BY account_id
 """
+
+INDUSTRY_REVENUE_HISTORY_SQL = f"""
+WITH v AS (SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY account_id, system_modified_at ORDER BY page_locator DESC, row_no DESC) AS rn
+  FROM ({TYPED_ACCOUNT_ROWS_SQL}) WHERE len(failed_fields) = 0 AND system_modified_at IS NOT NULL) WHERE rn = 1),
+b AS (SELECT date_trunc('month', min(system_modified_at)) AS lo, date_trunc('month', max(system_modified_at)) AS hi FROM v),
+m AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS month FROM b),
+s AS (SELECT month, v.*, row_number() OVER (PARTITION BY month, account_id ORDER BY system_modified_at DESC) AS age
+  FROM m JOIN v ON v.system_modified_at < month + INTERVAL 1 MONTH)
+SELECT CAST(month AS DATE) AS month, industry, count(*) AS accounts, CAST(sum(annual_revenue) AS DECIMAL(38,9)) AS annual_revenue
+FROM s WHERE age = 1 AND is_deleted IS DISTINCT FROM true GROUP BY 1, 2
+"""

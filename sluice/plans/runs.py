@@ -22,6 +22,8 @@ STATE_COLUMNS = [
 # Failure codes that allow a safe retry of the same run id.
 RETRYABLE_CODES = ["catalog_failed", "destination_write_failed", "extraction_failed", "lease_failed", "rate_limited"]
 
+WEEK_MICROS = 7 * 24 * 3600 * 1_000_000
+
 
 def distinct_events(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["event_id"])
@@ -135,6 +137,65 @@ def stage_steps(events: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB) over run_events.
+def volume_watch(events: DataFrame) -> DataFrame:
+    """Each succeeded run's volume against its pipeline's succeeded runs of the seven days before it.
+
+    Runs are grouped by pipeline and week, and each run is also put into the week after its own: the seven
+    days before a run then lie in its own group, and no group holds more than two weeks of one pipeline.
+    """
+    state = current_state(events).filter(F.col("status").isin("succeeded", "failed"))
+    at = F.unix_micros("started_at")
+    timed = state.select("run_id", "pipeline", "status", "started_at", "affected", at.alias("at"), F.floor(at / F.lit(WEEK_MICROS)).alias("own_week"))
+    spread = timed.withColumn("week", F.explode(F.array(F.col("own_week"), F.col("own_week") + 1)))
+    group = Window.partitionBy("pipeline", "week").orderBy("at")
+    recent = group.rangeBetween(-WEEK_MICROS, -1)
+    affected = F.when(F.col("status") == "succeeded", F.col("affected"))
+    failed_at = F.when(F.col("status") == "failed", F.col("started_at"))
+    watched = spread.select(
+        "*",
+        F.count_if(F.col("status") == "succeeded").over(recent).alias("reference_runs"),
+        F.avg(affected).over(recent).alias("average_affected"),
+        F.min(affected).over(recent).alias("lowest_affected"),
+        F.max(failed_at).over(group.rangeBetween(Window.unboundedPreceding, -1)).alias("recent_failure"),
+    ).filter((F.col("week") == F.col("own_week")) & (F.col("status") == "succeeded"))
+    weeks = spread.groupBy("pipeline", "week").agg(F.max(F.when(F.col("week") == F.col("own_week"), failed_at)).alias("failure"))
+    earlier = Window.partitionBy("pipeline").orderBy("week").rangeBetween(Window.unboundedPreceding, -1)
+    past = weeks.select("pipeline", "week", F.max("failure").over(earlier).alias("past_failure"))
+    return watched.join(past, ["pipeline", "week"]).select(
+        "run_id", "pipeline", "started_at", "affected", "reference_runs", "average_affected", "lowest_affected",
+        F.when(F.col("average_affected") != 0, F.col("affected") / F.col("average_affected")).alias("volume_ratio"),
+        F.greatest("recent_failure", "past_failure").alias("last_failure_at"),
+    )
+
+
+def success_objective(events: DataFrame) -> DataFrame:
+    """Share of succeeded runs per pipeline against the objective of 99 in 100.
+
+    Runs hit by a revoked credential or a source outage do not count, nor does the newest run of a
+    pipeline while it is still running.
+    """
+    latest = latest_events(
+        events,
+        ["pipeline", "status", "started_at", "exception_chain", "http_status", "failure_stage", "stage", "error_text"],
+    )
+    code = failure_code(
+        F.col("exception_chain"), F.col("http_status"), F.coalesce("failure_stage", "stage"), F.lower("error_text")
+    )
+    excused = (F.col("status") == "failed") & code.isin("authentication_failed", "extraction_failed")
+    counted = latest.groupBy("pipeline").agg(
+        F.count_if(~excused).alias("counted"),
+        F.count_if(F.col("status") == "succeeded").alias("succeeded_runs"),
+        F.max(F.struct("started_at", "run_id", "status")).alias("newest"),
+    )
+    runs = counted.withColumn("qualifying_runs", F.col("counted") - (F.col("newest.status") == "running").cast("long"))
+    return runs.filter(F.col("qualifying_runs") > 0).select(
+        "pipeline", "qualifying_runs", "succeeded_runs",
+        (F.col("succeeded_runs") / F.col("qualifying_runs")).alias("success_rate"),
+        (F.col("succeeded_runs") * 100 >= F.col("qualifying_runs") * 99).alias("meets_objective"),
+        (F.col("qualifying_runs") < 100).alias("is_sample"),
+    )
+
+
 LATEST_EVENT_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, coalesce(pipeline_id, source_name) AS pipeline,
@@ -222,3 +283,25 @@ DAILY_EVENT_COUNTS_SQL = """
 SELECT CAST(event_at AT TIME ZONE 'UTC' AS DATE) AS day, status, count(DISTINCT event_id) AS events
 FROM run_events GROUP BY ALL
 """
+
+VOLUME_WATCH_SQL = f"""
+WITH s AS ({RUN_STATE_SQL})
+SELECT r.run_id, r.pipeline, r.started_at, r.affected, count(p.run_id) AS reference_runs,
+  avg(p.affected) AS average_affected, min(p.affected) AS lowest_affected,
+  CASE WHEN avg(p.affected) <> 0 THEN r.affected / avg(p.affected) END AS volume_ratio,
+  (SELECT max(f.started_at) FROM s f WHERE f.status = 'failed' AND f.pipeline = r.pipeline AND f.started_at < r.started_at) AS last_failure_at
+FROM s r LEFT JOIN s p ON p.status = 'succeeded' AND p.pipeline = r.pipeline
+  AND p.started_at < r.started_at AND p.started_at >= r.started_at - INTERVAL 168 HOUR
+WHERE r.status = 'succeeded' GROUP BY r.run_id, r.pipeline, r.started_at, r.affected
+"""
+
+SUCCESS_OBJECTIVE_SQL = f"""
+WITH s AS ({RUN_STATE_SQL}), c AS ({FAILURE_CODES_SQL}),
+n AS (SELECT *, row_number() OVER (PARTITION BY pipeline ORDER BY started_at DESC, run_id DESC) AS age FROM s),
+q AS (SELECT n.pipeline, n.status FROM n LEFT JOIN c USING (run_id)
+  WHERE coalesce(c.failure_code, '') NOT IN ('authentication_failed', 'extraction_failed') AND NOT (age = 1 AND n.status = 'running'))
+SELECT pipeline, count(*) AS qualifying_runs, count(*) FILTER (status = 'succeeded') AS succeeded_runs,
+  count(*) FILTER (status = 'succeeded') / count(*) AS success_rate,
+  count(*) FILTER (status = 'succeeded') * 100 >= count(*) * 99 AS meets_objective, count(*) < 100 AS is_sample
+FROM q GROUP BY pipeline
+"""
