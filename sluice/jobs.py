@@ -19,9 +19,11 @@ from sluice.plans.cursors import Watermarks
 from sluice.plans import forecasts
 from sluice.plans import hr_jobs
 from sluice.plans import itsm
+from sluice.plans import modes
 from sluice.plans import opportunities as opp
 from sluice.plans import owner_match
 from sluice.plans import pages
+from sluice.plans import resume
 from sluice.plans import runs
 from sluice.plans import staging
 from sluice.plans.directory import company_directory as directory_of
@@ -64,6 +66,11 @@ def load_opportunities_incremental(spark: SparkSession, base: str) -> DataFrame:
     return load_opportunities(spark, base, mode="incremental")
 
 
+def resume_opportunity_sync(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly syncs that each resume at the stored cursor, then a full refresh; one row per run."""
+    return resume.monthly_syncs(spark, new_run_dir(spark, "opportunity_sync"), _read(spark, base, "opportunity_changes"))
+
+
 def opportunity_keep_latest(spark: SparkSession, base: str) -> DataFrame:
     return opp.keep_latest(_read(spark, base, "opportunity_changes"))
 
@@ -350,6 +357,11 @@ def bench_scd1_replay(spark: SparkSession, base: str) -> DataFrame:
     return bench.scd1_replay(spark, new_run_dir(spark, "bench_replay"), _read(spark, base, "bench_facts"))
 
 
+def write_mode_qualification(spark: SparkSession, base: str) -> DataFrame:
+    """State of one table per write mode after the same waves, replay and late delivery."""
+    return modes.qualify_modes(spark, new_run_dir(spark, "write_modes"), _read(spark, base, "bench_facts"))
+
+
 # ITSM incidents and ERP partners ----------------------------------------------------------------
 
 def stg_incidents(spark: SparkSession, base: str) -> DataFrame:
@@ -564,6 +576,17 @@ def staging_manifest(spark: SparkSession, base: str, target_root: str | None = N
     return manifest
 
 
+def archive_page_envelopes(spark: SparkSession, base: str) -> DataFrame:
+    """Archive raw API pages as Parquet parts bounded by rows and bytes; returns the manifest.
+    A run that fails removes its own parts."""
+    run_dir = new_run_dir(spark, "page_archive")
+    try:
+        return staging.stage_parts(spark, _read(spark, base, "page_envelopes"), run_dir, max_bytes=staging.MAX_PART_BYTES)
+    except BaseException:
+        staging.remove_parts(spark, run_dir)
+        raise
+
+
 def schema_support_check(spark: SparkSession, base: str) -> DataFrame:
     """Each landed table's schema against its declaration and every target's limits."""
     rows = []

@@ -6,7 +6,7 @@ from __future__ import annotations
 import hashlib
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,6 +15,7 @@ from sluice.operators.fingerprint import normalized_text
 from sluice.sinks.versioned import VersionedTable
 
 MAX_PART_ROWS = 100_000
+MAX_PART_BYTES = 128 * 1024 * 1024
 
 
 def schema_fingerprint(schema: T.StructType) -> str:
@@ -22,9 +23,30 @@ def schema_fingerprint(schema: T.StructType) -> str:
     return hashlib.sha256(schema.json().encode("utf-8")).hexdigest()
 
 
-def stage_parts(spark: SparkSession, df: DataFrame, run_dir: str, max_rows: int = MAX_PART_ROWS) -> DataFrame:
-    """Write ``df`` as Parquet parts of at most ``max_rows`` rows under this run's folder and
-    return the manifest (part path, rows, logical bytes, compressed bytes, SHA-256).
+def with_part(df: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:
+    """Add ``staged_part``: no part has more than ``max_rows`` rows or ``max_bytes`` logical bytes, but for
+    a single larger row.
+
+    Rows are numbered and summed within the splits they are read in. A part takes the rows that start within
+    one half of ``max_bytes``; rows above that half are parts of their own.
+    """
+    half = max_bytes // 2
+    sized = df.withColumns({
+        "_split": F.spark_partition_id(), "_row": F.monotonically_increasing_id(), "_size": logical_row_size(df.schema, plain_decimal_text),
+    })
+    small = F.col("_size") <= half
+    before = Window.partitionBy("_split", small).orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    started = F.floor(F.coalesce(F.sum("_size").over(before), F.lit(0)) / half)
+    counted = F.floor(F.count(F.lit(1)).over(before) / max_rows)
+    part = F.when(small, F.concat_ws("-", "_split", started, counted)).otherwise(F.concat_ws("-", F.lit("row"), "_row"))
+    return sized.withColumn("staged_part", part).drop("_split", "_row", "_size")
+
+
+def stage_parts(
+    spark: SparkSession, df: DataFrame, run_dir: str, max_rows: int = MAX_PART_ROWS, max_bytes: int | None = None
+) -> DataFrame:
+    """Write ``df`` as Parquet parts of at most ``max_rows`` rows, and ``max_bytes`` logical bytes if given,
+    under this run's folder and return the manifest (part path, rows, logical bytes, compressed bytes, SHA-256).
 
     Parts are written with zstd; rows and logical bytes per part come from the written data
     itself (``_metadata.file_path``), sizes and checksums from the files' bytes, so the
@@ -32,7 +54,11 @@ def stage_parts(spark: SparkSession, df: DataFrame, run_dir: str, max_rows: int
     table in the run folder together with the schema fingerprint.
     """
     parts_dir = f"{run_dir}/parts"
-    df.write.option("maxRecordsPerFile", max_rows).option("compression", "zstd").mode("errorifexists").parquet(parts_dir)
+    writer = df.write
+    if max_bytes is not None:
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        writer = with_part(df, max_rows, max_bytes).repartition(tasks, "staged_part").write.partitionBy("staged_part")
+    writer.option("maxRecordsPerFile", max_rows).option("compression", "zstd").mode("errorifexists").parquet(parts_dir)
     staged = spark.read.schema(df.schema).parquet(parts_dir)
     size = logical_row_size(df.schema, plain_decimal_text)
     per_part = staged.select(F.col("_metadata.file_path").alias("part_path"), size.alias("_size")).groupBy("part_path").agg(
