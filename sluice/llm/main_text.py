@@ -6,7 +6,8 @@ themselves; the second pass decides them by the nearest decided blocks above and
 
 Elements and names are hints. Menus, footers, adverts and readers' comments are not main text; an
 article inside them is when the page has no other. In a sidebar or form only headings and what reads
-like text can be. An ``article`` or ``main`` vouches for its blocks.
+like text can be. An ``article`` or ``main`` keeps its blocks from being decided by neighbours outside it,
+but does not replace the rules.
 """
 
 from __future__ import annotations
@@ -119,8 +120,6 @@ def first_pass(every: list[Block]) -> list[bool | None]:
         place = block.place
         if block.outside():
             labels.append(False)
-        elif place.article and not place.beside:
-            labels.append(True)
         elif i not in counts:
             labels.append(False if place.beside and not block.heading else None)
         elif not known:
