@@ -207,7 +207,14 @@ def _undecided(members: DataFrame, found: DataFrame) -> DataFrame:
         F.min("component").alias("lo"), F.max("component").alias("hi"), F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).filter("lo <> hi")
     own = F.pmod(F.xxhash64("set_a", "set_b"), F.col("blocks")).cast("int")
     dealt = placed.join(mixed.select("band", "blocks"), "band").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return dealt.select("place", "band", "set_a", "set_b", "component", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    return dealt.select("place", "band", "set_a", "set_b", "component", "own", "blocks", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+
+
+def _slotted(rows: DataFrame, sets: int) -> DataFrame:
+    """Each pair of blocks of a large group in a slot of its own. Groups of one block share slots, whose
+    number follows that of the sets: a set is in no more of these groups than there are bands."""
+    shared = F.pmod(F.xxhash64("band"), F.lit(max(16, sets // 512)))
+    return rows.withColumn("slot", F.when(F.col("blocks") > 1, F.xxhash64("band", "i", "j")).otherwise(shared)).drop("blocks")
 
 
 def _hidden_pairs(rows: DataFrame, distinct: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -254,9 +261,7 @@ def _hidden_pairs(rows: DataFrame, distinct: DataFrame, sets: DataFrame, percent
         return pa.table([side(one), side(two)], ["x", "y"])
 
     short = sets.mapInArrow(halve, "set_a long, set_b long, halves binary").join(distinct.select("set_a", "set_b", "sketch"), ["set_a", "set_b"])
-    # Small groups share a task; the number of tasks follows the number of sets.
-    slots = F.pmod(F.xxhash64("band", "i", "j"), F.lit(max(16, sets.count() // 512)))
-    return rows.join(short, ["set_a", "set_b"]).withColumn("slot", slots).groupBy("slot").applyInArrow(
+    return _slotted(rows, sets.count()).join(short, ["set_a", "set_b"]).groupBy("slot").applyInArrow(
         compare, "x struct<set_a:long,set_b:long>, y struct<set_a:long,set_b:long>").distinct()
 
 

@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from sluice.llm.near_copies import near_copies, sketch, similarity, without_near_copies
+from sluice.llm.near_copies import BLOCK, _slotted, _undecided, near_copies, sketch, similarity, without_near_copies
 from sluice.llm.near_vectors import near_vectors
 from sluice.llm.neighbours import nearest_vectors
 
@@ -64,6 +64,16 @@ def test_one_document_of_each_group_stays(spark):
     assert near_copies(docs.limit(0)).count() == 0
 
 
+def test_tasks_stay_small_when_a_family_grows(spark):
+    sets = 30_000
+    members = spark.range(sets).selectExpr("id", "0 as place", "7L as band", "id as set_a", "id as set_b")
+    found = spark.range(1, sets).selectExpr("id as node", "1L as component")
+    rows = _slotted(_undecided(members, found), sets)
+    slots = rows.groupBy("slot").count().collect()
+    assert sum(r["count"] for r in slots) == sets * -(-sets // BLOCK)
+    assert max(r["count"] for r in slots) <= 3 * BLOCK
+
+
 def test_sketch_estimates_the_overlap():
     draw = np.random.default_rng(1)
     both, a, b = (draw.integers(0, 1 << 63, n, dtype=np.uint64) for n in (800, 100, 100))
