@@ -6,7 +6,7 @@ backward, to each other, and all keep the nearest they have met: neighbours of n
 likely neighbours. A query starts at its own place in the graph, looks at the neighbours of the best
 vectors found so far, and repeats this with what it found.
 
-Both work on vectors of half precision, scaled into its range, which are a quarter as large. The best
+Both work on vectors of half precision, each scaled into its range, which are a quarter as large. The best
 of each query are then compared again in double precision.
 """
 
@@ -88,9 +88,11 @@ def neighbour_graph(nodes: DataFrame, size: int, run: RunFolder, *, degree: int
 
 
 def _random_cells(nodes: DataFrame, size: int, start: int) -> DataFrame:
-    """Each node in the cell of the pivot with the largest inner product; crowded cells have parts."""
+    """Each node in the cell of the pivot nearest in direction; crowded cells have parts."""
     total = nodes.count()
     pivots = half_matrix(nodes.orderBy(F.xxhash64("id", F.lit(start)), "id").limit(int(np.clip(total // CELL, 1, 1024))).select("vector").toArrow().column("vector"), size)
+    pivots /= np.abs(pivots).max(axis=1, keepdims=True)
+    pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
 
     def assign(batches):
         for batch in batches:

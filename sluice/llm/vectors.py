@@ -6,7 +6,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def dense_rows(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -30,22 +29,25 @@ def matrix(column: pa.Array | pa.ChunkedArray, size: int) -> np.ndarray:
 
 
 def halved(rows: DataFrame, size: int) -> DataFrame:
-    """``(id, vector)`` in half precision, all divided by the largest component of any row."""
-
-    def largest(batches):
-        yield pa.RecordBatch.from_arrays([pa.array([max((np.abs(matrix(b.column("vector"), size)).max() for b in batches if b.num_rows), default=0.0)])], ["top"])
-
-    top = rows.select("vector").mapInArrow(largest, "top double").agg(F.max("top")).first()[0] or 1.0
+    """``(id, vector)`` in half precision, each vector divided by a power of two of its own, which
+    stands before its components. So no vector's digits depend on how long the others are."""
 
     def shorten(batches):
         for batch in batches:
-            short = (matrix(batch.column("vector"), size) / top).astype(np.float16)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([row.tobytes() for row in short], pa.binary())], ["id", "vector"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(packed_halves(matrix(batch.column("vector"), size)), pa.binary())], ["id", "vector"])
 
     return rows.select("id", "vector").mapInArrow(shorten, "id long, vector binary")
 
 
+def packed_halves(full: np.ndarray) -> list[bytes]:
+    power = np.frexp(np.abs(full).max(axis=1, initial=0.0))[1].astype(np.int16)
+    short = np.ldexp(full, -power[:, None].astype(np.int32)).astype(np.float16)
+    return [row.tobytes() for row in np.hstack([power[:, None], short.view(np.int16)])]
+
+
 def half_matrix(column: pa.Array | pa.ChunkedArray, size: int) -> np.ndarray:
-    """Rows of single precision from a binary column of half precision."""
+    """Rows of doubles from a binary column of half precision. Products of halves fit a double, so a
+    pair's inner product is the same in whatever task it is computed."""
     chunks = column.chunks if isinstance(column, pa.ChunkedArray) else [column]
-    return np.frombuffer(b"".join(b"".join(c.to_pylist()) for c in chunks), np.float16).reshape(-1, size).astype(np.float32)
+    data = np.frombuffer(b"".join(b"".join(c.to_pylist()) for c in chunks), np.int16).reshape(-1, size + 1)
+    return np.ldexp(data[:, 1:].copy().view(np.float16).astype(np.float64), data[:, :1].astype(np.int32))

@@ -126,3 +126,13 @@ def test_neighbour_search_recall(spark):
         hits, total = hits + len({r[1] for r in mine} & set(best)), total + 10
     assert hits / total >= 0.9
     assert nearest_vectors(table.limit(0)).count() == 0
+
+
+def test_one_huge_vector_does_not_spoil_the_others(spark):
+    draw = np.random.default_rng(3)
+    x = draw.normal(size=(400, 16))
+    x[7] *= 1e9
+    rows = nearest_vectors(spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>"), k=10).collect()
+    for q in range(0, 400, 20):
+        best = [i for i in np.argsort(-(x @ x[q])) if i != q][:10]
+        assert {r["vec_id"] for r in rows if r["query_id"] == q} == set(best)
