@@ -3,8 +3,8 @@
 The graph links every distinct vector to its nearest ones known so far. It starts from exact
 neighbours within random cells. In each round every vector introduces its neighbours, forward and
 backward, to each other, and all keep the nearest they have met: neighbours of neighbours are
-likely neighbours. A query starts at its own place in the graph, looks at the neighbours of the best
-vectors found so far, and repeats this with what it found.
+likely neighbours. Rounds end when hardly any list changes. A query starts at its own place in the graph, looks at the neighbours of the best
+vectors found so far, and repeats this until it has looked from all of the best.
 
 Both work on vectors of half precision, each scaled into its range, which are a quarter as large. The best
 of each query are then compared again in double precision.
@@ -21,11 +21,10 @@ from sluice.llm.vectors import dense_rows, half_matrix, halved, matrix
 from sluice.session import RunFolder
 
 DEGREE = 40
-ROUNDS = 3
+SETTLED = 0.002  # share of new neighbours in a round below which the graph is done
 STARTS = 3  # sets of random cells
 CELL = 4000
-BEAM = 120
-SEARCH_ROUNDS = 3
+BEAM = 200
 NEAR = "array<struct<score:double,other:long>>"
 
 
@@ -72,7 +71,7 @@ def _parse(batches):
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.diff(starts).astype(np.int32)), pa.array(found, pa.binary())], ["id", "size", "vector"])
 
 
-def neighbour_graph(nodes: DataFrame, size: int, run: RunFolder, *, degree: int = DEGREE, rounds: int = ROUNDS) -> DataFrame:
+def neighbour_graph(nodes: DataFrame, size: int, run: RunFolder, *, degree: int = DEGREE) -> DataFrame:
     """``(id, near)``: for each node its nearest known others, nearest first."""
     graph = None
     for start in range(STARTS):
@@ -80,11 +79,20 @@ def neighbour_graph(nodes: DataFrame, size: int, run: RunFolder, *, degree: int
         pairs = cells.groupBy("cell", "part").applyInArrow(_all_near(size, degree), f"id long, near {NEAR}")
         graph = pairs if graph is None else graph.unionByName(pairs)
     graph = run.keep(_merged(graph, degree))
-    for _ in range(rounds):
-        met = _introductions(nodes, graph, size, degree)
-        before, graph = graph, run.keep(_merged(graph.unionByName(met), degree))
+    while True:
+        before, graph = graph, run.keep(_merged(graph.unionByName(_introductions(nodes, graph, size, degree)), degree))
+        known = before.select("id", F.col("near.other").alias("known"))
+        fresh = F.size(F.array_except("near.other", F.coalesce("known", F.array().cast("array<long>"))))
+        new, every = graph.join(known, "id", "left").agg(F.sum(fresh), F.sum(F.size("near"))).first()
         run.drop(before)
-    return graph
+        _release_shuffles(run)
+        if (new or 0) <= SETTLED * (every or 0):
+            return graph
+
+
+def _release_shuffles(run: RunFolder) -> None:
+    """Spark deletes the shuffle files of finished rounds once the JVM has collected their plans."""
+    run.spark.sparkContext._jvm.System.gc()
 
 
 def _random_cells(nodes: DataFrame, size: int, start: int) -> DataFrame:
@@ -166,7 +174,7 @@ def _introductions(nodes: DataFrame, graph: DataFrame, size: int, degree: int) -
     return guests.join(known, "id").withColumn("bucket", groups).groupBy("bucket").applyInArrow(meet, f"id long, near {NEAR}")
 
 
-def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, size: int, k: int, run: RunFolder, *, beam: int = BEAM, rounds: int = SEARCH_ROUNDS) -> DataFrame:
+def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, size: int, k: int, run: RunFolder, *, beam: int = BEAM) -> DataFrame:
     """``(node, other, score)``: greedy graph search from each query's own node, itself included."""
     links = graph.select(F.col("id").alias("via"), F.col("near.other").alias("next"))
     vectors = nodes.select(F.col("id").alias("other"), F.col("vector").alias("theirs"))
@@ -179,8 +187,10 @@ def search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, size: int, k:
 
     best = Window.partitionBy("node").orderBy(F.desc("score"), "other")
     found = scored(queries.select("node", F.col("node").alias("other"))).withColumn("looked", F.lit(False))
-    for _ in range(rounds + 1):
+    while True:
         found = run.keep(found)
+        if found.filter("not looked").isEmpty():
+            break
         places = found.filter("not looked").join(links, F.col("other") == F.col("via")).select("node", F.explode("next").alias("other")).distinct()
         fresh = scored(places.join(found.select("node", "other"), ["node", "other"], "left_anti")).withColumn("looked", F.lit(False))
         every = found.withColumn("looked", F.lit(True)).unionByName(fresh)

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from sluice.llm import neighbours
 from sluice.llm.near_copies import BLOCK, _slotted, _undecided, near_copies, sketch, similarity, without_near_copies
 from sluice.llm.near_vectors import near_vectors
 from sluice.llm.neighbours import nearest_vectors
@@ -136,3 +137,14 @@ def test_one_huge_vector_does_not_spoil_the_others(spark):
     for q in range(0, 400, 20):
         best = [i for i in np.argsort(-(x @ x[q])) if i != q][:10]
         assert {r["vec_id"] for r in rows if r["query_id"] == q} == set(best)
+
+
+def test_neighbour_search_recall_over_several_cells(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL", 150)
+    x = np.random.default_rng(5).normal(size=(3000, 32))
+    rows = nearest_vectors(spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>"), k=20).collect()
+    hits = 0
+    for q in range(0, 3000, 20):
+        best = [i for i in np.argsort(-(x @ x[q])) if i != q][:20]
+        hits += len({r["vec_id"] for r in rows if r["query_id"] == q} & set(best))
+    assert hits >= 0.95 * 3000
