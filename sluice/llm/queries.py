@@ -11,15 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from sluice.llm.byte_pairs import encoding_digests
+from sluice.llm.filter_audit import filter_audit
 from sluice.llm.language import identify_languages
 from sluice.llm.main_text import extracted_pages
 from sluice.llm.near_copies import near_copies
 from sluice.llm.near_vectors import near_vectors
 from sluice.llm.neighbours import nearest_vectors
 from sluice.llm.packing import packed_documents
+from sluice.llm.phrases import phrases
 from sluice.llm.recurrent import document_scores
 from sluice.llm.sharding import shard_digests
 from sluice.llm.toxicity import toxic_documents
+from sluice.llm.warc import archived_pages
 from sluice.sources.tables import table_path
 
 
@@ -79,3 +82,18 @@ def vector_neighbours(spark: SparkSession, base: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled ones."""
     return toxic_documents(_read(spark, base, "documents"), _read(spark, base, "labels"))
+
+
+def archived_page_records(spark: SparkSession, base: str) -> DataFrame:
+    """Every web page's record, read back from web archives written for it."""
+    return archived_pages(_read(spark, base, "pages"))
+
+
+def document_filter_audit(spark: SparkSession, base: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order of applying them."""
+    return filter_audit(_read(spark, base, "documents"), _read(spark, base, "labels"))
+
+
+def document_phrases(spark: SparkSession, base: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return phrases(_read(spark, base, "documents"))
