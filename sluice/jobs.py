@@ -27,7 +27,7 @@ from sluice.plans import resume
 from sluice.plans import runs
 from sluice.plans import staging
 from sluice.plans.directory import company_directory as directory_of
-from sluice.plans.loads import load_opportunities
+from sluice.plans.loads import load_opportunities, load_opportunity_history, load_posting_history
 from sluice.session import RunFolder, new_run_dir
 from sluice.sinks.versioned import AppendLog, PublicationLedger, VersionedTable, publish_once
 from sluice.sources.tables import DECLARED, read_landed
@@ -76,7 +76,8 @@ def opportunity_keep_latest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def opportunity_history_scd2(spark: SparkSession, base: str) -> DataFrame:
-    return _publish(spark, "opportunity_history", opp.scd2_history(_read(spark, base, "opportunity_changes")))
+    """Stream landed batches into the stored history of every opportunity."""
+    return load_opportunity_history(spark, base, new_run_dir(spark, "opportunity_history"))
 
 
 def opportunity_snapshot_append(spark: SparkSession, base: str) -> DataFrame:
@@ -396,6 +397,11 @@ def land_job_postings(spark: SparkSession, base: str) -> DataFrame:
     return target.read()
 
 
+def job_posting_history(spark: SparkSession, base: str) -> DataFrame:
+    """Stream landed job postings into the stored history of every posting."""
+    return load_posting_history(spark, base, new_run_dir(spark, "job_posting_history"))
+
+
 def _landed_jobs(spark: SparkSession, base: str) -> DataFrame:
     return hr_jobs.land_postings(_read(spark, base, "job_postings"))[0]
 

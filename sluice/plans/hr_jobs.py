@@ -30,15 +30,20 @@ def conform_postings(postings: DataFrame) -> DataFrame:
     return distinct.withColumn("failed_fields", failed).withColumn("metadata", F.col("_canon")).drop("_canon")
 
 
-def land_postings(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Valid postings, latest per id by fetched_at then updated_at; and the quarantine."""
+def valid_postings(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All valid postings, and the quarantine."""
     conformed = conform_postings(postings)
     bad = conformed.filter(F.size("failed_fields") > 0).select("id", "fetched_at", "failed_fields")
     good = conformed.filter(F.size("failed_fields") == 0).withColumn(
         "data_compliance", F.coalesce(F.col("data_compliance"), F.array().cast(f"array<{COMPLIANCE_ITEM.simpleString()}>"))
     )
-    latest = latest_by(good, ["id"], ["fetched_at", "updated_at"], JOB_COLUMNS).select(*JOB_COLUMNS)
-    return latest, bad
+    return good, bad
+
+
+def land_postings(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid postings, latest per id by fetched_at then updated_at; and the quarantine."""
+    good, bad = valid_postings(postings)
+    return latest_by(good, ["id"], ["fetched_at", "updated_at"], JOB_COLUMNS).select(*JOB_COLUMNS), bad
 
 
 def stg_jobs(jobs: DataFrame) -> DataFrame:

@@ -1,17 +1,22 @@
-"""A current-state table split into hash buckets of its key, so an upsert rewrites only the
-buckets its batch touches.
-
-Each bucket lives in its own folder; a version is a small manifest naming the folder that
-currently holds each bucket. An upsert reads only the touched buckets, merges the batch into
-them, writes the merged buckets into a data folder of its own and publishes a new manifest in one
-atomic step; what a stopped upsert leaves behind is never read. Untouched buckets keep their folders, so an incremental batch costs its touched
-share of the table instead of the whole table, and readers see the old or the new manifest,
-never a mix.
+"""A table stored in hash buckets of its key, so an upsert rewrites only the buckets its batch touches.
+
+Buckets grow with the table by extendible hashing. A bucket is named by its depth and as many low bits
+of the key's hash; when it holds more than ``capacity`` rows it splits into buckets of a greater depth,
+while all others keep their files. However large the table becomes, an upsert reads and writes files of
+bounded size for each key range it touches.
+
+Rows that no later upsert may change, such as closed versions of a history, can be kept apart: they are
+appended, and upserts never read them.
+
+A version is a small manifest that names the folder of every bucket. An upsert writes its rows into a data
+folder of its own and publishes the next manifest in one atomic step, so readers see the old or the new
+table, never a mix, and what a stopped upsert leaves behind is never read.
 """
 
 from __future__ import annotations
 
 import json
+import math
 import uuid
 from collections.abc import Callable
 
@@ -21,30 +26,62 @@ from pyspark.sql import types as T
 
 from sluice.sinks.versioned import VersionMarkers
 
+CAPACITY = 1_000_000
+FILL = 0.7  # share of the capacity that new buckets are meant to hold
+CLOSED = "closed"
+NO_TABLE = {"version": 0, "buckets": {}, "rows": {}, "closed": [], "notes": {}}
+
+
+def depth_for(rows: int, capacity: int) -> int:
+    return max(0, math.ceil(math.log2(max(rows, 1) / (capacity * FILL))))
+
+
+class Directory:
+    """Which bucket a key belongs to: every combination of low hash bits names one bucket's depth."""
+
+    def __init__(self, buckets):
+        self.depths = {int(name.split("-")[1]): int(name.split("-")[0]) for name in buckets} or {0: 0}
+        self.bits = max(self.depths.values())
+
+    def split(self, name: str, extra: int) -> list[str]:
+        """Replace a bucket by the ``2 ** extra`` ones it splits into."""
+        depth, low = map(int, name.split("-"))
+        parts = {low | k << depth: depth + extra for k in range(1 << extra)}
+        self.depths.update(parts)
+        self.bits = max(self.bits, depth + extra)
+        return [f"{d}-{b}" for b, d in parts.items()]
+
+    def bucket(self, key: str) -> Column:
+        slots = bytearray(1 << self.bits)
+        for low, depth in self.depths.items():
+            for slot in range(low, len(slots), 1 << depth):
+                slots[slot] = depth + 1
+        code = F.xxhash64(F.col(key))
+        slot = code.bitwiseAND(F.lit(len(slots) - 1)).cast("int")
+        depth = F.ascii(F.substring(F.lit(slots), slot + 1, F.lit(1)).cast("string")) - 1
+        own = code.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), depth) - 1)
+        return F.concat_ws("-", depth, own)
+
 
 class BucketedTable:
-    def __init__(self, spark: SparkSession, root: str, key: str, schema: T.StructType, buckets: int | None = None):
+    """``closed``, if given, tells which of the merged rows are kept apart and never merged again."""
+
+    def __init__(self, spark: SparkSession, root: str, key: str, schema: T.StructType, capacity: int = CAPACITY, closed: Column | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
         self.schema = schema
+        self.capacity = capacity
+        self.closed = closed
         self._markers = VersionMarkers(spark, self.root)
-        self._Path, self._fs = self._markers._Path, self._markers._fs
-        # The bucket count is fixed when the table is first written (kept in the manifest);
-        # by default it follows the session's shuffle partitions, which a cluster sizes to
-        # its data, so one writer task per bucket writes a shuffle-partition-sized bucket.
-        stored = self.manifest().get("bucket_count")
-        self.buckets = stored or buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def bucket(self) -> Column:
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets))
 
     # manifest ---------------------------------------------------------------------------------
     def manifest(self) -> dict:
         version = self._markers.latest()
-        if version is None:
-            return {"version": 0, "buckets": {}, "bucket_count": None}
-        return json.loads(self._markers.content(version))
+        return NO_TABLE if version is None else json.loads(self._markers.content(version))
+
+    def bucket(self) -> Column:
+        return Directory(self.manifest()["buckets"]).bucket(self.key)
 
     # reads -------------------------------------------------------------------------------------
     def _read_paths(self, folders: list[str]) -> DataFrame | None:
@@ -53,36 +90,53 @@ class BucketedTable:
         return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/{f}" for f in folders])
 
     def read(self) -> DataFrame | None:
-        return self._read_paths(sorted(self.manifest()["buckets"].values()))
+        """The whole table, closed rows included."""
+        now = self.manifest()
+        return self._read_paths(sorted({*now["buckets"].values(), *now["closed"]}))
 
     # writes ------------------------------------------------------------------------------------
-    def upsert(self, batch: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> int:
-        """Merge ``batch`` into the buckets it touches (``merge(stored_rows, batch)`` returns
-        the new rows of those buckets) and publish the result as the next version."""
-        current = self.manifest()
-        if current["buckets"]:
-            touched = sorted(r[0] for r in batch.select(self.bucket().alias("b")).distinct().collect())
+    def upsert(self, batch: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame], **notes) -> int:
+        """Merge ``batch`` into the buckets it touches (``merge(stored_rows, batch)`` returns their new
+        rows) and publish the result as the next version, with ``notes`` in its manifest."""
+        now = self.manifest()
+        directory = Directory(now["buckets"])
+        if now["buckets"]:
+            touched = {r[0] for r in batch.select(directory.bucket(self.key)).distinct().collect()}
             if not touched:
-                return current["version"]
-            stored = self._read_paths([current["buckets"][str(b)] for b in touched if str(b) in current["buckets"]])
+                return now["version"]
         else:
-            touched = None  # first load: every bucket the batch writes is new
-            stored = None
+            touched = set()
+            directory.split("0-0", depth_for(batch.agg(F.approx_count_distinct(self.key)).first()[0], self.capacity))
+        stored = self._read_paths(sorted(now["buckets"][b] for b in touched if b in now["buckets"]))
         merged = merge(stored, batch).select(*[f.name for f in self.schema.fields])
-        version = current["version"] + 1
+        written = self._write(merged, directory)
+        closed = now["closed"] + [folder for name, (folder, _) in written.items() if name == CLOSED]
+        buckets = {name: at for name, at in written.items() if name != CLOSED}
+        while full := {name: at for name, at in buckets.items() if at[1] > self.capacity}:
+            for name, (_, rows) in full.items():
+                directory.split(name, max(1, depth_for(rows, self.capacity)))
+                del buckets[name]
+            buckets |= self._write(self._read_paths([folder for folder, _ in full.values()]), directory)
+        kept = {name: folder for name, folder in now["buckets"].items() if name not in touched}
+        self._markers.create(self._markers.next(), json.dumps({
+            "version": now["version"] + 1, "buckets": kept | {name: folder for name, (folder, _) in buckets.items()},
+            "rows": {name: now["rows"][name] for name in kept} | {name: rows for name, (_, rows) in buckets.items()},
+            "closed": closed, "notes": now["notes"] | notes,
+        }, sort_keys=True))
+        return now["version"] + 1
+
+    def _write(self, rows: DataFrame, directory: Directory) -> dict[str, tuple[str, int]]:
+        """Write ``rows`` by bucket; the folder and the number of rows of each."""
         folder = f"data-{uuid.uuid4().hex}"
-        merged.withColumn("_bucket", self.bucket()).repartition(self.buckets, "_bucket").write.partitionBy("_bucket").mode(
-            "errorifexists").parquet(f"{self.root}/{folder}")
-        written = {
-            st.getPath().getName().split("=", 1)[1]
-            for st in self._fs.listStatus(self._Path(f"{self.root}/{folder}"))
-            if st.isDirectory() and st.getPath().getName().startswith("_bucket=")
-        }
-        buckets = dict(current["buckets"])
-        for b in (touched if touched is not None else sorted(int(w) for w in written)):
-            if str(b) in written:
-                buckets[str(b)] = f"{folder}/_bucket={b}"
-            else:
-                buckets.pop(str(b), None)
-        self._markers.create(version, json.dumps({"version": version, "buckets": buckets, "bucket_count": self.buckets}, sort_keys=True))
-        return version
+        bucket, spread = directory.bucket(self.key), F.lit(0)
+        if self.closed is not None:  # closed rows go to one folder, but not to one task
+            bucket = F.when(self.closed, CLOSED).otherwise(bucket)
+            spread = F.when(self.closed, F.xxhash64(*[F.col(f.name) for f in self.schema.fields]) % 64).otherwise(0)
+        dealt = rows.withColumn("_bucket", bucket).repartition("_bucket", spread)
+        dealt.write.partitionBy("_bucket").mode("errorifexists").parquet(f"{self.root}/{folder}")
+        written = self.spark.read.schema(f"{self.schema_text()}, _bucket string").parquet(f"{self.root}/{folder}")
+        counts = written.groupBy("_bucket").count().collect()  # from the files' footers
+        return {r["_bucket"]: (f"{folder}/_bucket={r['_bucket']}", r["count"]) for r in counts}
+
+    def schema_text(self) -> str:
+        return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)

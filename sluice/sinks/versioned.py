@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -27,12 +28,18 @@ class VersionMarkers:
         self._Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._fs = self._Path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def latest(self) -> int | None:
+    def _numbered(self) -> dict[int, int]:
+        """Length of every marker by its number; one without content belongs to a writer that stopped."""
         folder = self._Path(self.folder)
         if not self._fs.exists(folder):
-            return None
-        names = [st.getPath().getName() for st in self._fs.listStatus(folder)]
-        return max((int(n) for n in names if n.isdigit()), default=None)
+            return {}
+        return {int(st.getPath().getName()): st.getLen() for st in self._fs.listStatus(folder) if st.getPath().getName().isdigit()}
+
+    def latest(self) -> int | None:
+        return max((n for n, length in self._numbered().items() if length), default=None)
+
+    def next(self) -> int:
+        return max(self._numbered(), default=0) + 1
 
     def content(self, version: int) -> str:
         stream = self._fs.open(self._Path(f"{self.folder}/{version}"))
@@ -44,15 +51,23 @@ class VersionMarkers:
 
     def create(self, version: int, content: str) -> None:
         """Publish a version. Fails, and changes nothing, when another writer was first."""
-        draft, final = self._Path(f"{self.folder}/.{uuid.uuid4().hex}"), self._Path(f"{self.folder}/{version}")
-        out = self._fs.create(draft, False)
+        final = self._Path(f"{self.folder}/{version}")
+        taken = RuntimeError(f"version {version} in {self.folder} was published by another writer")
+        local = self._fs.getUri().getScheme() == "file"
+        if local:  # Hadoop's local file system does not create exclusively
+            self._fs.mkdirs(final.getParent())
+            if not self.spark.sparkContext._jvm.java.io.File(final.toUri().getPath()).createNewFile():
+                raise taken
+        try:
+            out = self._fs.create(final, local)
+        except Py4JJavaError as error:
+            if "FileAlreadyExists" in error.java_exception.getClass().getName():
+                raise taken from error
+            raise
         try:
             out.write(bytearray(content.encode("utf-8")))
         finally:
             out.close()
-        if self._fs.exists(final) or not self._fs.rename(draft, final):
-            self._fs.delete(draft, False)
-            raise RuntimeError(f"version {version} in {self.folder} was published by another writer")
 
 
 class VersionedTable:
@@ -99,7 +114,7 @@ class VersionedTable:
             if len(cluster_by) > 4 or len(set(cluster_by)) != len(cluster_by):
                 raise ValueError("cluster by at most four distinct columns")
             df = df.sortWithinPartitions(*cluster_by)
-        version = (self.current_version() or 0) + 1
+        version = self._markers.next()
         folder = f"data-{uuid.uuid4().hex}"
         writer = df.write.mode("errorifexists")
         if partition_by:

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sluice.operators.latest import latest_by
-from sluice.sinks.bucketed import BucketedTable
+from sluice.sinks.bucketed import CAPACITY, BucketedTable
 from sluice.sinks.versioned import AppendLog
 from sluice.sources.tables import stream_path
 
@@ -67,7 +67,7 @@ class LoadSpec:
     source_name: str
     entity: str
     mode: str = "scd1"  # scd1 | incremental
-    buckets: int | None = None  # hash buckets of the target's key; default: shuffle partitions
+    bucket_rows: int = CAPACITY  # rows of the target in one of its files, which an upsert rewrites whole
 
 
 class StreamingLoad:
@@ -76,7 +76,7 @@ class StreamingLoad:
         self.spec = spec
         self.state_dir = state_dir.rstrip("/")
         stored_schema = T.StructType([spec.schema[c] for c in self._stored_columns_of(spec)])
-        self.target = BucketedTable(spark, f"{self.state_dir}/target", spec.key, stored_schema, spec.buckets)
+        self.target = BucketedTable(spark, f"{self.state_dir}/target", spec.key, stored_schema, spec.bucket_rows)
         self.commits = AppendLog(spark, f"{self.state_dir}/commits", COMMIT_SCHEMA)
         self.quarantine = AppendLog(spark, f"{self.state_dir}/quarantine", QUARANTINE_SCHEMA)
         self.batch_hook: Callable[[int], None] | None = None

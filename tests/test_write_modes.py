@@ -6,9 +6,12 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice.operators import writes
-from sluice.sinks.versioned import VersionedTable
+from sluice.operators.latest import latest_by
+from sluice.sinks.bucketed import BucketedTable
+from sluice.sinks.versioned import VersionedTable, VersionMarkers
 from sluice.session import new_run_dir
 
 SCHEMA = "id string, v string, cursor long, seq long"
@@ -74,28 +77,42 @@ def test_replace_keeps_previous_version_when_the_write_fails(spark):
     assert table.read().count() == 0 and table.read().schema.simpleString() == "struct<id:string,n:int>"
 
 
-def test_bucketed_upsert_rewrites_only_touched_buckets(spark):
-    from pyspark.sql import types as T
-
-    from sluice.operators.latest import latest_by
-    from sluice.sinks.bucketed import BucketedTable
-
+def test_buckets_split_when_full_and_others_keep_their_files(spark):
     schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("v", T.LongType())])
-    table = BucketedTable(spark, f"{new_run_dir(spark, 'bucket_test')}/t", "id", schema, buckets=8)
+    table = BucketedTable(spark, f"{new_run_dir(spark, 'bucket_test')}/t", "id", schema, capacity=50)
+    wanted = {}
 
     def merge(stored, incoming):
         rows = incoming if stored is None else stored.unionByName(incoming)
         return latest_by(rows, ["id"], ["v"], ["v"]).select("id", "v")
 
-    first = spark.createDataFrame([(f"k{i}", 1) for i in range(40)], schema)
-    table.upsert(first, merge)
-    before = table.manifest()["buckets"]
-    update = spark.createDataFrame([("k3", 5), ("new", 7)], schema)
-    table.upsert(update, merge)
-    after = table.manifest()
-    touched = {r[0] for r in update.select(table.bucket()).collect()}
-    assert after["version"] == 2
-    assert {b for b, f in after["buckets"].items() if f != before.get(b)} == {str(b) for b in touched}
-    assert all(after["buckets"][b] == f for b, f in before.items() if int(b) not in touched)
-    got = dict((r.id, r.v) for r in table.read().collect())
-    assert len(got) == 41 and got["k3"] == 5 and got["new"] == 7 and got["k4"] == 1
+    def load(rows):
+        before = table.manifest()
+        batch = spark.createDataFrame(rows, schema)
+        touched = {r[0] for r in batch.select(table.bucket()).collect()}
+        table.upsert(batch, merge)
+        after = table.manifest()
+        wanted.update(rows)
+        assert {r.id: r.v for r in table.read().collect()} == wanted
+        assert max(after["rows"].values()) <= 50 and sum(after["rows"].values()) == len(wanted)
+        assert all(after["buckets"][b] == folder for b, folder in before["buckets"].items() if b not in touched)
+        return before, after
+
+    load([(f"k{i}", 1) for i in range(120)])
+    first, last = load([(f"k{i}", 2) for i in range(100, 1200)])
+    assert len(last["buckets"]) > 2 * len(first["buckets"])
+    before, after = load([("k3", 5)])
+    assert sum(before["buckets"].get(b) != folder for b, folder in after["buckets"].items()) == 1
+    assert table.upsert(spark.createDataFrame([], schema), merge) == after["version"]
+
+
+def test_one_of_two_writers_publishes_a_version(spark):
+    root = f"{new_run_dir(spark, 'marker_test')}/t"
+    first, second = VersionMarkers(spark, root), VersionMarkers(spark, root)
+    assert first.latest() is None and first.next() == second.next() == 1
+    first.create(1, "a")
+    with pytest.raises(RuntimeError, match="another writer"):
+        second.create(1, "b")
+    # A writer that stopped before it wrote its marker's content leaves the table as it was.
+    first._fs.create(first._Path(f"{first.folder}/2"), False).close()
+    assert (second.latest(), second.content(1), second.next()) == (1, "a", 3)
