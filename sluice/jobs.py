@@ -29,8 +29,10 @@ from sluice.plans import staging
 from sluice.plans.directory import company_directory as directory_of
 from sluice.plans.loads import load_opportunities, load_opportunity_history, load_posting_history
 from sluice.session import RunFolder, new_run_dir
+from sluice.sinks.compared import ComparedTable, differences
 from sluice.sinks.versioned import AppendLog, PublicationLedger, VersionedTable, publish_once
 from sluice.sources.tables import DECLARED, read_landed
+from sluice.streaming import status_board
 from sluice.streaming.daily_counts import run_daily_event_counts
 
 
@@ -122,6 +124,16 @@ def opportunity_model_highwater(spark: SparkSession, base: str) -> DataFrame:
     return opp.model_highwater(_read(spark, base, "opportunity_changes"))
 
 
+def opportunity_model_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Where the incremental model has drifted from a full refresh, and in which columns."""
+    changes = _read(spark, base, "opportunity_changes")
+    root = new_run_dir(spark, "opportunity_drift")
+    full, model = ComparedTable(spark, f"{root}/full", "Id"), ComparedTable(spark, f"{root}/model", "Id")
+    full.publish(opp.replace_current(changes))
+    model.publish(opp.model_highwater(changes))
+    return differences(full, model)
+
+
 def opportunity_model_perkey(spark: SparkSession, base: str) -> DataFrame:
     return opp.model_perkey(_read(spark, base, "opportunity_changes"))
 
@@ -525,6 +537,11 @@ def run_success_objective(spark: SparkSession, base: str) -> DataFrame:
     return runs.success_objective(_read(spark, base, "run_events"))
 
 
+def run_status_board(spark: SparkSession, base: str) -> DataFrame:
+    """Stream run events into a board with the status of every pipeline."""
+    return status_board.run_status_board(spark, base, new_run_dir(spark, "run_status_board"))
+
+
 def run_stage_steps(spark: SparkSession, base: str) -> DataFrame:
     return runs.stage_steps(_read(spark, base, "run_events"))
 

@@ -10,6 +10,7 @@ FileSystem of the table path, so the same code works on HDFS, object stores and
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from py4j.protocol import Py4JJavaError
@@ -86,16 +87,15 @@ class VersionedTable:
         return self.current_version() is not None
 
     def version_path(self, version: int) -> str:
-        return f"{self.root}/{self._markers.content(version)}"
+        return f"{self.root}/{json.loads(self._markers.content(version))['folder']}"
 
     def read(self, schema: T.StructType | None = None) -> DataFrame | None:
         v = self.current_version()
         if v is None:
             return None
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self.version_path(v))
+        # Files of an empty table do not tell its columns, so the marker does.
+        found = json.loads(self._markers.content(v))
+        return self.spark.read.schema(schema or T.StructType.fromJson(found["schema"])).parquet(f"{self.root}/{found['folder']}")
 
     # writes ----------------------------------------------------------------------------------
     def publish(
@@ -122,7 +122,7 @@ class VersionedTable:
         if max_records_per_file:
             writer = writer.option("maxRecordsPerFile", max_records_per_file)
         writer.parquet(f"{self.root}/{folder}")
-        self._markers.create(version, folder)
+        self._markers.create(version, json.dumps({"folder": folder, "schema": df.schema.jsonValue()}))
         return version
 
     def append(self, df: DataFrame, partition_by: list[str] | None = None) -> int:
