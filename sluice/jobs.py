@@ -28,7 +28,9 @@ from sluice.plans import runs
 from sluice.plans import staging
 from sluice.plans.directory import company_directory as directory_of
 from sluice.plans.loads import load_opportunities, load_opportunity_history, load_posting_history
+from sluice.plans.owner_portfolio import owner_portfolio
 from sluice.session import RunFolder, new_run_dir
+from sluice.sinks.clustering import publish_clustered
 from sluice.sinks.compared import ComparedTable, differences
 from sluice.sinks.versioned import AppendLog, PublicationLedger, VersionedTable, publish_once
 from sluice.sources.tables import DECLARED, read_landed
@@ -82,22 +84,18 @@ def opportunity_history_scd2(spark: SparkSession, base: str) -> DataFrame:
     return load_opportunity_history(spark, base, new_run_dir(spark, "opportunity_history"))
 
 
-def opportunity_snapshot_append(spark: SparkSession, base: str) -> DataFrame:
-    """Append landed rows not already stored, partitioned by snapshot day; reruns add nothing."""
+def opportunity_snapshot_append(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Append landed rows not already stored under ``root``, partitioned by snapshot day; reruns add nothing."""
     changes = _read(spark, base, "opportunity_changes")
-    if changes.filter(F.col("extracted_at").isNull()).limit(1).count():
-        raise ValueError("snapshot column extracted_at is null in the batch")
-    root = new_run_dir(spark, "opportunity_snapshot")
-    table = AppendLog(spark, f"{root}/snapshots", opp.snapshot_rows(changes.limit(0)).schema)
-    batch = changes.withColumn("snapshot_date", F.to_date("extracted_at"))
-    fresh = opp.snapshot_append_rows(table.read(), batch)
-    # Range-partition on (day, batch, ordinal): each task writes a run of days, so files stay
-    # near one per day, and a day holding many rows is still split across tasks.
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    fresh.repartitionByRange(n, "snapshot_date", "batch_id", "batch_ordinal").write.mode("append").partitionBy(
-        "snapshot_date"
-    ).parquet(table.root)
-    return table.read()
+    return opp.append_snapshots(spark, changes, root or new_run_dir(spark, "opportunity_snapshot"))
+
+
+def opportunity_changes_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Publish all landed rows by month, clustered for lookups by Id, account, owner or close date, and
+    report what each month holds."""
+    table = VersionedTable(spark, f"{new_run_dir(spark, 'opportunity_changes')}/by_month")
+    publish_clustered(table, _read(spark, base, "opportunity_changes"), opp.LOOKUP_COLUMNS, time_column="extracted_at", partition="month")
+    return opp.monthly_content(table.read())
 
 
 def replace_opportunity_target(spark: SparkSession, base: str) -> DataFrame:
@@ -315,6 +313,13 @@ def graph_deal_owner_match(spark: SparkSession, base: str) -> DataFrame:
     return _owner_match(spark, base)[2]
 
 
+def graph_owner_portfolio(spark: SparkSession, base: str) -> DataFrame:
+    """Replace the target that lists every user's deals with their accounts and customers."""
+    folder = RunFolder(spark, "owner_portfolio_inputs")
+    opportunities, accounts, users = _crm_inputs(spark, base)
+    return _publish(spark, "owner_portfolio", owner_portfolio(folder.keep(opportunities), folder.keep(accounts), users))
+
+
 def graph_field_tests(spark: SparkSession, base: str, strict: bool = False) -> DataFrame:
     """Run all data tests declared on the owner match's fields. ``strict`` then raises one error that
     names the failed tests, instead of returning the report."""

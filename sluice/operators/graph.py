@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sluice.functions.text import phone_digits, trim_whitespace
+from sluice.operators.expressions import check_expression
 
 
 class GraphWiringError(ValueError):
@@ -87,7 +88,8 @@ def function(target: str, name: str, source: str) -> Mapping:
 
 
 def check_wiring(source_fields: Sequence[str], target_fields: Sequence[str], mappings: Sequence[Mapping]) -> None:
-    """Each target field mapped exactly once; mappings read declared source fields only."""
+    """Each target field mapped exactly once; mappings read declared source fields only, and their
+    expressions compute one value from one row."""
     targets = [m.target for m in mappings]
     twice = sorted({t for t in targets if targets.count(t) > 1})
     unmapped = sorted(set(target_fields) - set(targets))
@@ -98,6 +100,9 @@ def check_wiring(source_fields: Sequence[str], target_fields: Sequence[str], map
             f"mapped twice {twice}, unmapped {unmapped}, undeclared targets {unknown_target}, "
             f"undeclared sources {unknown_source}"
         )
+    for m in mappings:
+        if m.kind == "expression":
+            check_expression(m.sql, m.inputs)
 
 
 def project_source(df: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -204,18 +209,18 @@ def apply_operations(df: DataFrame, ops: Sequence[Operation]) -> DataFrame:
 def join_inputs(left: DataFrame, right: DataFrame, keys: Sequence[tuple[str, str]], how: str) -> DataFrame:
     """Two-input equality join on declared key pairs; null keys never match.
 
-    A full join is a left join plus the right rows without a match: Spark can split a key that holds many
-    rows in either of them, but not in a full outer join.
+    Right and full joins are an inner or left join plus the right rows without a match: Spark can split a key
+    that holds many rows of the left side in each of these, but not in a right or full outer join.
     """
     if how not in ("inner", "left", "right", "full"):
         raise GraphWiringError(f"unknown join type {how!r}")
     if not keys:
         raise GraphWiringError("a join needs at least one key pair")
     cond = reduce(lambda a, b: a & b, [left[lk] == right[rk] for lk, rk in keys])
-    if how != "full":
+    if how in ("inner", "left"):
         return left.join(right, on=cond, how=how)
     found = left.select(*[F.col(lk).alias(f"_key{i}") for i, (lk, _) in enumerate(keys)]).distinct()
     same = reduce(lambda a, b: a & b, [right[rk] == found[f"_key{i}"] for i, (_, rk) in enumerate(keys)])
     alone = right.join(found, on=same, how="left_anti")
     absent = [F.lit(None).cast(f.dataType).alias(f.name) for f in left.schema.fields]
-    return left.join(right, on=cond, how="left").union(alone.select(*absent, *[F.col(c) for c in right.columns]))
+    return left.join(right, on=cond, how="left" if how == "full" else "inner").union(alone.select(*absent, *[F.col(c) for c in right.columns]))

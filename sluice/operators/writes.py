@@ -115,8 +115,9 @@ def snapshot_append(
         return fresh
     stored = target
     if partition_col is not None:
-        touched = fresh.select(partition_col).distinct()
-        stored = target.join(touched, on=partition_col, how="left_semi")
+        # As values in the filter they also keep Spark from listing and reading the other partitions.
+        touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
+        stored = target.filter(F.col(partition_col).isin(touched) | (F.col(partition_col).isNull() & F.lit(None in touched)))
     cols = fresh.columns
     # Join on a hash of the whole row, then confirm column by column (null-safe), so the
     # shuffle is keyed by one long instead of every column.

@@ -19,12 +19,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions.text import trim_whitespace
 from sluice.operators.latest import latest_by
 from sluice.operators.ordered import ordered_scan
+from sluice.sinks.versioned import AppendLog
 from sluice.sources.tables import BATCH_COLUMNS, OPPORTUNITY_CHANGES, OPPORTUNITY_COLUMNS
 
 KEY = "Id"
@@ -32,6 +33,8 @@ CURSOR = "SystemModstamp"
 ARRIVAL = ["extracted_at", "batch_id", "batch_ordinal"]
 LANDED_COLUMNS = [f.name for f in OPPORTUNITY_CHANGES.fields]
 NON_KEY = [c for c in OPPORTUNITY_COLUMNS if c != KEY]
+# What users look opportunities up by; the published changes are clustered by these.
+LOOKUP_COLUMNS = [KEY, "AccountId", "OwnerId", "CloseDate"]
 # Default business key for the point lookup report (the feed's hot opportunity).
 DEFAULT_LOOKUP_KEY = "006ZZ00000001HOT"
 
@@ -169,11 +172,6 @@ def scd2_history(changes: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_rows(changes: DataFrame) -> DataFrame:
-    """Snapshot table content: every distinct landed row with its UTC snapshot day."""
-    return changes.dropDuplicates().withColumn("snapshot_date", F.to_date("extracted_at"))
-
-
 def snapshot_append_rows(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Rows of a landed batch (with ``snapshot_date``) not already stored exactly; only the
     stored partitions of the days the batch touches are compared."""
@@ -182,6 +180,34 @@ def snapshot_append_rows(stored: DataFrame | None, batch: DataFrame) -> DataFram
     return snapshot_append(stored, batch, "extracted_at", "snapshot_date")
 
 
+def append_snapshots(spark: SparkSession, changes: DataFrame, root: str) -> DataFrame:
+    """Append what is new in ``changes`` to the snapshots under ``root``; returns all of them."""
+    if changes.filter(F.col("extracted_at").isNull()).limit(1).count():
+        raise ValueError("snapshot column extracted_at is null in the batch")
+    batch = changes.withColumn("snapshot_date", F.to_date("extracted_at"))
+    table = AppendLog(spark, f"{root}/snapshots", batch.schema)
+    fresh = snapshot_append_rows(table.read(), batch)
+    # Each task writes a run of days, so files stay near one a day, and a day with many rows is split.
+    dealt = fresh.repartitionByRange("snapshot_date", "batch_id", "batch_ordinal")
+    dealt.write.mode("append").partitionBy("snapshot_date").parquet(table.root)
+    return table.read()
+
+
+def monthly_content(published: DataFrame) -> DataFrame:
+    """Rows, distinct opportunities, accounts and owners, and the extraction times of each month."""
+    return published.groupBy("month").agg(
+        F.count("*").alias("rows"), *[F.count_distinct(c).alias(n) for c, n in (("Id", "opportunities"), ("AccountId", "accounts"), ("OwnerId", "owners"))],
+        F.min("extracted_at").alias("first_extracted_at"), F.max("extracted_at").alias("last_extracted_at"))
+
+
+MONTHLY_CONTENT_SQL = """
+SELECT date_trunc('month', extracted_at)::DATE AS month, count(*) AS rows, count(DISTINCT Id) AS opportunities,
+       count(DISTINCT AccountId) AS accounts, count(DISTINCT OwnerId) AS owners,
+       min(extracted_at) AS first_extracted_at, max(extracted_at) AS last_extracted_at
+FROM opportunity_changes GROUP BY 1
+"""
+
+
 def stage_transitions(changes: DataFrame) -> DataFrame:
     """Count stage-to-stage changes per Id in arrival order (stage trimmed and lower-cased)."""
     rows = distinct_landed(changes).select(KEY, *ARRIVAL, F.lower(trim_whitespace(F.col("StageName"))).alias("stage"))
