@@ -5,6 +5,8 @@ keep ledgers or stream write under a fresh run folder inside ``spark.checkpoint.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ from sluice.plans import pages
 from sluice.plans import resume
 from sluice.plans import runs
 from sluice.plans import staging
+from sluice.plans import sync
 from sluice.plans.directory import company_directory as directory_of
 from sluice.plans.loads import load_opportunities, load_opportunity_history, load_posting_history
 from sluice.plans.owner_portfolio import owner_portfolio
@@ -212,12 +215,15 @@ def _mart(spark: SparkSession, base: str) -> DataFrame:
     return crm.build_crm(spark, new_run_dir(spark, "crm_models"), o, a, u)["fct_opportunities"]
 
 
-def build_crm_models(spark: SparkSession, base: str) -> DataFrame:
-    """Land opportunities by stream and accounts from CSV pages, then build the CRM models."""
-    opportunities = load_opportunities(spark, base, mode="scd1")
-    accounts = land_accounts_csv(spark, base)
-    users = _read(spark, base, "crm_users")
-    built = crm.build_crm(spark, new_run_dir(spark, "crm_models"), opportunities, accounts, users)
+def build_crm_models(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Land opportunities by stream and accounts from CSV pages, then build and test the CRM models.
+
+    Test results, governed metrics and the run's record are kept under ``root``.
+    """
+    root = root or new_run_dir(spark, "crm_models")
+    with sync.recorded_run(spark, root, uuid.uuid4().hex) as run:
+        opportunities, accounts = load_opportunities(spark, base, mode="scd1"), land_accounts_csv(spark, base)
+        built = sync.build_models(spark, root, run, opportunities, accounts, _read(spark, base, "crm_users"))
     return built["fct_opportunities"]
 
 
@@ -340,12 +346,15 @@ def company_directory(spark: SparkSession, base: str) -> DataFrame:
     })
 
 
-def crm_sync_run(spark: SparkSession, base: str) -> DataFrame:
-    """One full sync run: land the three CRM endpoints, build the models, run the tests and
-    record the run with its counters (or a classified failure)."""
-    from sluice.plans.sync import run_crm_sync
+def crm_sync_run(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """One full sync run of the CRM; its final record, with counters or a classified failure."""
+    return sync.run_crm_sync(spark, base, root or new_run_dir(spark, "crm_sync"), uuid.uuid4().hex)
+
 
-    return run_crm_sync(spark, base, new_run_dir(spark, "crm_sync"))
+def sync_all_sources(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """The nightly run over all nine endpoints; what each loaded and the cursor it left. Runs that share
+    ``root`` continue from each other."""
+    return sync.sync_all(spark, base, root or new_run_dir(spark, "nightly_sync"), uuid.uuid4().hex)
 
 
 # Benchmark workload -----------------------------------------------------------------------------

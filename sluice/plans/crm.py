@@ -18,6 +18,7 @@ from sluice.operators.ordered import ordered_scan
 from sluice.plans.accounts import LANDED_ACCOUNTS_SQL
 from sluice.plans.models import Model, ModelRunner
 from sluice.plans.opportunities import SCD1_CURRENT_OPPORTUNITIES_SQL
+from sluice.sinks.versioned import VersionedTable
 
 STG_USERS_SQL = """
 SELECT Id AS user_id, Name AS user_name, Alias AS user_alias, UserType AS user_type, IsActive AS is_active
@@ -67,6 +68,19 @@ def build_crm(spark: SparkSession, root: str, opportunities: DataFrame, accounts
     return runner.build(CRM_MODELS)
 
 
+def build_and_check(spark: SparkSession, root: str, opportunities: DataFrame, accounts: DataFrame, users: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Build the models, then run all data tests and evaluate the governed metrics.
+
+    Test results and metrics are published under ``root``. Returns the models and the test results.
+    """
+    built = build_crm(spark, root, opportunities, accounts, users)
+    mart = built["fct_opportunities"]
+    tests, metrics = VersionedTable(spark, f"{root}/test_results"), VersionedTable(spark, f"{root}/metrics")
+    tests.publish(mart_test_results(spark, mart, accounts, users))
+    metrics.publish(governed_metrics(mart))
+    return built, tests.read()
+
+
 def mart_checks(mart: DataFrame, accounts: DataFrame, users: DataFrame) -> list[checks.Check]:
     """The eight declared tests of the opportunity mart."""
     m = "fct_opportunities"

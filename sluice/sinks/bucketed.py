@@ -98,6 +98,7 @@ class BucketedTable:
     def upsert(self, batch: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame], **notes) -> int:
         """Merge ``batch`` into the buckets it touches (``merge(stored_rows, batch)`` returns their new
         rows) and publish the result as the next version, with ``notes`` in its manifest."""
+        number = self._markers.next()  # taken before the manifest is read, so a version in between makes this one fail
         now = self.manifest()
         directory = Directory(now["buckets"])
         if now["buckets"]:
@@ -118,7 +119,7 @@ class BucketedTable:
                 del buckets[name]
             buckets |= self._write(self._read_paths([folder for folder, _ in full.values()]), directory)
         kept = {name: folder for name, folder in now["buckets"].items() if name not in touched}
-        self._markers.create(self._markers.next(), json.dumps({
+        self._markers.create(number, json.dumps({
             "version": now["version"] + 1, "buckets": kept | {name: folder for name, (folder, _) in buckets.items()},
             "rows": {name: now["rows"][name] for name in kept} | {name: rows for name, (_, rows) in buckets.items()},
             "closed": closed, "notes": now["notes"] | notes,

@@ -12,18 +12,13 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.sinks.versioned import VersionedTable
+from sluice.sinks.versioned import VersionedTable, row_digest
 
 LEAF_ROWS = 10_000
 FOLDER_BITS = 10  # at most 1,024 folders, whose names the comparison collects
 PLACE = ("_folder", "_leaf")
 
 
-def row_digest(columns: list[str]) -> Column:
-    """A hash of a row's values that also tells which of them are null, as a number that can be summed."""
-    return F.xxhash64(*[F.col(c) for c in columns], *[F.col(c).isNull() for c in columns]).cast("decimal(38,0)")
-
-
 def leaf(key: str, bits: int) -> Column:
     return F.call_function("shiftrightunsigned", F.xxhash64(F.col(key)), F.lit(64 - bits)) if bits else F.lit(0).cast("long")
 
@@ -43,8 +38,7 @@ class ComparedTable:
         folder = leaf(self.key, min(bits, FOLDER_BITS))
         placed = rows.withColumns({"_folder": folder, "_leaf": leaf(self.key, bits)})
         version = self.data.publish(placed.repartitionByRange("_leaf").sortWithinPartitions("_leaf"), partition_by=["_folder"])
-        columns = [c for c in rows.columns]
-        digests = self.data.read().groupBy(*PLACE).agg(F.count("*").alias("rows"), F.sum(row_digest(columns)).alias("digest"))
+        digests = self.data.read().groupBy(*PLACE).agg(F.count("*").alias("rows"), F.sum(row_digest(rows.columns)).alias("digest"))
         self.tree.publish(digests.withColumns({"bits": F.lit(bits), "version": F.lit(version)}))
 
     def read(self) -> DataFrame:

@@ -14,12 +14,22 @@ import json
 import uuid
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 VERSIONS = "_versions"
 
 
+class VersionTaken(RuntimeError):
+    """Another writer published this version first."""
+
+
+def row_digest(columns: list[str]) -> Column:
+    """A hash of a row's values that also tells which of them are null, as a number that can be summed."""
+    return F.xxhash64(*[F.col(c) for c in columns], *[F.col(c).isNull() for c in columns]).cast("decimal(38,0)")
+
+
 class VersionMarkers:
     """The markers of a table: files named by version number, each created once and never changed."""
 
@@ -53,7 +63,7 @@ class VersionMarkers:
     def create(self, version: int, content: str) -> None:
         """Publish a version. Fails, and changes nothing, when another writer was first."""
         final = self._Path(f"{self.folder}/{version}")
-        taken = RuntimeError(f"version {version} in {self.folder} was published by another writer")
+        taken = VersionTaken(f"version {version} in {self.folder} was published by another writer")
         local = self._fs.getUri().getScheme() == "file"
         if local:  # Hadoop's local file system does not create exclusively
             self._fs.mkdirs(final.getParent())
@@ -71,6 +81,11 @@ class VersionMarkers:
             out.close()
 
 
+    def remove(self, folder: str) -> None:
+        """Remove a data folder that the caller wrote and does not publish."""
+        self._fs.delete(self._Path(f"{self.folder.rsplit('/', 1)[0]}/{folder}"), True)
+
+
 class VersionedTable:
     """A table folder ``root`` holding data folders and the markers of its versions."""
 
@@ -125,6 +140,20 @@ class VersionedTable:
         self._markers.create(version, json.dumps({"folder": folder, "schema": df.schema.jsonValue()}))
         return version
 
+    def publish_changes(self, df: DataFrame) -> int:
+        """Publish ``df`` unless the current version holds the same rows; returns the version that does."""
+        version, folder = self._markers.next(), f"data-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
+        written = self.spark.read.schema(df.schema).parquet(f"{self.root}/{folder}")
+        digest = [str(x) for x in written.agg(F.count("*"), F.sum(row_digest(df.columns))).first()]
+        current = self.current_version()
+        about = {"schema": df.schema.jsonValue(), "digest": digest}
+        if current is not None and about.items() <= json.loads(self._markers.content(current)).items():
+            self._markers.remove(folder)
+            return current
+        self._markers.create(version, json.dumps({"folder": folder, **about}))
+        return version
+
     def append(self, df: DataFrame, partition_by: list[str] | None = None) -> int:
         """Publish the current version plus ``df`` as a new version (copy-on-write append)."""
         current = self.read()
@@ -171,8 +200,6 @@ class PublicationLedger:
         self.log = AppendLog(spark, root, LEDGER_SCHEMA)
 
     def published_version(self, target: str, schema_fingerprint: str, content_digest: str) -> int | None:
-        from pyspark.sql import functions as F
-
         hit = (
             self.log.read()
             .filter((F.col("target") == target) & (F.col("schema_fingerprint") == schema_fingerprint)
