@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators.checks import raise_on_failures
+from sluice.operators.metrics import evaluate_metrics
 from sluice.operators.fingerprint import compare_tables, table_fingerprint
 from sluice.plans import accounts as acc
 from sluice.plans import bench
 from sluice.plans import credentials
 from sluice.plans import crm
 from sluice.plans import cursors
-from sluice.plans.cursors import Watermarks
 from sluice.plans import forecasts
 from sluice.plans import hr_jobs
 from sluice.plans import itsm
@@ -45,16 +45,6 @@ def _read(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_landed(spark, base, name)
 
 
-def _commit_cursor(spark: SparkSession, root: str, source: str, entity: str, table: DataFrame, cursor: str) -> None:
-    """After a write: commit the table's greatest cursor as the entity's new watermark
-    (compare-and-set against the stored one; it never moves back)."""
-    store = Watermarks(spark, f"{root}/watermarks")
-    seen = table.agg(F.max(cursor).cast("string").alias("m")).first()["m"]
-    stored = store.get(source, entity)
-    if seen is not None and (stored is None or seen > stored):
-        store.commit(source, entity, stored, seen)
-
-
 def _publish(spark: SparkSession, job: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
     table = VersionedTable(spark, f"{new_run_dir(spark, job)}/target")
     table.publish(df, partition_by=partition_by)
@@ -153,15 +143,9 @@ def count_endpoint_estimate(spark: SparkSession, base: str) -> DataFrame:
 
 # Accounts ---------------------------------------------------------------------------------------
 
-def land_accounts_csv(spark: SparkSession, base: str) -> DataFrame:
-    """Land CSV account pages: quarantine failing rows, publish the newest valid versions."""
-    rows = _read(spark, base, "account_rows")
-    root = new_run_dir(spark, "accounts")
-    VersionedTable(spark, f"{root}/quarantine").publish(acc.cast_quarantine(rows))
-    target = VersionedTable(spark, f"{root}/accounts")
-    target.publish(acc.land_accounts(rows))
-    _commit_cursor(spark, root, "crm_csv", "accounts", target.read(), "system_modified_at")
-    return target.read()
+def land_accounts_csv(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Land CSV account pages: quarantine failing rows, publish the newest valid versions, commit the cursor."""
+    return sync.land(spark, base, root or new_run_dir(spark, "accounts"), "accounts")
 
 
 def account_cast_quarantine(spark: SparkSession, base: str) -> DataFrame:
@@ -413,14 +397,9 @@ def partner_incremental_read(spark: SparkSession, base: str) -> DataFrame:
 
 # Job board and HR reports -----------------------------------------------------------------------
 
-def land_job_postings(spark: SparkSession, base: str) -> DataFrame:
-    good, bad = hr_jobs.land_postings(_read(spark, base, "job_postings"))
-    root = new_run_dir(spark, "job_postings")
-    VersionedTable(spark, f"{root}/quarantine").publish(bad)
-    target = VersionedTable(spark, f"{root}/jobs")
-    target.publish(good)
-    _commit_cursor(spark, root, "job_board", "jobs", target.read(), "updated_at")
-    return target.read()
+def land_job_postings(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Land nested job postings: quarantine what breaks the schema, publish the latest of each."""
+    return sync.land(spark, base, root or new_run_dir(spark, "job_postings"), "jobs")
 
 
 def job_posting_history(spark: SparkSession, base: str) -> DataFrame:
@@ -432,12 +411,20 @@ def _landed_jobs(spark: SparkSession, base: str) -> DataFrame:
     return hr_jobs.land_postings(_read(spark, base, "job_postings"))[0]
 
 
-def stg_jobs(spark: SparkSession, base: str) -> DataFrame:
-    return hr_jobs.stg_jobs(_landed_jobs(spark, base))
+def stg_jobs(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Staged job postings. Their data tests and the published job count are kept under ``root``."""
+    root = root or new_run_dir(spark, "staged_jobs")
+    staged = VersionedTable(spark, f"{root}/stg_jobs")
+    staged.publish(hr_jobs.stg_jobs(_landed_jobs(spark, base)))
+    tests = VersionedTable(spark, f"{root}/test_results")
+    tests.publish(hr_jobs.stg_jobs_checks(spark, staged.read()))
+    VersionedTable(spark, f"{root}/metrics").publish(evaluate_metrics(staged.read(), [hr_jobs.PUBLISHED_JOB_COUNT]))
+    raise_on_failures(tests.read())
+    return staged.read()
 
 
 def job_board_metrics(spark: SparkSession, base: str) -> DataFrame:
-    return hr_jobs.job_board_metrics(stg_jobs(spark, base))
+    return hr_jobs.job_board_metrics(hr_jobs.stg_jobs(_landed_jobs(spark, base)))
 
 
 def graph_jobs_target(spark: SparkSession, base: str) -> DataFrame:
@@ -448,14 +435,9 @@ def job_compliance_flatten(spark: SparkSession, base: str) -> DataFrame:
     return hr_jobs.compliance_flatten(_landed_jobs(spark, base))
 
 
-def land_workers(spark: SparkSession, base: str) -> DataFrame:
-    rows = _read(spark, base, "worker_rows")
-    root = new_run_dir(spark, "workers")
-    VersionedTable(spark, f"{root}/quarantine").publish(hr_jobs.worker_quarantine(rows))
-    target = VersionedTable(spark, f"{root}/workers")
-    target.publish(hr_jobs.land_workers(rows))
-    _commit_cursor(spark, root, "hr_report", "workers", target.read(), "updated_at")
-    return target.read()
+def land_workers(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Land HR report rows: quarantine failing casts, publish the latest row per worker."""
+    return sync.land(spark, base, root or new_run_dir(spark, "workers"), "workers")
 
 
 def worker_cast_quarantine(spark: SparkSession, base: str) -> DataFrame:
@@ -468,25 +450,16 @@ def worker_name_groups(spark: SparkSession, base: str) -> DataFrame:
 
 # Paged API feeds ---------------------------------------------------------------------------------
 
-def land_company_pages(spark: SparkSession, base: str) -> DataFrame:
-    good, bad = pages.land_companies(_read(spark, base, "page_envelopes"))
-    root = new_run_dir(spark, "companies")
-    VersionedTable(spark, f"{root}/quarantine").publish(bad)
-    target = VersionedTable(spark, f"{root}/companies")
-    target.publish(good)
-    _commit_cursor(spark, root, "crm_api", "companies", target.read(), "updated_at")
-    return target.read()
+def land_company_pages(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Land the companies feed: quarantine records that break the schema, publish the latest of each."""
+    return sync.land(spark, base, root or new_run_dir(spark, "companies"), "companies")
 
 
-def land_customer_pages(spark: SparkSession, base: str) -> DataFrame:
-    envelopes = _read(spark, base, "page_envelopes")
-    good, bad = pages.land_customers(envelopes)
-    root = new_run_dir(spark, "customers")
-    VersionedTable(spark, f"{root}/page_checks").publish(pages.offset_page_violations(envelopes))
-    VersionedTable(spark, f"{root}/quarantine").publish(bad)
-    target = VersionedTable(spark, f"{root}/customers")
-    target.publish(good)
-    return target.read()
+def land_customer_pages(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Land the customers feed and record the faults of its pages."""
+    root = root or new_run_dir(spark, "customers")
+    VersionedTable(spark, f"{root}/page_checks").publish(pages.offset_page_violations(_read(spark, base, "page_envelopes")))
+    return sync.land(spark, base, root, "customers")
 
 
 def offset_page_integrity(spark: SparkSession, base: str) -> DataFrame:

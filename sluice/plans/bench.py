@@ -1,7 +1,7 @@
 """Star-schema transform workload over the benchmark facts and dimensions.
 
-Facts land in SCD1 mode keyed by id in two waves (updated_at 1, then 2). Four models follow:
-``scan_records`` (the landed facts), ``joined_records`` (facts with a dimension),
+Facts land in SCD1 mode keyed by id, in one wave for each updated_at. Four models follow:
+``scan_records`` (the landed facts), ``joined_records`` (facts with a dimension, a table that the others read),
 ``aggregate_records`` (sum and count per category, a table) and ``incremental_records`` (an
 incremental copy of the joined facts, high-water form on updated_at). Models and their data
 tests run after each wave.
@@ -11,13 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice.operators import checks
 from sluice.operators.fingerprint import table_fingerprint
 from sluice.operators.writes import scd1_upsert
 from sluice.plans.models import Model, ModelRunner
-from sluice.sinks.versioned import VersionedTable
+from sluice.sinks.versioned import AppendLog, VersionedTable
 
+TEST_RESULTS = T.StructType([
+    T.StructField("round", T.IntegerType()), T.StructField("test_name", T.StringType()), T.StructField("failures", T.LongType()),
+    T.StructField("passed", T.BooleanType()),
+])
 FACT_COLUMNS = ["id", "dimension_id", "amount", "updated_at"]
 # The ten benchmark categories as the landed dimension table names them.
 BENCH_CATEGORIES = [f"category_{i:02d}" for i in range(10)]
@@ -28,7 +33,7 @@ BENCH_MODELS = [
         "joined_records",
         """SELECT f.id, d.category, f.amount, f.updated_at
            FROM scan_records f JOIN raw_dimensions d ON f.dimension_id = d.dimension_id""",
-        "view", ["scan_records", "raw_dimensions"],
+        "table", ["scan_records", "raw_dimensions"],
     ),
     Model(
         "aggregate_records",
@@ -41,8 +46,10 @@ BENCH_MODELS = [
 ]
 
 
-def waves(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return facts.filter(F.col("updated_at") == 1), facts.filter(F.col("updated_at") == 2)
+def waves(facts: DataFrame) -> list[DataFrame]:
+    """The deliveries of the facts, one for each ``updated_at``, in order."""
+    times = [r[0] for r in facts.select("updated_at").distinct().orderBy("updated_at").collect()]
+    return [facts.filter(F.col("updated_at").eqNullSafe(F.lit(t))) for t in times]
 
 
 def land_wave(table: VersionedTable, wave: DataFrame) -> DataFrame:
@@ -65,20 +72,21 @@ def model_checks(spark: SparkSession, built: dict[str, DataFrame]) -> DataFrame:
 
 
 def run_workload(spark: SparkSession, root: str, facts: DataFrame, dimensions: DataFrame) -> dict[str, DataFrame]:
-    """Land wave 1, build and test; land wave 2, build and test. Returns the final models
-    plus ``tests`` (results of the second round) and ``raw_facts``."""
+    """Land each wave, then build and test the models. Returns the final models plus ``raw_facts`` and
+    ``tests``, the published results of every round."""
     raw = VersionedTable(spark, f"{root}/raw_facts")
     runner = ModelRunner(spark, f"{root}/models")
     runner.register_source("raw_dimensions", dimensions)
     built: dict[str, DataFrame] = {}
-    results = None
-    for wave in waves(facts):
+    tests = AppendLog(spark, f"{root}/tests", TEST_RESULTS)
+    for number, wave in enumerate(waves(facts), 1):
         landed = land_wave(raw, wave)
         runner.register_source("raw_facts", landed)
         built = runner.build(BENCH_MODELS)
-        results = model_checks(spark, built)
+        results = spark.createDataFrame([(number, *r) for r in model_checks(spark, built).collect()], TEST_RESULTS)
+        tests.append(results)
         checks.raise_on_failures(results)
-    built["tests"] = results
+    built["tests"] = tests.read()
     built["raw_facts"] = raw.read()
     return built
 
@@ -105,16 +113,17 @@ class ReplayMismatch(AssertionError):
 
 
 def scd1_replay(spark: SparkSession, root: str, facts: DataFrame) -> DataFrame:
-    """Two SCD1 waves, then the second wave again; the replay must leave the table identical."""
+    """All SCD1 waves, then the last one again; the replay must leave the table identical."""
     table = VersionedTable(spark, f"{root}/facts")
-    w1, w2 = waves(facts)
-    land_wave(table, w1)
-    before = land_wave(table, w2)
+    deliveries = waves(facts)
+    for wave in deliveries:
+        land_wave(table, wave)
+    before = table.read()
     fp_before = table_fingerprint(before).collect()[0]
-    after = land_wave(table, w2)
+    after = land_wave(table, deliveries[-1])
     fp_after = table_fingerprint(after).collect()[0]
     if fp_before != fp_after:
-        raise ReplayMismatch("replaying the second wave changed the table")
+        raise ReplayMismatch("replaying the last wave changed the table")
     return after
 
 

@@ -9,6 +9,7 @@ its tables and cursors as they should be and changes neither.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -154,6 +155,15 @@ def sync_endpoint(spark: SparkSession, base: str, root: str, endpoint: Endpoint,
     return stored, (run.run_id, endpoint.name, loaded, quarantined, watermarks.get(endpoint.source, endpoint.name))
 
 
+def land(spark: SparkSession, base: str, root: str, name: str) -> DataFrame:
+    """A recorded run over one endpoint; returns its table."""
+    endpoint = next(e for e in ENDPOINTS if e.name == name)
+    with recorded_run(spark, root, uuid.uuid4().hex) as run:
+        stored, result = sync_endpoint(spark, base, root, endpoint, run)
+        AppendLog(spark, f"{root}/endpoint_results", ENDPOINT_RESULT).append(spark.createDataFrame([result], ENDPOINT_RESULT))
+    return stored
+
+
 def build_models(spark: SparkSession, root: str, run: Run, opportunities: DataFrame, accounts: DataFrame, users: DataFrame) -> dict[str, DataFrame]:
     """The transform stage of a run. Failed data tests end the run as failed; the models are there all the same."""
     run.enter("transform")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice import jobs
-from sluice.plans import sync
+from sluice.plans import bench, sync
 from sluice.plans.cursors import WatermarkConflict
 from sluice.session import new_run_dir
 from sluice.sinks.versioned import AppendLog, VersionedTable
@@ -57,3 +57,26 @@ def test_building_the_models_records_tests_and_metrics(spark):
     assert VersionedTable(spark, f"{root}/test_results").read().filter("passed").count() == 8
     total = VersionedTable(spark, f"{root}/metrics").read().agg(F.max("active_opportunity_count")).first()[0]
     assert total == mart.select("opportunity_id").distinct().count()
+
+
+def test_landing_jobs_record_rows_and_cursor(spark):
+    base, root = data_dir("odd"), new_run_dir(spark, "land_test")
+    accounts = jobs.land_accounts_csv(spark, base, root)
+    found = AppendLog(spark, f"{root}/endpoint_results", sync.ENDPOINT_RESULT).read().first()
+    assert (found["loaded_rows"], found["quarantined"]) == (accounts.count(), jobs.account_cast_quarantine(spark, base).count())
+    newest = accounts.agg(F.max("system_modified_at")).first()[0]
+    assert found["committed_cursor"] == newest.strftime("%Y-%m-%dT%H:%M:%S.%fZ")
+    last = records(spark, root).orderBy(F.col("step").desc()).first()
+    assert (last["status"], last["endpoints"], last["affected"]) == ("succeeded", 1, accounts.count())
+
+
+def test_staged_jobs_and_benchmark_publish_their_tests(spark):
+    base, root = data_dir("sf0.01"), new_run_dir(spark, "staged_test")
+    staged = jobs.stg_jobs(spark, base, root)
+    assert VersionedTable(spark, f"{root}/test_results").read().filter("passed").count() == 3
+    assert VersionedTable(spark, f"{root}/metrics").read().first()["published_job_count"] == staged.count()
+    facts = read_landed(spark, base, "bench_facts")
+    late = facts.limit(5).withColumn("updated_at", F.lit(7).cast("long"))
+    built = bench.run_workload(spark, f"{root}/bench", facts.unionByName(late), read_landed(spark, base, "bench_dimensions"))
+    assert {tuple(r) for r in built["tests"].groupBy("round", "passed").count().collect()} == {(1, True, 8), (2, True, 8), (3, True, 8)}
+    assert built["raw_facts"].filter("updated_at = 7").count() == late.select("id").distinct().count()
