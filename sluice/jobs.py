@@ -23,6 +23,7 @@ from sluice.plans import hr_jobs
 from sluice.plans import itsm
 from sluice.plans import modes
 from sluice.plans import opportunities as opp
+from sluice.plans import outages
 from sluice.plans import owner_match
 from sluice.plans import pages
 from sluice.plans import resume
@@ -444,6 +445,11 @@ def worker_cast_quarantine(spark: SparkSession, base: str) -> DataFrame:
     return hr_jobs.worker_quarantine(_read(spark, base, "worker_rows"))
 
 
+def worker_pay_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Every change of a worker's base pay across HR reports."""
+    return hr_jobs.pay_changes(_read(spark, base, "worker_rows"))
+
+
 def worker_name_groups(spark: SparkSession, base: str) -> DataFrame:
     return hr_jobs.worker_name_groups(hr_jobs.land_workers(_read(spark, base, "worker_rows")))
 
@@ -529,6 +535,11 @@ def run_status_board(spark: SparkSession, base: str) -> DataFrame:
     return status_board.run_status_board(spark, base, new_run_dir(spark, "run_status_board"))
 
 
+def run_outages(spark: SparkSession, base: str) -> DataFrame:
+    """Unbroken series of unsuccessful runs of each pipeline, and how long they lasted."""
+    return outages.run_outages(_read(spark, base, "run_events"))
+
+
 def run_stage_steps(spark: SparkSession, base: str) -> DataFrame:
     return runs.stage_steps(_read(spark, base, "run_events"))
 

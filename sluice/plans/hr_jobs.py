@@ -11,6 +11,7 @@ from sluice.functions.text import nfc, trim_whitespace
 from sluice.operators import checks, graph
 from sluice.operators.latest import latest_by
 from sluice.operators.metrics import Metric
+from sluice.operators.ordered import last_known, ordered_scan
 from sluice.sources.tables import COMPLIANCE_ITEM
 
 JOB_COLUMNS = [
@@ -118,6 +119,23 @@ def land_workers(rows: DataFrame) -> DataFrame:
     return latest_by(valid, ["worker_id"], ["updated_at", "report_run", "row_no"], WORKER_COLUMNS).select(*WORKER_COLUMNS)
 
 
+def pay_changes(rows: DataFrame) -> DataFrame:
+    """Every change of a worker's base pay, in the order of the reports.
+
+    A report that leaves a value out changes nothing: the last one known still holds. A worker's first
+    known pay is no change.
+    """
+    order = ["updated_at", "report_run", "row_no"]
+    valid = typed_workers(rows).filter(F.size("failed_fields") == 0)
+    known = last_known(valid, ["worker_id"], order, ["business_title", "organization_id"])
+    paid = ordered_scan(known.filter(F.col("base_pay").isNotNull()), ["worker_id"], order, lag=["base_pay"])
+    before, now = F.col("prev_base_pay"), F.col("base_pay")
+    percent = F.lit(100.0) * (now - before).cast("double") / F.nullif(before.cast("double"), F.lit(0.0))
+    return paid.filter(F.col("has_prev") & (before != now)).select(
+        "report_run", "row_no", "worker_id", F.col("updated_at").alias("changed_at"), before.alias("previous_pay"), now.alias("new_pay"),
+        percent.alias("change_percent"), F.col("last_business_title").alias("business_title"), F.col("last_organization_id").alias("organization_id"))
+
+
 def worker_name_groups(workers: DataFrame) -> DataFrame:
     named = workers.filter(F.col("preferred_name").isNotNull())
     key = trim_whitespace(nfc(F.col("preferred_name")))
@@ -196,3 +214,16 @@ SELECT regexp_replace(nfc_normalize(preferred_name), '^\\s+|\\s+$', '', 'g') AS
   count(DISTINCT preferred_name) AS spellings
 FROM ({LANDED_WORKERS_SQL}) WHERE preferred_name IS NOT NULL GROUP BY 1
 """
+
+PAY_CHANGES_SQL = f"""
+WITH w AS (
+  SELECT *, last_value(business_title IGNORE NULLS) OVER so_far AS title, last_value(organization_id IGNORE NULLS) OVER so_far AS organization,
+         last_value(base_pay IGNORE NULLS) OVER (PARTITION BY worker_id ORDER BY updated_at, report_run, row_no
+                                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_pay
+  FROM ({TYPED_WORKERS_SQL}) WHERE len(failed_fields) = 0
+  WINDOW so_far AS (PARTITION BY worker_id ORDER BY updated_at, report_run, row_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT report_run, row_no, worker_id, updated_at AS changed_at, previous_pay, base_pay AS new_pay,
+       100.0 * (base_pay - previous_pay)::DOUBLE / nullif(previous_pay::DOUBLE, 0) AS change_percent,
+       title AS business_title, organization AS organization_id
+FROM w WHERE base_pay <> previous_pay
+"""
