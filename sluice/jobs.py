@@ -445,6 +445,11 @@ def worker_cast_quarantine(spark: SparkSession, base: str) -> DataFrame:
     return hr_jobs.worker_quarantine(_read(spark, base, "worker_rows"))
 
 
+def reland_quarantined_workers(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Repair the HR rows that landing put in quarantine and land them with the others."""
+    return hr_jobs.reland_quarantine(spark, _read(spark, base, "worker_rows"), root or new_run_dir(spark, "reland_workers"))
+
+
 def worker_pay_changes(spark: SparkSession, base: str) -> DataFrame:
     """Every change of a worker's base pay across HR reports."""
     return hr_jobs.pay_changes(_read(spark, base, "worker_rows"))

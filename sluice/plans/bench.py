@@ -17,7 +17,7 @@ from sluice.operators import checks
 from sluice.operators.fingerprint import table_fingerprint
 from sluice.operators.writes import scd1_upsert
 from sluice.plans.models import Model, ModelRunner
-from sluice.sinks.versioned import AppendLog, VersionedTable
+from sluice.sinks.versioned import VersionedTable
 
 TEST_RESULTS = T.StructType([
     T.StructField("round", T.IntegerType()), T.StructField("test_name", T.StringType()), T.StructField("failures", T.LongType()),
@@ -78,14 +78,15 @@ def run_workload(spark: SparkSession, root: str, facts: DataFrame, dimensions: D
     runner = ModelRunner(spark, f"{root}/models")
     runner.register_source("raw_dimensions", dimensions)
     built: dict[str, DataFrame] = {}
-    tests = AppendLog(spark, f"{root}/tests", TEST_RESULTS)
+    tests, found = VersionedTable(spark, f"{root}/tests"), []
     for number, wave in enumerate(waves(facts), 1):
         landed = land_wave(raw, wave)
         runner.register_source("raw_facts", landed)
         built = runner.build(BENCH_MODELS)
-        results = spark.createDataFrame([(number, *r) for r in model_checks(spark, built).collect()], TEST_RESULTS)
-        tests.append(results)
-        checks.raise_on_failures(results)
+        found += [(number, *r) for r in model_checks(spark, built).collect()]
+    results = spark.createDataFrame(found, TEST_RESULTS)
+    tests.publish(results.coalesce(1))
+    checks.raise_on_failures(results)
     built["tests"] = tests.read()
     built["raw_facts"] = raw.read()
     return built

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 # Token pattern: runs of characters other than white space and the quote marks " ' `.
 TOKEN = r"""(?U)[^\s"'`]+"""
 # What a reference to a secret or field looks like: a scheme and a name, a template, or a path.
-NAMED_REFERENCE = r"(secret|env|field):[^/].*"
+NAMED_REFERENCE = r"(secret|field):.+|env:(/?[^/].*|/)"
 TEMPLATE_REFERENCE = r"\{\{.+\}\}"
 RESOURCE_REFERENCE = r"projects/[^/]+/secrets/[^/]+/versions/[^/]+"
 STORE_REFERENCE = r"(env|gcp-sm|aws-sm|azure-kv|oci-vault)://.+"
@@ -73,7 +73,8 @@ WITH d AS (SELECT doc_id, regexp_extract_all(text, '[^\s"''`]+') AS toks FROM do
 t AS (SELECT doc_id, toks, unnest(range(CAST(len(toks) AS BIGINT))) AS i FROM d),
 x AS (SELECT doc_id, CAST(i AS INTEGER) AS token_index, toks[i + 1] AS tok, CASE WHEN i > 0 THEN toks[i] END AS prev FROM t),
 r AS (SELECT doc_id, token_index, CASE
-    WHEN regexp_full_match(tok, '(secret|env|field):[^/].*') OR regexp_full_match(tok, '\{\{.+\}\}')
+    WHEN ((starts_with(tok, 'secret:') OR starts_with(tok, 'field:')) AND split_part(tok, ':', 2) || split_part(tok, ':', 3) <> '')
+      OR (starts_with(tok, 'env:') AND tok <> 'env:' AND NOT starts_with(tok, 'env://')) OR regexp_full_match(tok, '\{\{.+\}\}')
       OR regexp_full_match(tok, 'projects/[^/]+/secrets/[^/]+/versions/[^/]+')
       OR regexp_full_match(tok, '(env|gcp-sm|aws-sm|azure-kv|oci-vault)://.+') THEN NULL
     WHEN lower(prev) IN ('bearer', 'basic', 'token') THEN 'auth_scheme'

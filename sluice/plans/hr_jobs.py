@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions import casts
@@ -12,6 +12,8 @@ from sluice.operators import checks, graph
 from sluice.operators.latest import latest_by
 from sluice.operators.metrics import Metric
 from sluice.operators.ordered import last_known, ordered_scan
+from sluice.sinks.bucketed import BucketedTable
+from sluice.sinks.versioned import VersionedTable
 from sluice.sources.tables import COMPLIANCE_ITEM
 
 JOB_COLUMNS = [
@@ -95,6 +97,7 @@ def compliance_flatten(jobs: DataFrame) -> DataFrame:
 
 
 WORKER_TEXT = ["worker_id", "employee_number", "preferred_name", "business_title", "organization_id"]
+GROUPED_DIGITS = r"^\s*[+-]?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]*)?\s*$"
 WORKER_COLUMNS = [*WORKER_TEXT, "active", "base_pay", "hire_date", "updated_at"]
 
 
@@ -119,6 +122,47 @@ def land_workers(rows: DataFrame) -> DataFrame:
     return latest_by(valid, ["worker_id"], ["updated_at", "report_run", "row_no"], WORKER_COLUMNS).select(*WORKER_COLUMNS)
 
 
+def repaired_text(rows: DataFrame) -> DataFrame:
+    """``rows`` with values in a known other notation rewritten as declared; all others stay as they are.
+
+    Empty text means no value, 1 and 0 are booleans, commas group digits by three, dates can be
+    MM/DD/YYYY, and a time without a zone is in UTC.
+    """
+    active, pay, hired, updated = (F.nullif(F.col(c), F.lit("")) for c in ("active", "base_pay", "hire_date", "updated_at"))
+    unzoned = casts.zoned_timestamp_text(F.col("updated_at"))[1]
+    return rows.withColumns({
+        "active": F.when(active == "1", "true").when(active == "0", "false").otherwise(active),
+        "base_pay": F.when(pay.rlike(GROUPED_DIGITS), F.replace(pay, F.lit(","), F.lit(""))).otherwise(pay),
+        "hire_date": F.regexp_replace(hired, r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$", "$3-$1-$2"),
+        "updated_at": F.when(unzoned & updated.isNotNull(), F.concat(updated, F.lit("Z"))).otherwise(F.col("updated_at")),
+    })
+
+
+def reland_quarantine(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
+    """Land valid rows, then repair those in quarantine and upsert them into the same table.
+
+    A row replaces a worker's stored one only if it is newer. What cannot be repaired stays in quarantine
+    under ``root``. Running it again changes neither table.
+    """
+    place = ["updated_at", "report_run", "row_no"]
+    columns = [*WORKER_COLUMNS, "was_repaired", "report_run", "row_no"]
+
+    def merge(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+        return latest_by(batch if stored is None else stored.unionByName(batch), ["worker_id"], place, columns)
+
+    first, again = typed_workers(rows), typed_workers(repaired_text(rows))
+    failed = first.filter(F.size("failed_fields") > 0).select("report_run", "row_no")
+    repaired = again.join(failed, ["report_run", "row_no"], "left_semi")
+    valid = F.size("failed_fields") == 0
+    landed = first.filter(valid).withColumn("was_repaired", F.lit(False)).select(*columns)
+    table = BucketedTable(spark, f"{root}/workers", "worker_id", landed.schema)
+    table.upsert(landed, merge)
+    table.upsert(repaired.filter(valid).withColumn("was_repaired", F.lit(True)).select(*columns), merge)
+    VersionedTable(spark, f"{root}/quarantine").publish_changes(repaired.filter(~valid).select("report_run", "row_no", "worker_id", "failed_fields"))
+    found = table.read()
+    return (landed if found is None else found).select(*WORKER_COLUMNS, "was_repaired")
+
+
 def pay_changes(rows: DataFrame) -> DataFrame:
     """Every change of a worker's base pay, in the order of the reports.
 
@@ -227,3 +271,20 @@ SELECT report_run, row_no, worker_id, updated_at AS changed_at, previous_pay, ba
        title AS business_title, organization AS organization_id
 FROM w WHERE base_pay <> previous_pay
 """
+
+RELANDED_WORKERS_SQL = rf"""
+WITH repaired_rows AS (
+  SELECT worker_id, employee_number, preferred_name, business_title, organization_id, report_run, row_no,
+    CASE active WHEN '1' THEN 'true' WHEN '0' THEN 'false' WHEN '' THEN NULL ELSE active END AS active,
+    CASE WHEN regexp_full_match(trim(base_pay), '[+-]?[0-9]{{1,3}}(,[0-9]{{3}})+(\.[0-9]*)?') THEN replace(base_pay, ',', '') ELSE nullif(base_pay, '') END AS base_pay,
+    CASE WHEN regexp_full_match(hire_date, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+         THEN hire_date[7:10] || '-' || hire_date[1:2] || '-' || hire_date[4:5] ELSE nullif(hire_date, '') END AS hire_date,
+    CASE WHEN updated_at <> '' AND NOT regexp_matches(updated_at, '(Z|z|[+-][0-9]{{2}}:?[0-9]{{2}})$') THEN updated_at || 'Z' ELSE updated_at END AS updated_at
+  FROM worker_rows),
+t AS ({TYPED_WORKERS_SQL.replace("worker_rows", "repaired_rows")}), q AS ({WORKER_QUARANTINE_SQL})
+SELECT * EXCLUDE (rn) FROM (
+  SELECT worker_id, employee_number, preferred_name, business_title, organization_id, active, base_pay, hire_date, updated_at,
+         EXISTS (SELECT 1 FROM q WHERE q.report_run = t.report_run AND q.row_no = t.row_no) AS was_repaired,
+         row_number() OVER (PARTITION BY worker_id ORDER BY updated_at DESC, report_run DESC, row_no DESC) AS rn
+  FROM t WHERE len(failed_fields) = 0) WHERE rn = 1
+"""

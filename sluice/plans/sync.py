@@ -168,8 +168,9 @@ def build_models(spark: SparkSession, root: str, run: Run, opportunities: DataFr
     """The transform stage of a run. Failed data tests end the run as failed; the models are there all the same."""
     run.enter("transform")
     models, tests = crm.build_and_check(spark, root, opportunities, accounts, users)
-    run.counters.update(models=len(models), assertions=tests.count())
-    if tests.filter("not passed").count():
+    passed = [r["passed"] for r in tests.select("passed").collect()]
+    run.counters.update(models=len(models), assertions=len(passed))
+    if not all(passed):
         run.record("failed", "test_failed")
     return models
 

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from sluice.operators.latest import latest_by
 from sluice.operators.ordered import ordered_scan
 from sluice.operators.writes import WriteModeError, null_key_rows
+from sluice.session import RunFolder
 from sluice.sinks.bucketed import CAPACITY, BucketedTable
 from sluice.sources.tables import stream_path
 
@@ -52,7 +53,10 @@ class HistoryTable:
         own = latest_by(rows, [self.key, *self.order], self.ties, self.columns).select(
             *self.columns, F.col(self.order[0]).alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"),
             F.lit(False).alias("is_current"), F.struct(*self.order).alias("_seen"))
-        return self.table.upsert(own, self._merged, **({} if delivery is None else {"delivery": delivery}))
+        folder = RunFolder(self.spark, "history")
+        version = self.table.upsert(folder.keep(own), self._merged, **({} if delivery is None else {"delivery": delivery}))
+        folder.close()
+        return version
 
     def _merged(self, stored: DataFrame | None, fresh: DataFrame) -> DataFrame:
         """The versions of all keys of the touched buckets: closed ones, and one current one a key."""

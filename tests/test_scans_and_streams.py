@@ -20,7 +20,7 @@ def test_credential_scan_rules(spark):
     text = ("Authorization: Bearer abc.def token 'sk_live_fake' -----BEGIN key secret:prod/db "
             "env:API_KEY field:user.id {{name}} AKIAFAKEFAKE "
             "Zm9vYmFyYmF6cXV4MTIzNDU2Nzg5MA== projects/p1/secrets/s1/versions/3 gcp-sm://proj/sec123456789012345678901 "
-            "abcdefghijklmnopqrstuvwxyzabcdef")
+            "abcdefghijklmnopqrstuvwxyzabcdef token secret:/prod/key token field:/a env:/b env:x")
     docs = spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")
     got = {(r.token_index, r.rule) for r in credential_scan(docs).collect()}
     assert got == {(2, "auth_scheme"), (4, "auth_scheme"), (5, "pem"), (11, "known_prefix"), (12, "high_entropy")}

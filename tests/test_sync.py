@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice import jobs
-from sluice.plans import bench, sync
+from sluice.plans import bench, hr_jobs, sync
 from sluice.plans.cursors import WatermarkConflict
 from sluice.session import new_run_dir
 from sluice.sinks.versioned import AppendLog, VersionedTable
@@ -80,3 +80,21 @@ def test_staged_jobs_and_benchmark_publish_their_tests(spark):
     built = bench.run_workload(spark, f"{root}/bench", facts.unionByName(late), read_landed(spark, base, "bench_dimensions"))
     assert {tuple(r) for r in built["tests"].groupBy("round", "passed").count().collect()} == {(1, True, 8), (2, True, 8), (3, True, 8)}
     assert built["raw_facts"].filter("updated_at = 7").count() == late.select("id").distinct().count()
+
+
+def test_relanding_takes_repaired_rows_out_of_quarantine_once(spark):
+    root = new_run_dir(spark, "reland_test")
+    reports = [  # values made up for this test
+        ("a", "1", "1,234.50", "03/04/2020", "2026-01-02T00:00:00"), ("a", "true", "9", "2020-03-04", "2026-01-01T00:00:00Z"),
+        ("b", "maybe", "1", None, "2026-01-01T00:00:00Z"), ("c", "", "12,34", None, "2026-01-01T00:00:00Z"), ("d", "0", "", "", ""),
+    ]
+    schema = "worker_id string, active string, base_pay string, hire_date string, updated_at string, row_no int"
+    rows = spark.createDataFrame([(*r, i) for i, r in enumerate(reports)], schema).withColumns({
+        "report_run": F.lit("r"), **{c: F.lit(None).cast("string") for c in ("employee_number", "preferred_name", "business_title", "organization_id")}})
+    for _ in range(2):
+        landed = hr_jobs.reland_quarantine(spark, rows, root).collect()
+        assert [(r["worker_id"], r["active"], str(r["base_pay"]), str(r["hire_date"]), r["was_repaired"]) for r in landed] == [
+            ("a", True, "1234.500000000", "2020-03-04", True)]
+        quarantine = VersionedTable(spark, f"{root}/quarantine")
+        assert {(r["worker_id"], *r["failed_fields"]) for r in quarantine.read().collect()} == {("b", "active"), ("c", "base_pay"), ("d", "updated_at")}
+    assert quarantine.current_version() == 1
