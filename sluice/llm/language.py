@@ -20,6 +20,7 @@ from sluice.llm.words import bound_batches
 
 FEATURES = 1 << 15
 SAMPLE_PER_LANGUAGE = 1500  # labelled texts per language that the weights are fitted on, about
+RARITY_MARGIN = 1.3  # over the 99th percentile of labelled texts
 UNDETERMINED = "und"
 WINDOW = 1 << 20  # characters turned into n-grams at once
 _FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], dtype=np.uint32)
@@ -33,27 +34,29 @@ class LanguageModel:
     bias: np.ndarray
     idf: np.ndarray
     temperature: float
+    rarest: float = np.inf  # how rare a text's n-grams may be on average before its language is unknown
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The language and its probability; ``und`` with score 0 for a text without letters."""
+    def predict(self, text: str | None) -> tuple[str, float, bool]:
+        """The likeliest language, its probability, and whether the text is in a learned language at all;
+        ``und`` with score 0 for a text without letters."""
         slots, counts = ngrams(text)
         if not self.languages or not len(slots):
-            return UNDETERMINED, 0.0
+            return UNDETERMINED, 0.0, False
         scores = self.weights[:, slots] @ weighted(slots, counts, self.idf) + self.bias
         chances = softmax(scores / self.temperature)
         best = int(chances.argmax())
-        return self.languages[best], float(chances[best])
+        return self.languages[best], float(chances[best]), rarity(slots, counts, self.idf) <= self.rarest
 
 
 def ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Feature slots of a whole text and their counts; both are empty for a text without letters."""
     if not _LETTERS:
-        _LETTERS.append(np.array([chr(c).isalpha() for c in range(1 << 16)]))
+        _LETTERS.append(np.array([chr(c).isalpha() for c in range(0x110000)]))
     total, seen = np.zeros(FEATURES, np.int64), False
     for at in range(0, len(text or ""), WINDOW):
         # Windows overlap by two characters, so that no n-gram is lost between them.
         part = text[max(0, at - 2): at + WINDOW].lower()
-        codes = np.minimum(np.frombuffer(part.encode("utf-32-le", "replace"), np.uint32), (1 << 16) - 1)
+        codes = np.frombuffer(part.encode("utf-32-le", "replace"), np.uint32)
         letters = _LETTERS[0][codes]
         if not letters.any():
             continue
@@ -73,6 +76,11 @@ def weighted(slots: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarr
     return values / max(np.linalg.norm(values), 1e-12)
 
 
+def rarity(slots: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> float:
+    """Mean inverse document frequency of a text's n-grams: high in a language that the corpus hardly has."""
+    return float((idf[slots] * counts).sum() / counts.sum())
+
+
 def softmax(scores: np.ndarray) -> np.ndarray:
     e = np.exp(scores - scores.max(axis=-1, keepdims=True))
     return e / e.sum(axis=-1, keepdims=True)
@@ -115,12 +123,16 @@ def fit_language_model(labelled: DataFrame, text: str = "text", language: str =
     sample = rows.filter(draw < share).mapInArrow(features, "lang string, slots binary, counts binary").toPandas()
     sample = sample.sort_values(["lang", "slots", "counts"], ignore_index=True)
     languages = sorted(sizes)
-    examples = []
+    examples, rarities = [], []
     for lang, slots, counts in sample.itertuples(index=False):
         slots, counts = np.frombuffer(slots, np.uint16).astype(np.int64), np.frombuffer(counts, np.uint16)
         if len(slots):
             examples.append((slots, weighted(slots, counts, idf), languages.index(lang)))
-    return _fit(examples, languages, idf)
+            rarities.append(rarity(slots, counts, idf))
+    model = _fit(examples, languages, idf)
+    if rarities:
+        model.rarest = RARITY_MARGIN * float(np.quantile(rarities, 0.99))
+    return model
 
 
 def _fit(examples: list, languages: list[str], idf: np.ndarray) -> LanguageModel:
@@ -164,13 +176,14 @@ def follow_the_leader(
 
 
 def language_column(model: LanguageModel, text: Column) -> Column:
-    """A struct of ``lang_pred`` and ``score`` for each text."""
+    """A struct of ``lang_pred``, ``score`` and ``known`` for each text."""
 
-    @F.arrow_udf("lang_pred string, score double")
+    @F.arrow_udf("lang_pred string, score double, known boolean")
     def predict(texts: pa.Array) -> pa.Array:
         found = [model.predict(t.as_py()) for t in texts]
         return pa.StructArray.from_arrays(
-            [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())], ["lang_pred", "score"])
+            [pa.array(column, kind) for column, kind in zip(zip(*found), (pa.string(), pa.float64(), pa.bool_()))] if found else
+            [pa.array([], kind) for kind in (pa.string(), pa.float64(), pa.bool_())], ["lang_pred", "score", "known"])
 
     return predict(text)
 
@@ -197,10 +210,13 @@ def identify_languages(docs: DataFrame, *, id_col: str = "doc_id", text_col: str
 def with_known_language(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", least: float = 0.3) -> DataFrame:
     """The rows of ``docs`` whose text is in one of its languages with a score of ``least`` or more.
 
-    Texts without letters go. When no row has a language to learn from, nothing can be told and
+    Texts without letters go, and so do those whose n-grams are much rarer in the labelled texts than these
+    texts' own: their language was not learned. A close relative of a learned language can pass as that one.
+    When no row has a language to learn from, nothing can be told and
     every row with letters stays.
     """
     model = fit_language_model(docs.filter(~held_out(id_col, 5, 0)), text_col, lang_col)
     if not model.languages:
         return docs.filter(F.col(text_col).rlike(r"\p{L}"))
-    return docs.filter(language_column(model, F.col(text_col))["score"] >= least)
+    found = language_column(model, F.col(text_col))
+    return docs.withColumn("_language", found).filter(F.col("_language.known") & (F.col("_language.score") >= least)).drop("_language")
