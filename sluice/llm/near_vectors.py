@@ -1,33 +1,36 @@
 """Near-duplicate vectors by an exact metric range join.
 
 Vectors are linked when their cosine reaches a threshold, that is, when the angle between them is at
-most some angle t. Angles are a metric, which the join uses three times:
+most some angle t. Angles are a metric, which the join uses twice:
 
-* Pivots divide the vectors into cells, each vector living with its nearest pivot. A vector is also
-  a guest of every cell that may hold a vector within t of it.
 * All vectors within t / 2 of a centre are linked with each other. Such a core is counted without
   comparing its members, so a crowd of near copies costs no more than its size.
-* Only vectors within 3 t / 2 of the centre can be linked with a member of the core.
+* Vectors are stored in blocks of bounded size, near ones together. Two blocks whose distances to any
+  centre differ by more than t hold no link and never meet.
 
-A cell's members and guests are dealt into blocks of bounded size and each pair of blocks is joined by
-itself. A task returns link counts and local components, never the pairs.
+The blocks are written once. A task reads the two blocks that it compares from there, so neither shuffles
+nor disk grow with the number of comparisons. It returns link counts and local components, never the pairs.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice.llm.components import connected_components
-from sluice.llm.vectors import dense_rows, matrix
+from sluice.llm.vectors import dense_rows
+from sluice.llm.warc import open_folder
 from sluice.session import RunFolder
 
-CENTRES = 256  # vectors tried as centres of cores; the first of them are the pivots
+CENTRES = 256  # vectors tried as centres of cores; distances to them tell which blocks meet
 CORE_LEAST = 64  # smaller cores are joined like other vectors
 BLOCK = 8192
-SLACK = 1e-9  # against rounding when bounds decide which vectors meet
+ROWS = 1024  # of a block that are compared at once
+SLACK = 1e-6  # against rounding when bounds decide which vectors meet
 
 
 def near_vectors(vectors: DataFrame, *, id_col: str = "vec_id", vector_col: str = "embedding", cosine: float = 0.95, run: RunFolder | None = None) -> DataFrame:
@@ -40,15 +43,17 @@ def near_vectors(vectors: DataFrame, *, id_col: str = "vec_id", vector_col: str
     """
     run = run or RunFolder(vectors.sparkSession, "near_vectors")
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("v"))
-    parsed = run.keep(rows.mapInArrow(_units, "id long, size int, unit binary").withColumns(
-        {"a": F.xxhash64("unit"), "b": F.xxhash64(F.lit(1), "unit")}))
-    usable = parsed.filter("unit is not null and id is not null")
-    copies = run.keep(usable.groupBy("size", "a", "b").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-    distinct = run.keep(usable.join(copies, ["size", "a", "b", "id"]).dropDuplicates(["size", "a", "b"]).select("id", "copies", "size", "unit"))
+    # Vectors of single precision are stored as such; their cosines are computed in double precision.
+    kind = "<f4" if isinstance(rows.schema["v"].dataType.elementType, T.FloatType) else "<f8"
+    parsed = rows.mapInArrow(_parser(kind), "id long, size int, vector binary").withColumns(
+        {"a": F.xxhash64("vector"), "b": F.xxhash64(F.lit(1), "vector")})
+    usable = parsed.filter("vector is not null and id is not null")
+    distinct = run.keep(usable.groupBy("size", "a", "b").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")))
+    copies = distinct.drop("vector")
 
     found = None
     for size in [r["size"] for r in distinct.select("size").distinct().collect()]:
-        part = _links(distinct.filter(F.col("size") == size), size, cosine)
+        part = _links(distinct.filter(F.col("size") == size), size, kind, cosine, run)
         found = part if found is None else found.unionByName(part)
     if found is None:
         found = distinct.select("id", F.lit(0).cast("long").alias("links"), F.col("id").alias("root"))
@@ -58,142 +63,158 @@ def near_vectors(vectors: DataFrame, *, id_col: str = "vec_id", vector_col: str
 
     heads = copies.join(counts, "id", "left").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "size", "a", "b", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component"))
-    merged = parsed.join(heads, ["size", "a", "b"], "left")
+    merged = parsed.drop("vector").join(heads, ["size", "a", "b"], "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
     return merged.select(
         F.col("id").alias(id_col), F.when(F.col("id").isNull(), 0).otherwise(F.coalesce("n_links", F.lit(0))).cast("long").alias("n_links"),
         component.alias("component_id"), F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
 
 
-def _units(batches):
-    for batch in batches:
-        flat, starts, usable = dense_rows(batch.column("v"))
-        units = []
-        for i in range(batch.num_rows):
-            row = flat[starts[i]: starts[i + 1]]
-            # Scaled by the largest component first, so that neither squares nor sums overflow.
-            row = row / np.abs(row).max() if usable[i] else row
-            units.append((row / np.linalg.norm(row)).tobytes() if usable[i] else None)
-        yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.diff(starts).astype(np.int32)), pa.array(units, pa.binary())], ["id", "size", "unit"])
+def _parser(kind: str):
+    def parse(batches):
+        for batch in batches:
+            flat, starts, usable = dense_rows(batch.column("v"))
+            flat = flat.astype(kind)
+            found = [flat[a:b].tobytes() if ok else None for a, b, ok in zip(starts[:-1], starts[1:], usable)]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.diff(starts).astype(np.int32)), pa.array(found, pa.binary())], ["id", "size", "vector"])
+    return parse
+
+
+def _units(column: pa.Array | pa.ChunkedArray, size: int, kind: str) -> np.ndarray:
+    """Directions of stored vectors in double precision."""
+    rows = np.frombuffer(b"".join(column.to_pylist()), kind).reshape(-1, size).astype(np.float64)
+    # Scaled by the largest component first, so that neither squares nor sums overflow.
+    rows /= np.abs(rows).max(axis=1, keepdims=True, initial=0.0)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _links(distinct: DataFrame, size: int, cosine: float) -> DataFrame:
+def _links(distinct: DataFrame, size: int, kind: str, cosine: float, run: RunFolder) -> DataFrame:
     """``(id, links, root)``: link counts to add up, and edges that connect what the links connect."""
     spark = distinct.sparkSession
-    sample = distinct.orderBy(F.xxhash64("id"), "id").limit(CENTRES).select("unit").toArrow().column("unit")
-    centres = matrix(sample, size)
+    centres = _units(distinct.orderBy(F.xxhash64("id"), "id").limit(CENTRES).select("vector").toArrow().column("vector"), size, kind)
     angle = np.arccos(cosine)
-    in_core, near_core = np.cos(angle / 2) + SLACK, np.cos(min(1.5 * angle, np.pi)) - SLACK
+    in_core = np.cos(angle / 2) + SLACK
 
-    def core_of(units):
+    def home_of(units):
         near = units @ centres.T
-        best = near.argmax(axis=1)
-        return near, np.where(near[np.arange(len(units)), best] >= in_core, best, -1)
+        home = near.argmax(axis=1)
+        return home, near[np.arange(len(units)), home] >= in_core
 
-    def sizes(batches):
+    def homes(batches):
         for batch in batches:
-            _, core = core_of(matrix(batch.column("unit"), size))
-            yield pa.RecordBatch.from_arrays([pa.array(core), batch.column("copies"), batch.column("id")], ["core", "copies", "id"])
+            home, inside = home_of(_units(batch.column("vector"), size, kind))
+            yield pa.RecordBatch.from_arrays([pa.array(home), pa.array(inside), batch.column("copies"), batch.column("id")], ["home", "inside", "copies", "id"])
 
-    cores = distinct.mapInArrow(sizes, "core long, copies long, id long").groupBy("core").agg(
+    cells = distinct.select("id", "copies", "vector").mapInArrow(homes, "home long, inside boolean, copies long, id long").groupBy("home", "inside").agg(
         F.count("*").alias("n"), F.sum("copies").alias("copies"), F.min("id").alias("head")).collect()
-    total = sum(r["n"] for r in cores)
-    kept = {r["core"]: r for r in cores if r["core"] >= 0 and r["n"] >= CORE_LEAST}
-    is_core = np.zeros(len(centres) + 1, bool)
-    is_core[list(kept)] = True
-    pivots = centres[: max(1, min(len(centres), round(total / BLOCK)))]
-    chord = np.sqrt(2 - 2 * cosine)
-    apart = np.sqrt(np.maximum(2 - 2 * pivots @ pivots.T, 0))
-
-    def roles(units):
-        """Cells 0.. are the pivots', then come the cores'. Yields (cell, member?, rows)."""
-        near, core = core_of(units)
-        core = np.where(is_core[core], core, -1)
-        loose = np.flatnonzero(core < 0)
-        to_pivots = near[loose][:, : len(pivots)]
-        home = to_pivots.argmax(axis=1)
-        # The plane halfway between two pivots is at least this far from a vector on its own side.
-        reach = to_pivots.max(axis=1)[:, None] - to_pivots <= chord * apart[home] + SLACK
-        for cell in range(len(pivots)):
-            yield cell, True, loose[home == cell], core
-            yield cell, False, loose[reach[:, cell] | (home == cell)], core
-        for cell in kept:
-            yield len(pivots) + cell, True, np.flatnonzero(core == cell), core
-            yield len(pivots) + cell, False, np.flatnonzero((core != cell) & (near[:, cell] >= near_core)), core
-
-    def count(batches):
-        for batch in batches:
-            found = [(cell, member, len(rows)) for cell, member, rows, _ in roles(matrix(batch.column("unit"), size))]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["cell", "member", "n"])
-
-    counted = distinct.select("unit").mapInArrow(count, "cell long, member boolean, n long").groupBy("cell", "member").agg(F.sum("n").alias("n")).collect()
-    blocks = {(r["cell"], r["member"]): -(-r["n"] // BLOCK) for r in counted}
+    cores = {r["home"]: r for r in cells if r["inside"] and r["n"] >= CORE_LEAST}
+    # Cores come first, then the other vectors by their nearest centre; blocks are runs of this order.
+    sizes = np.zeros(2 * len(centres), np.int64)
+    for r in cells:
+        sizes[r["home"] + (0 if r["inside"] and r["home"] in cores else len(centres))] += r["n"]
+    starts = np.cumsum(sizes) - sizes
+    is_core = np.isin(np.arange(len(centres)), list(cores))
 
     def deal(batches):
         for batch in batches:
-            ids = batch.column("id").to_numpy()
-            spread = ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)
-            for cell, member, rows, core in roles(matrix(batch.column("unit"), size)):
-                own, other = blocks.get((cell, member), 0), blocks.get((cell, not member), 0)
-                for k in range(other if len(rows) else 0):
-                    mine = (spread[rows] % np.uint64(own)).astype(np.int64)
-                    pair = (mine, np.full(len(rows), k)) if member else (np.full(len(rows), k), mine)
-                    part = batch.take(pa.array(rows))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(rows), cell)), pa.array(pair[0]), pa.array(pair[1]), pa.array(np.full(len(rows), member)),
-                         pa.array(core[rows] >= 0), part.column("id"), part.column("copies"), part.column("unit")],
-                        ["cell", "i", "j", "member", "in_core", "id", "copies", "unit"])
-
-    def join(table: pa.Table) -> pa.Table:
-        member = table.column("member").to_numpy()
-        ids, copies, in_core = (table.column(c).to_numpy() for c in ("id", "copies", "in_core"))
-        units = matrix(table.column("unit"), size)
-        ours, guests = np.flatnonzero(member), np.flatnonzero(~member)
-        crowd = bool(in_core[ours[0]]) if len(ours) else False
-        out = []
-        for at in range(0, len(guests), 2048):
-            g = guests[at: at + 2048]
-            linked = (units[ours] @ units[g].T >= cosine) & (ids[ours][:, None] != ids[g])
-            out.append((ids[ours], linked @ copies[g], *_local_roots(linked, ids[ours], ids[g])))
-            if crowd:  # what is in no core meets this core only here
-                out.append((ids[g], np.where(in_core[g], 0, copies[ours] @ linked), out[-1][3], None))
-            else:
-                out.append((ids[g], np.zeros(len(g), np.int64), out[-1][3], None))
-        columns = [np.concatenate([o[k] for o in out] or [np.zeros(0, np.int64)]) for k in range(3)]
-        moved = (columns[1] > 0) | (columns[0] != columns[2])
-        return pa.table([pa.array(c[moved].astype(np.int64)) for c in columns], ["id", "links", "root"])
-
-    joined = distinct.select("id", "copies", "unit").mapInArrow(
-        deal, "cell long, i long, j long, member boolean, in_core boolean, id long, copies long, unit binary"
-    ).groupBy("cell", "i", "j").applyInArrow(join, "id long, links long, root long")
-    if not kept:
-        return joined
+            home, inside = home_of(_units(batch.column("vector"), size, kind))
+            inside &= is_core[home]
+            cell = np.where(inside, home, home + len(centres))
+            place = (batch.column("a").to_numpy().view(np.uint64) >> np.uint64(11)) / 2.0**53
+            block = ((starts[cell] + place * sizes[cell]) // BLOCK).astype(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(block), pa.array(np.where(inside, home, -1)), *(batch.column(c) for c in ("id", "copies", "vector"))],
+                ["block", "core", "id", "copies", "vector"])
+
+    count = int(-(-sizes.sum() // BLOCK))
+    folder = run.folder()
+    dealt = distinct.select("a", "id", "copies", "vector").mapInArrow(deal, "block long, core long, id long, copies long, vector binary")
+    dealt.repartition(count, "block").write.partitionBy("block").parquet(folder)
+    stored = spark.read.schema("core long, id long, copies long, vector binary, block long").parquet(folder)
 
-    def crowded(batches):
+    def spans(batches):
         for batch in batches:
-            _, core = core_of(matrix(batch.column("unit"), size))
-            rows = np.flatnonzero(is_core[core])
-            ids, copies = batch.column("id").to_numpy()[rows], batch.column("copies").to_numpy()[rows]
-            others = np.array([kept[c]["copies"] for c in core[rows]], np.int64) - copies
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), pa.array(others), pa.array(np.array([kept[c]["head"] for c in core[rows]], np.int64))], ["id", "links", "root"])
-
-    return joined.unionByName(distinct.select("id", "copies", "unit").mapInArrow(crowded, "id long, links long, root long"))
-
-
-def _local_roots(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Smallest id that each row and column reaches through the links of one block."""
-    top = np.iinfo(np.int64).max
-    r, c = np.nonzero(linked)
-    left, right = rows.copy(), columns.copy()
-    while len(r):
-        before = left.sum(dtype=np.float64) + right.sum(dtype=np.float64)
-        low = np.full(len(rows), top)
-        np.minimum.at(low, r, right[c])
-        left = np.minimum(left, low)
-        low = np.full(len(columns), top)
-        np.minimum.at(low, c, left[r])
-        right = np.minimum(right, low)
-        if left.sum(dtype=np.float64) + right.sum(dtype=np.float64) == before:
-            break
-    return left, right
+            far = np.arccos(np.clip(_units(batch.column("vector"), size, kind) @ centres.T, -1, 1)).astype(np.float32)
+            block, core = batch.column("block").to_numpy(), batch.column("core").to_numpy()
+            found = [(b, far[block == b].min(axis=0).tobytes(), far[block == b].max(axis=0).tobytes(), core[block == b].min(), core[block == b].max()) for b in np.unique(block)]
+            yield pa.RecordBatch.from_arrays([pa.array(list(c)) for c in zip(*found)] if found else [pa.array([], t) for t in _SPAN_TYPES], ["block", "near", "far", "least", "most"])
+
+    near, far = np.full((count, len(centres)), np.inf, np.float32), np.zeros((count, len(centres)), np.float32)
+    least, most = np.full(count, len(centres)), np.full(count, -1)
+    for r in stored.select("block", "core", "vector").mapInArrow(spans, "block long, near binary, far binary, least long, most long").toLocalIterator():
+        b = r["block"]
+        near[b], far[b] = np.minimum(near[b], np.frombuffer(r["near"], np.float32)), np.maximum(far[b], np.frombuffer(r["far"], np.float32))
+        least[b], most[b] = min(least[b], r["least"]), max(most[b], r["most"])
+    pairs = []
+    for x in range(count):
+        gap = np.maximum(near[x] - far[x:], near[x:] - far[x]).max(axis=1)
+        one_core = (least[x] >= 0) & (least[x] == most[x:]) & (most[x] == least[x:])
+        pairs += [(x, int(y)) for y in x + np.flatnonzero((gap <= angle + 1e-3) & ~one_core)]
+
+    def read(block: int):
+        files, path = open_folder(f"{folder}/block={block}")
+        table = pq.read_table(path, filesystem=files, columns=["core", "id", "copies", "vector"], partitioning=None)
+        return *(table.column(c).to_numpy() for c in ("core", "id", "copies")), _units(table.column("vector"), size, kind)
+
+    def join(batches):
+        at, ours = None, None
+        for batch in batches:
+            for x, y in zip(batch.column("x").to_pylist(), batch.column("y").to_pylist()):
+                at, ours = x, ours if at == x else read(x)
+                for found in _block_links(ours, ours if x == y else read(y), cosine, x == y):
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["id", "links", "root"])
+
+    if pairs:
+        meeting = spark.createDataFrame(pairs, "x long, y long").repartitionByRange(min(len(pairs), 2000), "x", "y").sortWithinPartitions("x", "y")
+    else:
+        meeting = spark.createDataFrame([], "x long, y long")
+    joined = meeting.mapInArrow(join, "id long, links long, root long")
+    if not cores:
+        return joined
+    known = F.broadcast(spark.createDataFrame([(c, r["copies"], r["head"]) for c, r in cores.items()], "core long, every long, root long"))
+    crowded = stored.select("core", "id", "copies").join(known, "core")
+    return joined.unionByName(crowded.select("id", (F.col("every") - F.col("copies")).alias("links"), "root"))
+
+
+_SPAN_TYPES = [pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int64()]
+
+
+def _block_links(ours: tuple, theirs: tuple, cosine: float, same: bool):
+    """Link counts and local roots of two blocks ``(core, id, copies, unit)``. Members of one core are not compared."""
+    core, ids, copies, units = ours
+    their_core, their_ids, their_copies, their_units = theirs
+    short, their_short = units.astype(np.float32), their_units.astype(np.float32).T
+    doubt = (units.shape[1] + 8) * 2.0**-23  # of a product in single precision
+    links, roots = np.zeros(len(their_ids), np.int64), their_ids.copy()
+    for start in range(0, len(ids), ROWS):
+        end = min(start + ROWS, len(ids))
+        products = short[start:end] @ their_short
+        r, c = np.nonzero(products >= cosine - doubt)
+        unsure = np.flatnonzero(products[r, c] < cosine + doubt)
+        keep = (ids[start + r] != their_ids[c]) & ((core[start + r] < 0) | (core[start + r] != their_core[c]))
+        keep[unsure] &= np.einsum("ij,ij->i", units[start + r[unsure]], their_units[c[unsure]]) >= cosine
+        if same:
+            keep &= start + r < c
+        r, c = r[keep], c[keep]
+        if not len(r):
+            continue
+        own = np.bincount(r, their_copies[c], end - start).astype(np.int64)
+        links += np.bincount(c, copies[start + r], len(their_ids)).astype(np.int64)
+        left, right = _local_roots(r, c, ids[start:end], roots)
+        seen, moved = own > 0, right != roots
+        roots = right
+        yield ids[start:end][seen], own[seen], left[seen]
+        yield their_ids[moved], np.zeros(moved.sum(), np.int64), right[moved]
+    seen = links > 0
+    yield their_ids[seen], links[seen], roots[seen]
+
+
+def _local_roots(r: np.ndarray, c: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest label that each row and column reaches through the links ``(r, c)``."""
+    while True:
+        rows, columns = left.copy(), right.copy()
+        np.minimum.at(rows, r, right[c])
+        np.minimum.at(columns, c, rows[r])
+        if (rows == left).all() and (columns == right).all():
+            return left, right
+        left, right = rows, columns

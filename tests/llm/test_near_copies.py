@@ -6,10 +6,12 @@ import random
 
 import numpy as np
 
+from sluice.llm import near_vectors as near_vectors_module
 from sluice.llm import neighbours
 from sluice.llm.near_copies import BLOCK, _slotted, _undecided, near_copies, sketch, similarity, without_near_copies
 from sluice.llm.near_vectors import near_vectors
 from sluice.llm.neighbours import nearest_vectors
+from sluice.session import RunFolder
 
 
 def components(ids, linked):
@@ -111,6 +113,23 @@ def test_near_vectors_match_brute_force(spark):
     assert near_vectors(table.limit(0)).count() == 0
 
 
+def test_near_vectors_of_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors_module, "BLOCK", 60)
+    monkeypatch.setattr(near_vectors_module, "ROWS", 16)
+    test_near_vectors_match_brute_force(spark)
+
+
+def test_vectors_do_not_travel_to_be_compared(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors_module, "BLOCK", 20)
+    rows = np.random.default_rng(4).normal(size=(400, 8)).astype("<f4")
+    table = spark.createDataFrame([(i, 1, i * 2**53, row.tobytes()) for i, row in enumerate(rows)], "id long, copies long, a long, vector binary")
+    found = near_vectors_module._links(table, 8, "<f4", 0.95, RunFolder(spark, "near_vectors_test"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "vector" not in plan
+    x = rows / np.linalg.norm(rows.astype(float), axis=1, keepdims=True)
+    assert found.agg({"links": "sum"}).first()[0] == (x @ x.T >= 0.95).sum() - 400
+
+
 def test_neighbour_search_recall(spark):
     vectors = made_up_vectors()
     good = usable(vectors)
