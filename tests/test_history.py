@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import random
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice import jobs
 from sluice.plans import hr_jobs
 from sluice.plans import opportunities as opp
 from sluice.plans.loads import opportunity_history, posting_history
-from sluice.session import new_run_dir
+from sluice.session import RunFolder, new_run_dir
+from sluice.sinks.history import HistoryTable
 from sluice.sources.tables import read_landed
 from tests.conftest import data_dir
 
@@ -88,3 +91,28 @@ def test_reordered_metadata_is_no_change(spark):
             changed["location"] = {"name": None}
         history.apply(hr_jobs.valid_postings(spark.createDataFrame([posting | changed], schema))[0])
     assert [r["valid_from"].year for r in history.read().orderBy("valid_from").collect()] == [2031, 2033]
+
+
+def test_a_key_spread_over_many_tasks_keeps_one_history(spark, tmp_path):
+    schema = T.StructType.fromDDL("k string, v int, at timestamp, n int")
+    draw, start = random.Random(3), dt.datetime(2025, 1, 1)
+    rows = [("hot" if i % 5 else f"k{i % 40}", draw.choice([None, 1, 1, 1, 2]), start + dt.timedelta(hours=i // 2), i) for i in range(900)]
+    expected = {}
+    for k, v, at in sorted({(k, at): (k, v, at) for k, v, at, _ in rows}.values(), key=lambda r: r[2]):
+        own = expected.setdefault(k, [])
+        if not own or own[-1][0] != v:
+            own.append((v, at))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        table = HistoryTable(spark, str(tmp_path), "k", schema, order=["at"], ties=["n"], compare=["v"])
+        for part in (rows[:600], rows[500:]):
+            table.apply(spark.createDataFrame(part, schema).repartition(3))
+        found = table.read().orderBy("k", "valid_from").collect()
+        # One pass finds the versions: what is left to do moves no row.
+        plan = table._merged(None, table.table.read().filter("is_current"), RunFolder(spark, "history"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    got = [(r["k"], r["v"], r["valid_from"], r["valid_to"], r["is_current"]) for r in found]
+    assert got == [(k, v, at, following[1] if following else None, following is None)
+                   for k in sorted(expected) for (v, at), following in zip(expected[k], [*expected[k][1:], None])]
+    assert "hashpartitioning" not in plan and "Window" not in plan
