@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 
+from sluice.llm import recurrent
 from sluice.llm.language import identify_languages, with_known_language
 from sluice.llm.main_text import main_text
 from sluice.llm.recurrent import Network, document_scores
@@ -53,6 +54,20 @@ def test_base_scores_and_model(spark):
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
 
 
+def test_the_network_learns_from_every_training_text(spark, monkeypatch):
+    texts = [(i, f"a{i} b{i} " * 30) for i in range(60)]  # words made up for the test
+    seen, learn = [], recurrent._round
+
+    def counted(part, network):
+        seen.append(part.selectExpr("sum(octet_length(symbols)) div 2").first()[0] or 0)
+        return learn(part, network)
+
+    monkeypatch.setattr(recurrent, "_round", counted)
+    monkeypatch.setattr(recurrent, "ENOUGH", 1)
+    first = document_scores(spark.createDataFrame(texts, "doc_id long, text string")).first()
+    assert sum(seen) == first["train_tokens"] == sum(61 for i, _ in texts if zlib.crc32(str(i).encode()) % 7 != 2)
+
+
 def test_network_gives_a_distribution_and_carries_its_state():
     network = Network(np.arange(100, 30, -1), np.full(16, 5.0))
     every = np.arange(70 + 16)
