@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from sluice.operators import writes
 from sluice.operators.latest import latest_by
+from sluice.sinks import bucketed
 from sluice.sinks.bucketed import BucketedTable
 from sluice.sinks.versioned import VersionedTable, VersionMarkers
 from sluice.session import new_run_dir
@@ -116,3 +117,19 @@ def test_one_of_two_writers_publishes_a_version(spark):
     # A writer that stopped before it wrote its marker's content leaves the table as it was.
     first._fs.create(first._Path(f"{first.folder}/2"), False).close()
     assert (second.latest(), second.content(1), second.next()) == (1, "a", 3)
+
+
+def test_several_tasks_write_a_bucket(spark, monkeypatch):
+    monkeypatch.setattr(bucketed, "TASK_ROWS", 100)
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("v", T.LongType())])
+    table = BucketedTable(spark, f"{new_run_dir(spark, 'bucket_test')}/t", "id", schema, capacity=2000)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # which joins rows as few as these
+    try:
+        for add in range(2):
+            table.upsert(spark.range(1000).select("id", (F.col("id") + add).alias("v")), lambda stored, batch: batch)
+            assert len(table.manifest()["buckets"]) == 1
+            assert {(r["id"], r["v"]) for r in table.read().collect()} == {(i, i + add) for i in range(1000)}
+            files = table.read().groupBy(F.input_file_name()).count().collect()
+            assert len(files) > 3 and max(r["count"] for r in files) < 500
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
