@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import Counter
 from decimal import Decimal
 
@@ -139,3 +140,16 @@ def test_each_sync_resumes_at_the_stored_cursor(spark):
         expected.append((at, mode, since, len(read), len({r[2] for r in read}), cursor))
     got = [tuple(r) for r in resume.monthly_syncs(spark, new_run_dir(spark, "resume"), changes).collect()]
     assert got == expected
+
+
+def test_a_sync_opens_only_the_months_it_may_read(spark):
+    rows = [(f"{a}/{c}", dt.datetime(2026, c, 15), dt.datetime(2026, a, 20)) for a in range(1, 7) for c in range(1, 7)] + [("none", None, dt.datetime(2026, 1, 1))]
+    changes = spark.createDataFrame(rows, "Id string, SystemModstamp timestamp, extracted_at timestamp")
+    read = resume.unread(resume.by_month(spark, new_run_dir(spark, "resume"), changes), "2026-04-01", "2026-02-15T00:00:00.000000Z")
+    assert {r["Id"] for r in read.collect()} == {f"{a}/{c}" for a in range(1, 4) for c in range(2, 7)}
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    try:
+        plan = read.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert re.search(r"PartitionFilters: \[[^]]*arrival_month#\d+ <= [^]]*cursor_month#\d+ >= ", plan), plan

@@ -133,3 +133,24 @@ def test_several_tasks_write_a_bucket(spark, monkeypatch):
             assert len(files) > 3 and max(r["count"] for r in files) < 500
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_added_batches_rewrite_the_buckets_seldom(spark):
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("v", T.LongType())])
+    table = BucketedTable(spark, f"{new_run_dir(spark, 'bucket_test')}/t", "id", schema)
+
+    def merge(stored, batch):
+        return latest_by(batch if stored is None else stored.unionByName(batch), ["id"], ["v"], ["id", "v"]).select("id", "v")
+
+    wanted, folders = {}, set()
+    for n in range(1, 10):  # each batch changes a fifth of the keys, one of them twice
+        rows = [(i, n) for i in range(n % 5, 100, 5)] + [(7, n), (7, -n)]
+        table.add(spark.createDataFrame(rows, schema), merge)
+        wanted |= {i: v for i, v in rows if v > 0}
+        assert sorted(map(tuple, table.read(merge).collect())) == sorted(wanted.items())
+        folders |= set(table.manifest()["buckets"].values())
+    assert len(folders) <= 4 and table.manifest()["version"] == 9
+    with pytest.raises(ValueError, match="needs their merge"):
+        table.read()
+    table.upsert(spark.createDataFrame([(7, 50)], schema), merge)
+    assert {r["id"]: r["v"] for r in table.read().collect()} == wanted | {7: 50}
